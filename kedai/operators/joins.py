@@ -1,0 +1,19 @@
+"""Join helpers that keep broadcast decisions behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count is an exact check of the side's size; beyond it the join stays a
+    shuffle join and adaptive execution picks the strategy from runtime sizes.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
