@@ -58,7 +58,7 @@ def year_month(date_col: Column) -> tuple[Column, Column]:
 
 
 def zone_bound(text: str, zone: str = JAKARTA, end_of_day: bool = False) -> _dt.datetime:
-    """A window bound as a UTC datetime.
+    """A window bound as an aware UTC datetime.
 
     Accepts 'yyyy-MM-dd', 'yyyy-MM-dd HH:mm:ss' (both read in ``zone``) or either
     with a '+HHmm' offset.  A bare end date means the start of that day, as the
@@ -76,7 +76,7 @@ def zone_bound(text: str, zone: str = JAKARTA, end_of_day: bool = False) -> _dt.
             value = value.replace(hour=23, minute=59, second=59)
         if value.tzinfo is None:
             value = value.replace(tzinfo=ZoneInfo(zone))
-        return value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        return value.astimezone(_dt.timezone.utc)
     raise ValueError(f"unreadable window bound {text!r}")
 
 

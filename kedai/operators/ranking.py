@@ -37,3 +37,29 @@ def top_k(groups: DataFrame, k: int, rank_col: str, order: list[Column], partiti
     """Numbers rows 1, 2, 3... by ``order`` (within ``partition``) and keeps ranks up to ``k``."""
     w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
     return groups.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def count_strictly_better(values: DataFrame, value_col: str, better: str = "smaller",
+                          partitions: int | None = None) -> DataFrame:
+    """For each distinct value, how many rows hold a strictly better value.
+
+    A global rank without a window over all rows: distinct values are counted,
+    range-partitioned and sorted; each partition's running count is computed in
+    parallel, and the only cross-partition step is a prefix sum over one total
+    per partition.  Returns ``value_col`` and ``better_count``.
+    """
+    spark = values.sparkSession
+    n_parts = partitions or max(1, spark.sparkContext.defaultParallelism)
+    key = F.col(value_col).asc() if better == "smaller" else F.col(value_col).desc()
+    counts = values.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = (counts.repartitionByRange(n_parts, key).sortWithinPartitions(key)
+               .withColumn("_part", F.spark_partition_id()))
+    within = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    ordered = ordered.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    totals = ordered.groupBy("_part").agg(F.sum("_n").alias("_total"))
+    # One row per partition: a window without partition key over at most n_parts rows.
+    offsets = totals.withColumn(
+        "_offset", F.coalesce(F.sum("_total").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0))).select("_part", "_offset")
+    return (ordered.join(F.broadcast(offsets), "_part")
+            .select(value_col, (F.col("_offset") + F.col("_before")).cast("long").alias("better_count")))

@@ -18,6 +18,7 @@ def build_session(master: str = "local[*]", app_name: str = "kedai", shuffle_par
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", SESSION_TIME_ZONE)
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -17,10 +17,14 @@ def feed_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Feeds whose records are parsed one by one; the workbook feeds are small and read as they are.
+PARSED_FEEDS = ("web_orders", "store_lines")
+
+
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One feed table; large inputs read as few big files are spread over all cores."""
+    """One feed table; parsed feeds stored as few big files are spread over all cores."""
     df = spark.read.parquet(feed_path(root, name))
-    return spread(df)
+    return spread(df) if name in PARSED_FEEDS else df
 
 
 def spread(df: DataFrame) -> DataFrame:
