@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.plans import analytics, quality, reports
+from kedai.plans import analytics, customer_links, models, quality, reports
 from kedai.plans.build import SalesBuild
 from kedai.plans.customers import customers_as_of
 from kedai.plans.fact import ONLINE, OFFLINE
@@ -262,3 +262,32 @@ def staged_sales(spark: SparkSession, root: str) -> DataFrame:
     return (b.online.select(F.lit(ONLINE).alias("channel"), F.col("order_id").alias("sale_id"), "source_file")
             .unionByName(b.offline.select(F.lit(OFFLINE).alias("channel"),
                                           F.col("transaction_id").alias("sale_id"), "source_file")))
+
+
+# Linking and models.
+
+def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids linked through shared email keys anywhere in history, with their group."""
+    return customer_links.customer_identity_groups(_build(spark, root).customer_history)
+
+
+def near_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of current customers with nearly identical names."""
+    return customer_links.near_duplicate_names(_build(spark, root).customers)
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.customer_segments(_build(spark, root).fact)
+
+
+def churn_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.churn_scores(_build(spark, root).fact)
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return models.product_recommendations(_build(spark, root).fact)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root)
+    return models.demand_forecast(b.fact, b.products)
