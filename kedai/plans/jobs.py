@@ -291,3 +291,46 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
     return models.demand_forecast(b.fact, b.products)
+
+
+# The stored batch.
+
+def daily_refresh(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Run the whole batch into a warehouse folder and return monthly revenue over that run's fact.
+
+    Without ``warehouse_root`` a new folder under the shared checkpoint folder is used.
+    """
+    from kedai.plans.refresh import refresh
+    from kedai.session import scratch_path
+
+    revenue, _ = refresh(spark, root, warehouse_root or scratch_path(spark, "warehouse"))
+    return revenue
+
+
+def resume_sales_loads(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load both sales feeds into staging so that a stopped and restarted run ends as one uninterrupted run.
+
+    Returns every staged sale as (channel, sale_id, source_file).  Pass the
+    same ``warehouse_root`` to a restarted run to continue it.
+    """
+    import datetime
+
+    from kedai.plans.refresh import RefreshReport, load_staging
+    from kedai.session import prepare, scratch_path
+    from kedai.sources.warehouse import Warehouse
+
+    prepare(spark)
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
+    load_staging(spark, root, wh, datetime.datetime.now(datetime.timezone.utc), RefreshReport())
+    online, offline = wh.read("online_sales"), wh.read("offline_sales")
+    parts = []
+    if online is not None:
+        parts.append(online.select(F.lit(ONLINE).alias("channel"), F.col("order_id").alias("sale_id"),
+                                   "source_file"))
+    if offline is not None:
+        parts.append(offline.select(F.lit(OFFLINE).alias("channel"), F.col("transaction_id").alias("sale_id"),
+                                    "source_file"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
