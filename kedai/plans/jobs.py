@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.plans import analytics, customer_links, models, quality, reports
+from kedai.plans import online as online_plan
+from kedai.streaming import online_metrics
 from kedai.plans.build import SalesBuild
 from kedai.plans.customers import customers_as_of
 from kedai.plans.fact import ONLINE, OFFLINE
@@ -334,3 +336,37 @@ def resume_sales_loads(spark: SparkSession, root: str, warehouse_root: str | Non
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Metrics over the online order stream, in delivery order.
+
+def _stream_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The orders the continuous loader accepts (no window), and the files' delivery order."""
+    b = _build(spark, root)
+    rows = online_plan.load_online(b.web_orders, None, None).loaded
+    return rows, online_metrics.delivery_order(b.web_orders)
+
+
+def stream_hourly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    rows, order = _stream_rows(spark, root)
+    return online_metrics.hourly_revenue(rows, order)
+
+
+def stream_late_records(spark: SparkSession, root: str) -> DataFrame:
+    rows, order = _stream_rows(spark, root)
+    return online_metrics.late_records(rows, order)
+
+
+def stream_daily_product_totals(spark: SparkSession, root: str) -> DataFrame:
+    rows, _ = _stream_rows(spark, root)
+    return online_metrics.daily_product_totals(rows)
+
+
+def stream_customer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    rows, _ = _stream_rows(spark, root)
+    return online_metrics.customer_sessions(rows)
+
+
+def stream_tier_upgrades(spark: SparkSession, root: str) -> DataFrame:
+    rows, order = _stream_rows(spark, root)
+    return online_metrics.tier_upgrades(rows, order)
