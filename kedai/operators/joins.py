@@ -1,4 +1,11 @@
-"""Join helpers that keep broadcast decisions behind a size check."""
+"""Join helpers that keep broadcast decisions behind a size check.
+
+The jobs' dimension joins carry no hints: Spark broadcasts a side only when its
+estimated size, or with adaptive execution its measured shuffle size, is under
+``spark.sql.autoBroadcastJoinThreshold``, and sort-merge joins it otherwise.
+``broadcast_if_small`` is for callers that want an exact row-count bound instead,
+at the price of one extra job.
+"""
 
 from __future__ import annotations
 

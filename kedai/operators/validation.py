@@ -1,9 +1,11 @@
 """Record validation as column expressions, and whole-file verdicts.
 
-Each record gets an array of violation structs ``(row, field_pos, field, value,
-error)``; struct order makes the first violation of a file simply the minimum
-over its records, which Spark computes with a partial (map-side) aggregate, so a
-file holding a third of all rows is still summarised by many tasks.
+Each check yields a violation struct ``(row, field_pos, field, value, error)``
+or null; a record keeps its first violation, the ``least`` of its checks, which
+stays in generated code.  Struct order makes the first violation of a file the
+minimum over its records, which Spark computes with a partial (map-side)
+aggregate, so a file holding a third of all rows is still summarised by many
+tasks.
 """
 
 from __future__ import annotations
@@ -23,17 +25,17 @@ def violation(condition: Column, row: Column, field_pos: int, field: str | Colum
                                       F.lit(error).alias("error")))
 
 
-def violations(*candidates: Column) -> Column:
-    """Array of the non-null violation structs among ``candidates``."""
-    return F.filter(F.array(*candidates), lambda v: v.isNotNull())
+def first_violation(*candidates: Column) -> Column:
+    """The smallest non-null violation among ``candidates`` (row, then field position), or null."""
+    return candidates[0] if len(candidates) == 1 else F.least(*candidates)
 
 
 def file_verdicts(records: DataFrame, file_col: str = "file_name", time_col: str = "received_at",
-                  violations_col: str = "violations") -> DataFrame:
+                  violation_col: str = "violation") -> DataFrame:
     """One row per file: its latest arrival time, first violation and whether it is accepted."""
     return (records.groupBy(file_col)
             .agg(F.max(time_col).alias(time_col),
-                 F.min(F.array_min(F.col(violations_col))).alias("first_violation"))
+                 F.min(F.col(violation_col)).alias("first_violation"))
             .withColumn("accepted", F.col("first_violation").isNull()))
 
 
@@ -45,13 +47,13 @@ def rejected_files(verdicts: DataFrame, file_col: str = "file_name") -> DataFram
 
 
 def bad_record_counts(records: DataFrame, file_col: str = "file_name", row_col: str = "record_row",
-                      violations_col: str = "violations") -> DataFrame:
+                      violation_col: str = "violation") -> DataFrame:
     """Per file with any violation: distinct bad records and the first bad record's row.
 
     ``row_col`` is the record's 1-based position in its file, null for a header,
     so a file whose only fault is its header has zero bad rows and no first row.
     Copies of a record share its position and count once.
     """
-    bad = records.where(F.size(violations_col) > 0)
+    bad = records.where(F.col(violation_col).isNotNull())
     return (bad.groupBy(file_col)
             .agg(F.count_distinct(row_col).alias("bad_rows"), F.min(row_col).cast("int").alias("first_row")))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from kedai.contracts import MONEY
 from kedai.functions.time import JAKARTA
-from kedai.operators.joins import broadcast_if_small
 from kedai.operators.ranking import count_strictly_better, latest_months, top_k, with_year_month
 from kedai.plans.fact import OFFLINE, ONLINE
 
@@ -27,7 +26,7 @@ def _money_sum(col: str = "price") -> F.Column:
 
 def with_category(fact: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
     """Sales with their product's current category (null when unknown, for a left join)."""
-    return fact.join(broadcast_if_small(products.select("product_id", "category")), "product_id", how)
+    return fact.join(products.select("product_id", "category"), "product_id", how)
 
 
 def daily_store_sales(fact: DataFrame) -> DataFrame:
@@ -126,7 +125,7 @@ def hourly_sales_profile(online: DataFrame, zone: str = JAKARTA) -> DataFrame:
 
 def top_products_per_category(fact: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` best-selling products of every category by revenue; unknown products are left out."""
-    catalogue = broadcast_if_small(products.select("product_id", "product_name", "category"))
+    catalogue = products.select("product_id", "product_name", "category")
     revenue = (fact.groupBy("product_id").agg(_money_sum().alias("revenue"))
                .join(catalogue, "product_id"))
     ranked = top_k(revenue, k, "product_rank", [F.col("revenue").desc(), F.col("product_id").asc()],
@@ -240,11 +239,11 @@ def list_price_discounts(fact: DataFrame, product_history: DataFrame) -> DataFra
     The list price is that of the product version with the latest start before
     the end of the sale's day.  Versions become intervals between consecutive
     starts, so each sale meets exactly one version in a join on product id; the
-    history is bounded by the catalogue and broadcast after a size check.
+    history is bounded by the catalogue, so Spark's size check broadcasts it.
     """
-    spans = broadcast_if_small(_version_spans(product_history, "product_id")
-                               .select(F.col("product_id").alias("_p_id"), "valid_from", "_next_from",
-                                       F.col("price").alias("_list_price")))
+    spans = (_version_spans(product_history, "product_id")
+             .select(F.col("product_id").alias("_p_id"), "valid_from", "_next_from",
+                     F.col("price").alias("_list_price")))
     sales = fact.where(F.col("order_date").isNotNull()).withColumn("_e", _next_day_start("order_date"))
     priced = sales.join(spans, (F.col("product_id") == F.col("_p_id")) & _as_of_condition(F.col("_e")), "inner")
     monthly = (priced.groupBy("product_id", F.year("order_date").alias("year_"), F.month("order_date").alias("month_"))
@@ -321,7 +320,7 @@ def unknown_dimension_keys(fact: DataFrame, customers: DataFrame, products: Data
                          .groupBy(F.col("customer_id").alias("key_value"))
                          .agg(F.count(F.lit(1)).alias("sales"), _money_sum().alias("revenue"))
                          .select(F.lit("customer").alias("dimension"), "key_value", "sales", "revenue"))
-    unknown_products = (fact.join(broadcast_if_small(products.select("product_id")), "product_id", "left_anti")
+    unknown_products = (fact.join(products.select("product_id"), "product_id", "left_anti")
                         .groupBy(F.col("product_id").alias("key_value"))
                         .agg(F.count(F.lit(1)).alias("sales"), _money_sum().alias("revenue"))
                         .select(F.lit("product").alias("dimension"), "key_value", "sales", "revenue"))
@@ -336,7 +335,7 @@ def sales_with_historic_names(fact: DataFrame, customer_history: DataFrame,
     sale meets at most one version per history in an equi-join with a range
     condition.  Customer history grows with the business and is shuffle-joined
     (adaptive execution splits a hot customer); product history is bounded by
-    the catalogue and broadcast after a size check.
+    the catalogue, so Spark's size check broadcasts it.
     """
     e_ntz = _next_day_start("order_date")
     sales = fact.select("order_id", "transaction_type", "order_date", "customer_id", "product_id",
@@ -344,10 +343,10 @@ def sales_with_historic_names(fact: DataFrame, customer_history: DataFrame,
     c = _version_spans(customer_history, "customer_id").select(
         F.col("customer_id").alias("_c_id"), F.col("valid_from").alias("_c_from"),
         F.col("_next_from").alias("_c_next"), F.col("name").alias("customer_name_at_sale"))
-    p = broadcast_if_small(_version_spans(product_history, "product_id").select(
+    p = _version_spans(product_history, "product_id").select(
         F.col("product_id").alias("_p_id"), F.col("valid_from").alias("_p_from"),
         F.col("_next_from").alias("_p_next"), F.col("product_name").alias("product_name_at_sale"),
-        F.col("category").alias("category_at_sale")))
+        F.col("category").alias("category_at_sale"))
     c_cond = ((sales.customer_id == c._c_id) & (c._c_from < sales._e)
               & (c._c_next.isNull() | (sales._e <= c._c_next)))
     with_c = sales.join(c, c_cond, "left")

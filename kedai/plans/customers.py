@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kedai.contracts import CUSTOMER_HISTORY, CUSTOMERS
 from kedai.functions.time import parse_plain_datetime
 from kedai.operators.history import current_versions, replay_versions, versions_as_of
-from kedai.operators.validation import file_verdicts, rejected_files, violation, violations
+from kedai.operators.validation import file_verdicts, rejected_files, first_violation, violation
 
 # The columns of a customer workbook row, in declared order.
 CUSTOMER_FIELDS = ("customer_id", "name", "email", "registration_date")
@@ -40,7 +40,7 @@ def inspect_sheets(customer_sheets: DataFrame) -> DataFrame:
                             "not a yyyy-MM-dd HH:mm:ss or yyyy-MM-dd time"))
     return customer_sheets.select(
         "file_name", F.col("loaded_at").alias("received_at"), "row_no", row.alias("record_row"),
-        "customer_id", "name", "email", parsed.alias("registration_date"), violations(*checks).alias("violations"))
+        "customer_id", "name", "email", parsed.alias("registration_date"), first_violation(*checks).alias("violation"))
 
 
 def replay_customer_history(customer_sheets: DataFrame, history: DataFrame | None = None) -> CustomerReplay:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kedai.contracts import FACT_SALES, MART_SALES_DAILY, MONEY
 from kedai.functions.time import utc_date
-from kedai.operators.joins import broadcast_if_small
 
 ONLINE = "ONLINE"
 OFFLINE = "OFFLINE"
@@ -41,13 +40,15 @@ def build_fact(online: DataFrame, offline: DataFrame, customers: DataFrame, prod
                zone: str | None = None) -> DataFrame:
     """One row per sale with the current customer and product names; null names when unknown.
 
-    The product table is bounded by the catalogue, so it is broadcast after a
-    row-count check.  The customer table grows with the business and is joined
-    by shuffle; adaptive execution splits a hot customer's partition.
+    Join strategies are left to Spark's size checks: the product table, bounded
+    by the catalogue, is broadcast when its estimated or measured size is under
+    the broadcast threshold; the customer table grows with the business and is
+    joined by shuffle unless it is that small, with adaptive execution splitting
+    a hot customer's partition.
     """
     sales = union_channels(online, offline, zone)
     names = customers.select("customer_id", F.col("name").alias("customer_name"))
-    product_names = broadcast_if_small(products.select("product_id", "product_name"))
+    product_names = products.select("product_id", "product_name")
     fact = (sales.join(names, "customer_id", "left")
             .join(product_names, "product_id", "left"))
     return FACT_SALES.coerce(fact)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kedai.contracts import MONEY, OFFLINE_SALES
 from kedai.functions.time import parse_plain_date
 from kedai.operators.dedup import first_delivery_wins, skip_stored_keys
-from kedai.operators.validation import file_verdicts, rejected_files, violation, violations
+from kedai.operators.validation import file_verdicts, rejected_files, first_violation, violation
 from kedai.session import materialize
 
 # The columns of a store export, in declared order.
@@ -41,10 +41,14 @@ class OfflineLoad:
         return rejected_files(self.verdicts)
 
 
+# A field wrapped in double quotes, between commas or line ends.
+QUOTED_FIELD = r'(^|,)"([^,]*)"(?=,|$)'
+
+
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line: final carriage return removed, split on commas, quotes unwrapped."""
-    text = F.regexp_replace(line, "\r$", "")
-    return F.transform(F.split(text, ",", -1), lambda x: F.regexp_replace(x, r'^"(.*)"$', "$1"))
+    text = F.regexp_replace(F.regexp_replace(line, "\r$", ""), QUOTED_FIELD, "$1$2")
+    return F.split(text, ",", -1)
 
 
 def parse_lines(store_lines: DataFrame, start: str | None = DEFAULT_START,
@@ -88,7 +92,7 @@ def _header_records(store_lines: DataFrame) -> DataFrame:
                   "header must be exactly " + ",".join(STORE_COLUMNS))
     return headers.select("file_name", F.lit(None).cast("int").alias("line_no"),
                           F.lit(None).cast("int").alias("record_row"), "received_at",
-                          F.lit(False).alias("in_window"), violations(v).alias("violations"))
+                          F.lit(False).alias("in_window"), first_violation(v).alias("violation"))
 
 
 def assess_lines(parsed: DataFrame) -> DataFrame:
@@ -109,8 +113,8 @@ def assess_lines(parsed: DataFrame) -> DataFrame:
     ]
     for i, c in enumerate(STORE_COLUMNS):
         checks.append(violation(v[c] == "", row, i, c, v[c], "empty field"))
-    checks.append(violation(F.exists("fields", lambda x: x == "") &
-                            ~F.exists(F.array(*[v[c] for c in STORE_COLUMNS]), lambda x: x == ""),
+    checks.append(violation(F.array_contains("fields", "") &
+                            ~F.array_contains(F.array(*[F.coalesce(v[c], F.lit("-")) for c in STORE_COLUMNS]), ""),
                             row, len(STORE_COLUMNS), "line", F.array_join("fields", ","), "empty field"))
     checks.append(violation((v["quantity"] != "") & ~v["quantity"].rlike(QUANTITY_PATTERN), row, 4, "quantity",
                             v["quantity"], "quantity must be a whole number"))
@@ -118,14 +122,14 @@ def assess_lines(parsed: DataFrame) -> DataFrame:
                             "price must be a number with at most two decimals"))
     checks.append(violation(F.col("line_no") > F.col("_first_line"), row, 1, "transaction_id",
                             v["transaction_id"], "transaction_id repeated in file"))
-    all_checks = violations(date_check, *[F.when(F.col("in_window"), c) for c in checks])
+    all_checks = first_violation(date_check, *[F.when(F.col("in_window"), c) for c in checks])
     return parsed.select(
         "file_name", "line_no", row.alias("record_row"), "received_at", "in_window",
         v["transaction_id"].alias("transaction_id"), v["store_id"].alias("store_id"),
         v["customer_id"].alias("customer_id"), v["product_id"].alias("product_id"),
         F.when(v["quantity"].rlike(QUANTITY_PATTERN), v["quantity"].try_cast("int")).alias("quantity"),
         F.when(v["price"].rlike(PRICE_PATTERN), v["price"].try_cast(MONEY)).alias("price"),
-        "transaction_date", all_checks.alias("violations"))
+        "transaction_date", all_checks.alias("violation"))
 
 
 def inspect_lines(store_lines: DataFrame, start: str | None = DEFAULT_START,

@@ -19,7 +19,7 @@ from kedai.functions.json import has_at_most_two_decimals, is_integer_type, json
 from kedai.functions.time import parse_offset_timestamp, zone_bound
 from kedai.operators.dedup import first_delivery_wins, skip_stored_keys
 from kedai.session import materialize
-from kedai.operators.validation import file_verdicts, rejected_files, violation, violations
+from kedai.operators.validation import file_verdicts, rejected_files, first_violation, violation
 
 # The fields of an online order record, in declared order.
 ORDER_FIELDS = ("order_id", "customer_id", "product_id", "quantity", "price", "order_date")
@@ -80,7 +80,8 @@ def parse_records(web_orders: DataFrame, start: str | None = DEFAULT_START,
                F.try_variant_get(v, "$.price", "decimal(18,2)")).alias("price"),
         *[F.when(types[f].isNotNull() & (types[f] != "STRING"), json_field_text(payload, f)).alias(f"_raw_{f}")
           for f in ID_FIELDS],
-        F.when(types["quantity"].isNotNull() & ~is_integer_type(types["quantity"]),
+        F.when(types["quantity"].isNotNull() & (~is_integer_type(types["quantity"])
+                                                | F.try_variant_get(v, "$.quantity", "int").isNull()),
                json_field_text(payload, "quantity")).alias("_raw_quantity"),
         F.when(types["price"].isNotNull() & ~has_at_most_two_decimals(json_field(v, "price"), types["price"]),
                json_field_text(payload, "price")).alias("_raw_price"),
@@ -129,10 +130,10 @@ def assess_records(parsed: DataFrame) -> DataFrame:
                             F.col("_repeated_keys"), "repeated field"))
     checks.append(violation(F.col("pos") > F.col("_first_pos"), row, 0, "order_id", F.col("order_id"),
                             "order_id repeated in file"))
-    all_checks = violations(date_check, *[F.when(F.col("in_window"), c) for c in checks])
+    all_checks = first_violation(date_check, *[F.when(F.col("in_window"), c) for c in checks])
     return parsed.select("file_name", "pos", row.alias("record_row"), "received_at", "in_window",
                          *[c for c in ONLINE_SALES.columns if c != "source_file"],
-                         all_checks.alias("violations"))
+                         all_checks.alias("violation"))
 
 
 def inspect_records(web_orders: DataFrame, start: str | None = DEFAULT_START,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kedai.contracts import PRODUCT_HISTORY, PRODUCTS
 from kedai.functions.time import utc_wall_clock
 from kedai.operators.history import current_versions, replay_versions
-from kedai.operators.validation import file_verdicts, rejected_files, violation, violations
+from kedai.operators.validation import file_verdicts, rejected_files, first_violation, violation
 
 # The columns of a catalogue row, in declared order.
 PRODUCT_FIELDS = ("product_id", "product_name", "category", "price")
@@ -35,7 +35,7 @@ def inspect_catalogues(product_sheets: DataFrame) -> DataFrame:
               for i, c in enumerate(PRODUCT_FIELDS)]
     return product_sheets.select(
         "file_name", F.col("loaded_at").alias("received_at"), "row_no", row.alias("record_row"),
-        *PRODUCT_FIELDS, violations(*checks).alias("violations"))
+        *PRODUCT_FIELDS, first_violation(*checks).alias("violation"))
 
 
 def replay_product_history(product_sheets: DataFrame, history: DataFrame | None = None) -> ProductReplay:

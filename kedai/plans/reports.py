@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kedai.contracts import MONEY
 from kedai.functions.tiers import DEFAULT_CUTS, spend_tier
-from kedai.operators.joins import broadcast_if_small
 from kedai.operators.ranking import in_latest_months, latest_months, top_k
 
 
@@ -29,7 +28,7 @@ def top_categories(fact: DataFrame, products: DataFrame, months: int = 3, k: int
     category (unknown product) is a group of its own.
     """
     recent = in_latest_months(fact, months)
-    categories = broadcast_if_small(products.select("product_id", "category"))
+    categories = products.select("product_id", "category")
     counts = (recent.join(categories, "product_id", "left").groupBy("category")
               .agg(F.count_distinct("order_id").alias("total_order")))
     ranked = top_k(counts, k, "rank_total_order",
