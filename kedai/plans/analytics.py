@@ -18,6 +18,7 @@ from kedai.contracts import MONEY
 from kedai.functions.time import JAKARTA
 from kedai.operators.ranking import count_strictly_better, latest_months, top_k, with_year_month
 from kedai.plans.fact import OFFLINE, ONLINE
+from kedai.session import materialize
 
 
 def _money_sum(col: str = "price") -> F.Column:
@@ -85,7 +86,9 @@ def rfm_scores(fact: DataFrame) -> DataFrame:
     per_customer = (fact.groupBy("customer_id")
                     .agg(F.datediff(latest, F.max("order_date")).alias("recency_days"),
                          F.count(F.lit(1)).alias("frequency"), _money_sum().alias("monetary")))
-    n = per_customer.agg(F.count(F.lit(1))).scalar()
+    # Written once: the three ranks each sample and scan it, and would otherwise rebuild the fact each time.
+    per_customer = materialize(per_customer, "rfm-customers")
+    n = per_customer.count()
     scored = per_customer
     for col, better, score in (("recency_days", "smaller", "r_score"), ("frequency", "larger", "f_score"),
                                ("monetary", "larger", "m_score")):
