@@ -1,0 +1,43 @@
+"""Connected components and gapless numbering against plain Python."""
+
+import random
+
+from kedai.operators.components import connected_components
+from kedai.operators.numbering import number_rows
+
+
+def test_components_match_a_search(spark):
+    rng = random.Random(7)
+    links = [(i, i + 1) for i in range(1000, 1200)]  # a long chain
+    links += [(2000, i) for i in range(2001, 2100)]  # a hub
+    links += [(rng.randrange(500), rng.randrange(500)) for _ in range(300)] + [(5, 5), (5, None)]
+    near = {}
+    for a, b in links:
+        if b is not None and a != b:
+            near.setdefault(a, set()).add(b)
+            near.setdefault(b, set()).add(a)
+    expected = {}
+    for node in sorted(near):
+        stack = [node] if node not in expected else []
+        while stack:
+            x = stack.pop()
+            if x not in expected:
+                expected[x] = node
+                stack.extend(near[x])
+    rows = connected_components(spark.createDataFrame(links, "a int, b int"), "a", "b").collect()
+    assert len(rows) == len(expected)
+    assert {r.node: r.component for r in rows} == expected
+
+
+def test_components_of_no_links(spark):
+    assert connected_components(spark.createDataFrame([], "a int, b int"), "a", "b").count() == 0
+
+
+def test_numbers_are_gapless_in_order(spark):
+    rows = [("big", i) for i in range(500)] + [("small", 3), ("small", 1), (None, 9)]
+    random.Random(1).shuffle(rows)
+    numbered = number_rows(spark.createDataFrame(rows, "g string, v int"), ["g"], ["v"]).collect()
+    for g in ("big", "small", None):
+        got = sorted((r.position, r.v) for r in numbered if r.g == g)
+        assert [p for p, _ in got] == list(range(len(got)))
+        assert [v for _, v in got] == sorted(v for v in (x[1] for x in rows if x[0] == g))
