@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.llm.exact_dedup import deduplicate
+from kedai.llm.html_text import extract_text
+from kedai.llm.language_id import fit, identify
 from kedai.llm.line_dedup import drop_shared_lines
+from kedai.llm.packing import pack_documents
+from kedai.llm.piece_codec import decode, default_model, encode
+from kedai.llm.sharding import balanced_shards
 from kedai.llm.simhash import as_hex, near_duplicates
+from kedai.llm.text import hash_128, whole_text
+from kedai.llm.vector_search import top_k, usable
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +39,57 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word SimHash fingerprints link at three or fewer bits."""
     found = near_duplicates(_table(spark, folder, "documents"), shingle=3, radius=3)
     return found.select("doc_id", as_hex(F.col("fp")).alias("fingerprint"), "component_id")
+
+
+def byte_vocabulary() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    packed = pack_documents(_table(spark, folder, "documents"), byte_vocabulary(), 2048, keep_ids=False)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards with equal row counts that keep copies of a text together."""
+    text = whole_text()
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        hash_128(text).alias("group"))
+    return balanced_shards(docs, 16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of each document's SentencePiece ids and of the text they decode to."""
+    model = default_model()
+    encoded = _table(spark, folder, "documents").select("doc_id", encode("text", model).alias("_e"))
+    coded = encoded.select("doc_id", F.col("_e.ids").alias("ids"), "_e.agrees", decode("_e.ids", model).alias("text"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"), "agrees")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = identify(docs.select("doc_id", "text"), fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("similarity").alias("score"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best inner products, in 64ths, for every twentieth vector against all others."""
+    vectors = _table(spark, folder, "embeddings").where(usable("embedding")).select(
+        F.col("vec_id").cast("long").alias("id"),
+        F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double")).alias("vector"))
+    found = top_k(vectors, vectors.where(F.col("id") % 20 == 0), 20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
