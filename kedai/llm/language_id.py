@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kedai.session import materialize
@@ -96,13 +96,13 @@ def fit(labelled: DataFrame, docs_per_language: int = 500, clusters: int = 3, le
     return LanguageModel([r.lang for r in learnt], np.array([r.centroid for r in learnt], np.float32), weights, least)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred, similarity, rejected`` from the whole text alone.
+def language(text: Column | str, model: LanguageModel) -> Column:
+    """A struct of ``lang, similarity, rejected`` for each whole text, and nothing else about its document.
 
     ``similarity`` is the cosine to the nearest centroid, 0 to 1.  Texts whose
     similarity is under the model's least are rejected as no known language, with the
     nearest one still named.  Null texts, texts without letters and everything under an
-    empty model are ``und``, 0 and rejected.  Columns of these names are replaced.
+    empty model are ``und``, 0 and rejected.
     """
 
     @F.pandas_udf("lang string, similarity double, rejected boolean")
@@ -118,6 +118,4 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         out["rejected"] = (out["lang"] == UNKNOWN) | (out["similarity"] < model.least)
         return out
 
-    found = docs.withColumn("_found", nearest("text"))
-    return (found.withColumn("lang_pred", F.col("_found.lang")).withColumn("similarity", F.col("_found.similarity"))
-            .withColumn("rejected", F.col("_found.rejected")).drop("_found"))
+    return nearest(text)

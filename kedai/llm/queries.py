@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from kedai.llm.exact_dedup import deduplicate
 from kedai.llm.html_text import extract_text
-from kedai.llm.language_id import fit, identify
+from kedai.llm.language_id import fit, language
 from kedai.llm.line_dedup import drop_shared_lines
 from kedai.llm.packing import pack_documents
 from kedai.llm.piece_codec import decode, default_model, encode
+from kedai.llm.secret_scan import scan
 from kedai.llm.sharding import balanced_shards
 from kedai.llm.simhash import as_hex, near_duplicates
 from kedai.llm.text import hash_128, whole_text
@@ -82,8 +83,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from two thirds of the labelled ones."""
     docs = _table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    found = identify(docs.select("doc_id", "text"), fit(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("similarity").alias("score"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language("text", fit(docs.where(~held_out))).alias("_l"))
+    return found.select("doc_id", "held_out", F.col("_l.lang").alias("lang_pred"), F.col("_l.similarity").alias("score"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +94,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
         F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double")).alias("vector"))
     found = top_k(vectors, vectors.where(F.col("id") % 20 == 0), 20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate for a credential in the documents, its score and the verdict; values appear as digests only."""
+    found = scan(_table(spark, folder, "documents"))
+    return found.select("doc_id", "start", F.char_length("value").alias("length"),
+                        F.sha2("value", 256).alias("value_sha256"), "score", "secret")
