@@ -65,14 +65,21 @@ def _clustered(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
 def fit(labelled: DataFrame, docs_per_language: int = 500, clusters: int = 3, least: float = 0.02) -> LanguageModel:
     """Learns centroids from ``text`` and ``lang``; rows that lack either, or any letter, are left out.
 
-    At most ``docs_per_language`` whole texts of each language are used, chosen by a
-    hash of the text, so the choice is the same in every run; the limit applies in each
-    task before anything is shuffled.  Each language is clustered in a task of its own.
+    At most ``docs_per_language`` different whole texts of each language are used, those
+    with the smallest hash, so the choice is the same in every run.  Texts whose hash
+    can't be among them stay out of the shuffle.  Each language is clustered in a task of
+    its own.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    known = labelled.where(F.col("lang").isNotNull())
+    share = F.least(F.lit(1.0), 8 * docs_per_language / F.col("_all"))
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_all")).select("lang", (share * (1 << 32)).alias("_most"))
+    by_hash = Window.partitionBy("lang").orderBy("_hash")
+    texts = known.where(F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.pmod(F.xxhash64("text"), F.lit(1 << 32)).alias("_hash"))
     sample = materialize(
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-        .withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= docs_per_language).drop("_n"), "languages")
+        texts.join(sizes, "lang").where(F.col("_hash") < F.col("_most")).dropDuplicates(["lang", "_hash"])
+        .withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= docs_per_language)
+        .select("lang", "text"), "languages")
 
     def presence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, n = np.zeros(FEATURES, np.int64), 0
