@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -13,13 +13,12 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kedai.llm.word_cache import WordCache
+from kedai.llm.word_cache import LONGEST, WordCache
 
 SPACE = "▁"  # how pieces write a space
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 WHOLE = re.compile(r".+", re.DOTALL)
-# Texts checked against the library at a time.
-BATCH = 256
+NEVER = float("inf")
 
 
 class PieceVocabulary:
@@ -31,20 +30,43 @@ class PieceVocabulary:
         self.library = library = SentencePieceProcessor(model_file=model_file)
         ids = range(library.get_piece_size())
         special = {i for i in ids if library.is_control(i) or library.is_unknown(i) or library.is_byte(i)}
-        self.pieces = {library.id_to_piece(i): (-library.get_score(i), i) for i in ids if i not in special}
+        self.pieces = {library.id_to_piece(i): i for i in ids if i not in special}
+        self.score = {piece: -library.get_score(i) for piece, i in self.pieces.items()}.get  # the least merges first
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.has_bytes = library.is_byte(self.bytes[0])
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
-        self.cache = WordCache(WHOLE if crossing else WORDS, lambda words: map(self.encode_word, words))
+        if library.normalize(f"{SPACE}a  b") != f"{SPACE}{SPACE}a{SPACE}{SPACE}b":
+            raise ValueError("the model must begin texts with a space and keep all others")
+        self.cache = WordCache(WHOLE if crossing else WORDS, self.encode_words)
 
     def encode_word(self, word: str) -> list[int]:
         """Ids by an agenda of adjacent pairs: the best-scored pair merges first, the leftmost at a tie."""
-        pieces, symbols, n = self.pieces, list(word), len(word)
+        symbols = self._merge_short(word) if len(word) <= LONGEST else self._merge_long(word)
+        return [i for s in symbols for i in self._ids(s)]
+
+    def _merge_short(self, word: str) -> list[str]:
+        """The agenda as a plain list of pair scores, which is fastest for common words."""
+        score, symbols = self.score, list(word)
+        agenda = [score(a + b, NEVER) for a, b in zip(word, word[1:])] or [NEVER]
+        while (best := min(agenda)) < NEVER:
+            i = agenda.index(best)
+            symbols[i] = pair = symbols[i] + symbols.pop(i + 1)
+            if i + 1 < len(symbols):
+                del agenda[i]
+                agenda[i] = score(pair + symbols[i + 1], NEVER)
+            else:
+                agenda[i] = NEVER
+            if i:
+                agenda[i - 1] = score(symbols[i - 1] + pair, NEVER)
+        return symbols
+
+    def _merge_long(self, word: str) -> list[str]:
+        """The agenda as a heap, whose cost stays near linear on texts without spaces."""
+        score, symbols, n = self.score, list(word), len(word)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        agenda = [(pieces[pair][0], i, pair) for i, pair in enumerate(map("".join, zip(symbols, symbols[1:])))
-                  if pair in pieces]
+        agenda = [(score(a + b, NEVER), i, a + b) for i, (a, b) in enumerate(zip(word, word[1:]))]
         heapq.heapify(agenda)
-        while agenda:
+        while agenda and agenda[0][0] < NEVER:
             _, i, pair = heapq.heappop(agenda)
             j = after[i]
             # Stale if either side has merged since; a merged-away symbol is empty.
@@ -54,24 +76,26 @@ class PieceVocabulary:
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (new := pair + symbols[k]) in pieces:
-                    heapq.heappush(agenda, (pieces[new][0], i, new))
-            if (h := before[i]) >= 0 and (new := symbols[h] + pair) in pieces:
-                heapq.heappush(agenda, (pieces[new][0], h, new))
-        return [i for s in symbols if s for i in self._ids(s)]
+                heapq.heappush(agenda, (score(pair + symbols[k], NEVER), i, pair + symbols[k]))
+            if (h := before[i]) >= 0:
+                heapq.heappush(agenda, (score(symbols[h] + pair, NEVER), h, symbols[h] + pair))
+        return [s for s in symbols if s]
 
     def _ids(self, symbol: str) -> list[int]:
         if symbol in self.pieces:
-            return [self.pieces[symbol][1]]
+            return [self.pieces[symbol]]
         return [self.bytes[b] for b in symbol.encode()] if self.has_bytes else [self.library.unk_id()]
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, bool]]:
-        """Ids of each text and whether the library gives the same; where it doesn't, its ids count."""
-        own = self.cache.encode_texts(map(self.library.normalize, texts))
-        for packed, theirs in zip(own, self.library.encode(texts, num_threads=1)):
-            ids, theirs = np.frombuffer(packed, "<i4"), np.array(theirs, np.int32)
-            agrees = np.array_equal(ids, theirs)
-            yield (ids if agrees else theirs), agrees
+    def encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        """Ids of each normalised word, checked against the library, whose answer counts."""
+        # The library puts back the space that it begins every text with, unless nothing follows.
+        for word, theirs in zip(words, self.library.encode([w[1:] for w in words], num_threads=1)):
+            own = self.encode_word(word)
+            yield own if own == theirs or word == SPACE else theirs
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Ids of each whole text."""
+        return (np.frombuffer(ids, "<i4") for ids in self.cache.encode_texts(map(self.library.normalize, texts)))
 
 
 @cache
@@ -85,19 +109,16 @@ def default_model() -> str:
 
 
 def encode(text: Column | str, model_file: str) -> Column:
-    """A struct of ``ids`` and ``agrees`` for each whole text; null counts as empty, which has no ids.
+    """The ids of each whole text as an integer array; null counts as empty, which has none.
 
-    No begin or end ids are added.  Every Arrow batch is checked against the
-    sentencepiece library; ``agrees`` is false where its ids had to replace our own.
-    ``model_file`` must be readable by every executor.
+    No begin or end ids are added.  In every Arrow batch, the words that are new to the
+    worker are checked against the sentencepiece library.  ``model_file`` must be
+    readable by every executor.
     """
 
-    @F.pandas_udf("ids array<int>, agrees boolean")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        texts, vocabulary = texts.fillna("").tolist(), _vocabulary(model_file)
-        rows = [row for at in range(0, len(texts), BATCH) for row in vocabulary.encode(texts[at:at + BATCH])]
-        return pd.DataFrame({"ids": pd.Series([ids for ids, _ in rows], dtype=object),
-                             "agrees": pd.Series([agrees for _, agrees in rows], dtype=bool)})
+    @F.pandas_udf("array<int>")
+    def of(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(_vocabulary(model_file).encode(texts.fillna(""))), dtype=object)
 
     return of(text)
 

@@ -67,11 +67,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of each document's SentencePiece ids and of the text they decode to."""
     model = default_model()
-    encoded = _table(spark, folder, "documents").select("doc_id", encode("text", model).alias("_e"))
-    coded = encoded.select("doc_id", F.col("_e.ids").alias("ids"), "_e.agrees", decode("_e.ids", model).alias("text"))
+    encoded = _table(spark, folder, "documents").select("doc_id", encode("text", model).alias("ids"))
+    coded = encoded.select("doc_id", "ids", decode("ids", model).alias("text"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                        F.sha2("text", 256).alias("decoded_sha256"), "agrees")
+                        F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,8 +83,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from two thirds of the labelled ones."""
     docs = _table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    found = docs.select("doc_id", held_out.alias("held_out"), language("text", fit(docs.where(~held_out))).alias("_l"))
-    return found.select("doc_id", "held_out", F.col("_l.lang").alias("lang_pred"), F.col("_l.similarity").alias("score"))
+    model = fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language("text", model).alias("_found"))
+    return found.select("doc_id", "held_out", F.col("_found.lang").alias("lang_pred"),
+                        F.col("_found.similarity").alias("score"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

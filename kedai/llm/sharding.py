@@ -23,12 +23,22 @@ def _quotas(demand: np.ndarray, held: np.ndarray, capacity: int) -> np.ndarray:
     return share
 
 
-def _propagate(linked: DataFrame, shards: int, capacity: int, rounds: int) -> DataFrame:
-    """Moves linked documents towards the shard that holds most of their group, as far as quotas allow."""
+def _held(rows: DataFrame, shards: int) -> np.ndarray:
+    """Rows in each shard."""
+    held = np.zeros(shards, np.int64)
+    for r in rows.groupBy("shard").count().collect():
+        held[r["shard"]] = r["count"]
+    return held
+
+
+def _propagate(linked: DataFrame, taken: np.ndarray, capacity: int, rounds: int) -> DataFrame:
+    """Moves linked documents towards the shard that holds most of their group, as far as quotas allow.
+
+    ``taken`` rows of each shard's capacity are not theirs to use.
+    """
+    shards = len(taken)
     for turn in range(rounds):
-        held = np.zeros(shards)
-        for r in linked.groupBy("shard").count().collect():  # one row per shard
-            held[r["shard"]] = r["count"]
+        held = taken + _held(linked, shards)
         open_ = [int(s) for s in np.flatnonzero(held < capacity)]
         cells = linked.groupBy("group", "shard").agg(F.count(F.lit(1)).alias("n"))
         weight = F.struct(F.col("n"), (-F.col("shard")).alias("s"))
@@ -67,20 +77,22 @@ def balanced_shards(docs: DataFrame, shards: int = 16, rounds: int = 20) -> Data
     docs = materialize(docs, "documents")
     start = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
     groups = docs.where(F.col("group").isNotNull()).groupBy("group").agg(F.count(F.lit(1)).alias("_n"))
-    linked = materialize(docs.join(groups.where(F.col("_n") > 1).select("group"), "group")
-                         .select("doc_id", "group", start.alias("shard")), "labels")
+    linked = materialize(docs.join(groups.where(F.col("_n") > 1), "group")
+                         .select("doc_id", "group", "_n", start.alias("shard")), "labels")
     total = docs.count()
     due = np.full(shards, total // shards) + (np.arange(shards) < total % shards)
-    linked = _propagate(linked, shards, int(due.min()), rounds)
+    capacity = int(due.min())
+    # Groups that fit a shard settle first; larger ones share the room that is left.
+    fit, larger = (linked.where(c).drop("_n") for c in (F.col("_n") <= capacity, F.col("_n") > capacity))
+    fit = _propagate(fit, np.zeros(shards, np.int64), capacity, rounds)
+    linked = fit.unionByName(_propagate(larger, _held(fit, shards), capacity, rounds))
 
     partners = linked.groupBy("group", "shard").agg(F.count(F.lit(1)).alias("_partners"))
     tied = linked.join(partners, ["group", "shard"]).select("doc_id", F.col("shard").alias("_shard"), "_partners")
     placed = (docs.join(tied, "doc_id", "left").withColumn("shard", F.coalesce("_shard", start))
               .withColumn("_partners", F.coalesce("_partners", F.lit(1))).drop("_shard"))
     placed = materialize(number_rows(placed, ["shard"], ["_partners", "doc_id"], "_place"), "placed")
-    held = np.zeros(shards, np.int64)
-    for r in placed.groupBy("shard").count().collect():
-        held[r["shard"]] = r["count"]
+    held = _held(placed, shards)
     # The first of a shard with too many rows leave, and fill those with too few in turn.
     leaving, missing = np.maximum(held - due, 0), np.maximum(due - held, 0)
     shard, place = F.col("shard"), F.col("_place")

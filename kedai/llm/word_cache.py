@@ -17,11 +17,12 @@ class WordCache(dict):
     """Words to their token ids as packed 32-bit integers.
 
     ``words`` cuts a text where no token can cross, so joined words encode as the text
-    does.  ``encode`` turns a list of words into lists of ids.  At ``limit`` words the
-    cache starts afresh, which bounds memory and changes no result.
+    does.  ``encode`` turns a list of words into lists of ids.  Beyond ``limit`` words the
+    newer half is forgotten, since common words come early.  That bounds memory and
+    changes no result.
     """
 
-    def __init__(self, words: re.Pattern, encode: Callable[[list[str]], Iterable[list[int]]], limit: int = 1 << 20):
+    def __init__(self, words: re.Pattern, encode: Callable[[list[str]], Iterable[list[int]]], limit: int = 1 << 19):
         super().__init__()
         self.words, self.encode, self.limit = words, encode, limit
 
@@ -40,10 +41,10 @@ class WordCache(dict):
         new = list({w for words in texts for w in words if w not in self})
         self.update(zip(new, (np.asarray(ids, "<u4").tobytes() for ids in self.encode(new))))
         out = [b"".join(map(self.__getitem__, words)) for words in texts]
+        for word in new:
+            if len(word) > LONGEST:
+                del self[word]
         if len(self) > self.limit:
-            self.clear()
-        else:
-            for word in new:
-                if len(word) > LONGEST:
-                    del self[word]
+            for word in list(self)[self.limit // 2:]:
+                del self[word]
         return out
