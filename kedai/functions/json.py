@@ -43,6 +43,12 @@ def is_number_type(type_name: Column) -> Column:
 
 
 def has_at_most_two_decimals(variant_value: Column, type_name: Column) -> Column:
-    """A JSON number whose value needs no more than two decimal places."""
+    """A JSON number whose value needs no more than two decimal places.
+
+    Numbers written out are judged digit by digit; only those in exponent notation,
+    which JSON readers hold as doubles, are judged by value.
+    """
+    written = F.try_variant_get(variant_value, "$", "string").rlike(r"^-?[0-9]+([.][0-9]{0,2}0*)?$")
     exact = F.try_variant_get(variant_value, "$", "decimal(38,10)")
-    return is_number_type(type_name) & exact.isNotNull() & (exact == F.round(exact, 2))
+    by_value = exact.isNotNull() & (exact == F.round(exact, 2))
+    return is_number_type(type_name) & F.when(type_name == "DOUBLE", by_value).otherwise(written)

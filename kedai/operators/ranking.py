@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kedai.session import materialize
+
 
 def with_year_month(df: DataFrame, date_col: str = "order_date") -> DataFrame:
     return df.withColumn("year_", F.year(date_col)).withColumn("month_", F.month(date_col))
@@ -52,8 +54,8 @@ def count_strictly_better(values: DataFrame, value_col: str, better: str = "smal
     n_parts = partitions or max(1, spark.sparkContext.defaultParallelism)
     key = F.col(value_col).asc() if better == "smaller" else F.col(value_col).desc()
     counts = values.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-    ordered = (counts.repartitionByRange(n_parts, key).sortWithinPartitions(key)
-               .withColumn("_part", F.spark_partition_id()))
+    # Stored once: range bounds come from a sample, so computing the partitions twice could place rows differently.
+    ordered = materialize(counts.repartitionByRange(n_parts, key).withColumn("_part", F.spark_partition_id()), "ranked")
     within = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     ordered = ordered.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
     totals = ordered.groupBy("_part").agg(F.sum("_n").alias("_total"))

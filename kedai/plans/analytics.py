@@ -101,12 +101,12 @@ def rfm_scores(fact: DataFrame) -> DataFrame:
 
 
 def category_share_by_month(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Each category's revenue and share of its month's revenue."""
+    """Each category's revenue and share of its month's revenue; no share in a month that totals zero."""
     monthly = (with_category(fact, products)
                .groupBy(F.year("order_date").alias("year_"), F.month("order_date").alias("month_"), "category")
                .agg(_money_sum().alias("revenue")))
     month_total = F.sum("revenue").over(Window.partitionBy("year_", "month_"))
-    return monthly.withColumn("share", (F.col("revenue") / month_total).cast("double"))
+    return monthly.withColumn("share", F.try_divide(F.col("revenue"), month_total).cast("double"))
 
 
 def store_rank_by_month(fact: DataFrame) -> DataFrame:

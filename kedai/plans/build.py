@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kedai.plans import offline as offline_plan
 from kedai.plans import online as online_plan
 from kedai.plans.customers import CustomerReplay, current_customers, replay_customer_history
-from kedai.plans.fact import build_fact, build_mart
+from kedai.plans.fact import build_fact, build_mart, union_channels
 from kedai.plans.products import ProductReplay, current_products, replay_product_history
 from kedai.session import prepare
 from kedai.sources.feeds import read_feed
@@ -79,6 +79,11 @@ class SalesBuild:
     def products(self) -> DataFrame:
         return current_products(self.product_history)
 
+    @cached_property
+    def sales(self) -> DataFrame:
+        """The fact without names: what reports on ids and amounts read, so no dimension is joined for them."""
+        return union_channels(self.online, self.offline)
+
     @cached_property
     def fact(self) -> DataFrame:
         return build_fact(self.online, self.offline, self.customers, self.products)

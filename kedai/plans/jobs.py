@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.plans import analytics, customer_links, models, quality, reports
+from kedai.plans import offline as offline_plan
 from kedai.plans import online as online_plan
 from kedai.streaming import online_metrics
 from kedai.plans.build import SalesBuild
@@ -21,6 +22,11 @@ from kedai.plans.customers import customers_as_of
 from kedai.plans.fact import ONLINE, OFFLINE
 
 
+# The two years of sales that the jobs over the raw feeds cover.
+ONLINE_SPAN = (online_plan.DEFAULT_START, online_plan.DEFAULT_END)
+STORE_SPAN = (offline_plan.DEFAULT_START, offline_plan.DEFAULT_END)
+
+
 def _build(spark: SparkSession, root: str, **kwargs) -> SalesBuild:
     return SalesBuild.from_folder(spark, root, **kwargs)
 
@@ -70,47 +76,47 @@ def load_mart_sales_daily(spark: SparkSession, root: str) -> DataFrame:
 # Reports.
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_revenue(_build(spark, root).fact)
+    return reports.monthly_revenue(_build(spark, root).sales)
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
-    return reports.top_categories(b.fact, b.products)
+    return reports.top_categories(b.sales, b.products)
 
 
 def new_customer_tiers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.new_customer_tiers(_build(spark, root).fact)
+    return reports.new_customer_tiers(_build(spark, root).sales)
 
 
 # Sales analytics.
 
 def daily_store_sales(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.daily_store_sales(_build(spark, root).fact)
+    return analytics.daily_store_sales(_build(spark, root).sales)
 
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.customer_lifetime_value(_build(spark, root).fact)
+    return analytics.customer_lifetime_value(_build(spark, root).sales)
 
 
 def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.monthly_cohort_retention(_build(spark, root).fact)
+    return analytics.monthly_cohort_retention(_build(spark, root).sales)
 
 
 def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.repeat_purchase_rate(_build(spark, root).fact)
+    return analytics.repeat_purchase_rate(_build(spark, root).sales)
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.rfm_scores(_build(spark, root).fact)
+    return analytics.rfm_scores(_build(spark, root).sales)
 
 
 def category_share_by_month(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
-    return analytics.category_share_by_month(b.fact, b.products)
+    return analytics.category_share_by_month(b.sales, b.products)
 
 
 def store_rank_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.store_rank_by_month(_build(spark, root).fact)
+    return analytics.store_rank_by_month(_build(spark, root).sales)
 
 
 def hourly_sales_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -119,74 +125,74 @@ def hourly_sales_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
-    return analytics.top_products_per_category(b.fact, b.products)
+    return analytics.top_products_per_category(b.sales, b.products)
 
 
 def rolling_28day_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.rolling_28day_revenue(_build(spark, root).fact)
+    return analytics.rolling_28day_revenue(_build(spark, root).sales)
 
 
 def month_over_month_growth(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.month_over_month_growth(_build(spark, root).fact)
+    return analytics.month_over_month_growth(_build(spark, root).sales)
 
 
 def customer_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.customer_purchase_gaps(_build(spark, root).fact)
+    return analytics.customer_purchase_gaps(_build(spark, root).sales)
 
 
 def channel_switchers(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.channel_switchers(_build(spark, root).fact)
+    return analytics.channel_switchers(_build(spark, root).sales)
 
 
 def dormant_customers(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
-    return analytics.dormant_customers(b.fact, b.customers)
+    return analytics.dormant_customers(b.sales, b.customers)
 
 
 def new_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.new_customers_by_month(_build(spark, root).fact)
+    return analytics.new_customers_by_month(_build(spark, root).sales)
 
 
 def list_price_discounts(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
-    return analytics.list_price_discounts(b.fact, b.product_history)
+    return analytics.list_price_discounts(b.sales, b.product_history)
 
 
 def registration_to_first_order(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
-    return analytics.registration_to_first_order(b.fact, b.customers)
+    return analytics.registration_to_first_order(b.sales, b.customers)
 
 
 def category_customer_reach(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
-    return analytics.category_customer_reach(b.fact, b.products)
+    return analytics.category_customer_reach(b.sales, b.products)
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.approx_distinct_customers_by_month(_build(spark, root).fact)
+    return analytics.approx_distinct_customers_by_month(_build(spark, root).sales)
 
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
-    return analytics.approx_price_quantiles(b.fact, b.products)
+    return analytics.approx_price_quantiles(b.sales, b.products)
 
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.approx_top_products(_build(spark, root).fact)
+    return analytics.approx_top_products(_build(spark, root).sales)
 
 
 def store_revenue_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.store_revenue_anomalies(_build(spark, root).fact)
+    return analytics.store_revenue_anomalies(_build(spark, root).sales)
 
 
 def unknown_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
-    return analytics.unknown_dimension_keys(b.fact, b.customers, b.products)
+    return analytics.unknown_dimension_keys(b.sales, b.customers, b.products)
 
 
 def sales_with_historic_names(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
-    return analytics.sales_with_historic_names(b.fact, b.customer_history, b.product_history)
+    return analytics.sales_with_historic_names(b.sales, b.customer_history, b.product_history)
 
 
 def backfill_fact_months(spark: SparkSession, root: str, start: str = "2024-03-10",
@@ -279,20 +285,20 @@ def near_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
-    return models.customer_segments(_build(spark, root).fact)
+    return models.customer_segments(_build(spark, root).sales)
 
 
 def churn_model(spark: SparkSession, root: str) -> DataFrame:
-    return models.churn_scores(_build(spark, root).fact)
+    return models.churn_scores(_build(spark, root).sales)
 
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    return models.product_recommendations(_build(spark, root).fact)
+    return models.product_recommendations(_build(spark, root).sales)
 
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
-    return models.demand_forecast(b.fact, b.products)
+    return models.demand_forecast(b.sales, b.products)
 
 
 # The stored batch.
@@ -305,7 +311,8 @@ def daily_refresh(spark: SparkSession, root: str, warehouse_root: str | None = N
     from kedai.plans.refresh import refresh
     from kedai.session import scratch_path
 
-    revenue, _ = refresh(spark, root, warehouse_root or scratch_path(spark, "warehouse"))
+    revenue, _ = refresh(spark, root, warehouse_root or scratch_path(spark, "warehouse"), online=ONLINE_SPAN,
+                         offline=STORE_SPAN)
     return revenue
 
 
@@ -323,7 +330,8 @@ def resume_sales_loads(spark: SparkSession, root: str, warehouse_root: str | Non
 
     prepare(spark)
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
-    load_staging(spark, root, wh, datetime.datetime.now(datetime.timezone.utc), RefreshReport())
+    load_staging(spark, root, wh, datetime.datetime.now(datetime.timezone.utc), RefreshReport(),
+                 ONLINE_SPAN, STORE_SPAN)
     online, offline = wh.read("online_sales"), wh.read("offline_sales")
     parts = []
     if online is not None:

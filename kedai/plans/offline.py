@@ -120,6 +120,9 @@ def assess_lines(parsed: DataFrame) -> DataFrame:
                             v["quantity"], "quantity must be a whole number"))
     checks.append(violation((v["price"] != "") & ~v["price"].rlike(PRICE_PATTERN), row, 5, "price", v["price"],
                             "price must be a number with at most two decimals"))
+    for i, (name, pattern, kind) in enumerate((("quantity", QUANTITY_PATTERN, "int"), ("price", PRICE_PATTERN, MONEY)), 4):
+        checks.append(violation(v[name].rlike(pattern) & v[name].try_cast(kind).isNull(), row, i, name, v[name],
+                                f"{name} out of range"))
     checks.append(violation(F.col("line_no") > F.col("_first_line"), row, 1, "transaction_id",
                             v["transaction_id"], "transaction_id repeated in file"))
     all_checks = first_violation(date_check, *[F.when(F.col("in_window"), c) for c in checks])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kedai.contracts import MONEY
@@ -67,14 +67,17 @@ def customer_file_key_conflicts(customer_sheets: DataFrame) -> DataFrame:
 
 
 def product_price_changes(product_history: DataFrame) -> DataFrame:
-    """Every version whose predecessor (the version ending where it starts) has a different price."""
+    """Every version whose predecessor (the version ending where it starts) has a different price.
+
+    The percentage is null where the old price was zero.
+    """
     prev = product_history.select("product_id", F.col("valid_to").alias("valid_from"),
                                   F.col("price").alias("old_price"))
     return (product_history.join(prev, ["product_id", "valid_from"])
             .where(F.col("price") != F.col("old_price"))
             .select("product_id", F.col("valid_from").alias("changed_at"), "old_price",
                     F.col("price").alias("new_price"),
-                    ((F.col("price") - F.col("old_price")) / F.col("old_price") * 100).cast("double")
+                    (F.try_divide(F.col("price") - F.col("old_price"), F.col("old_price")) * 100).cast("double")
                     .alias("change_pct")))
 
 
@@ -112,13 +115,13 @@ def shared_customer_emails(customers: DataFrame) -> DataFrame:
 def feed_daily_volume(web_orders: DataFrame, store_lines: DataFrame, customer_sheets: DataFrame,
                       product_sheets: DataFrame, zone: str = JAKARTA) -> DataFrame:
     """Files and distinct records received per feed and local calendar day, valid or not."""
-    def volume(df: DataFrame, feed: str, time_col: str, record_col: str) -> DataFrame:
+    def volume(df: DataFrame, feed: str, time_col: str, record_col: str, counted: Column = F.lit(True)) -> DataFrame:
         day = local_date(F.col(time_col), zone)
         return (df.groupBy(F.lit(feed).alias("feed"), day.alias("received_date"))
                 .agg(F.count_distinct("file_name").alias("files"),
-                     F.count_distinct(F.struct("file_name", record_col)).alias("records")))
+                     F.count_distinct(F.when(counted, F.struct("file_name", record_col))).alias("records")))
     return (volume(web_orders, "web_orders", "received_at", "pos")
-            .unionByName(volume(store_lines.where(F.col("line_no") != 1), "store_lines", "received_at", "line_no"))
+            .unionByName(volume(store_lines, "store_lines", "received_at", "line_no", F.col("line_no") != 1))
             .unionByName(volume(customer_sheets, "customer_sheets", "loaded_at", "row_no"))
             .unionByName(volume(product_sheets, "product_sheets", "loaded_at", "row_no"))
             .groupBy("feed", "received_date").agg(F.sum("files").alias("files"), F.sum("records").alias("records")))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.contracts import CUSTOMERS, FACT_SALES, MART_SALES_DAILY, PRODUCTS
+from kedai.functions.time import trailing_window
 from kedai.plans import offline as offline_plan
 from kedai.plans import online as online_plan
 from kedai.plans.analytics import month_bounds
@@ -55,19 +56,26 @@ STAGING = (("online_sales", "web_orders", online_plan.load_online),
            ("offline_sales", "store_lines", offline_plan.load_offline))
 
 
-def load_staging(spark: SparkSession, feeds_root: str, wh: Warehouse, now: _dt.datetime,
-                 report: RefreshReport) -> set[str]:
+Bounds = tuple[str | None, str | None]
+
+
+def load_staging(spark: SparkSession, feeds_root: str, wh: Warehouse, now: _dt.datetime, report: RefreshReport,
+                 online: Bounds = (None, None), offline: Bounds = (None, None)) -> set[str]:
     """Append the sales not stored yet, one committed batch per table and run.
 
+    ``online`` and ``offline`` are the start and end of the order times to load.  Each
+    bound left out defaults on its own: to the last 24 hours online, and to yesterday and
+    today in stores.
+
     A batch becomes visible only when its log row is written, together with the
     delivered files it applied.  A run stopped before that leaves an unlisted
     directory that no reader sees; the restarted run skips the ids already
     stored and applies the rest, so the outcome equals one uninterrupted run.
     """
     changed = set()
-    for table, feed, loader in STAGING:
+    for (table, feed, loader), bounds, channel in zip(STAGING, (online, offline), ("online", "offline")):
         stored = wh.read(table)
-        load = loader(read_feed(spark, feeds_root, feed), stored=stored)
+        load = loader(read_feed(spark, feeds_root, feed), *trailing_window(now, *bounds, channel), stored=stored)
         report.rejected_files[table] = load.rejected
         new_rows = _stamp(load.loaded, now)
         if new_rows.limit(1).count():
@@ -79,8 +87,12 @@ def load_staging(spark: SparkSession, feeds_root: str, wh: Warehouse, now: _dt.d
 
 
 def refresh(spark: SparkSession, feeds_root: str, warehouse_root: str,
-            now: _dt.datetime | None = None) -> tuple[DataFrame, RefreshReport]:
-    """Run the batch once; returns monthly revenue over this run's fact rows and a report."""
+            now: _dt.datetime | None = None, online: Bounds = (None, None),
+            offline: Bounds = (None, None)) -> tuple[DataFrame, RefreshReport]:
+    """Run the batch once; returns monthly revenue over this run's fact rows and a report.
+
+    ``online`` and ``offline`` bound the sales to load, as in ``load_staging``.
+    """
     prepare(spark)
     now = now or _dt.datetime.now(_dt.timezone.utc)
     wh = Warehouse(spark, warehouse_root)
@@ -90,7 +102,7 @@ def refresh(spark: SparkSession, feeds_root: str, warehouse_root: str,
     def files_of(df: DataFrame) -> list[str]:
         return [r[0] for r in df.select("file_name").distinct().collect()]
 
-    changed |= load_staging(spark, feeds_root, wh, now, report)
+    changed |= load_staging(spark, feeds_root, wh, now, report, online, offline)
 
     # Histories: replay deliveries not applied yet, on top of the stored history.
     for table, dim, feed, replayer, current, contract in (

@@ -51,9 +51,9 @@ def contract_problems(df: DataFrame, contract: TableContract, key: tuple[str, ..
         nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
         problems += [f"{c} is null in {nulls[c]} rows" for c in required if nulls[c]]
     if key:
-        dupes = df.groupBy(*key).count().where(F.col("count") > 1).limit(1000).count()
+        dupes = df.groupBy(*key).count().where(F.col("count") > 1).count()
         if dupes:
-            problems.append(f"key ({', '.join(key)}) repeats for {dupes}{'+' if dupes == 1000 else ''} values")
+            problems.append(f"key ({', '.join(key)}) repeats for {dupes} values")
     return problems
 
 

@@ -17,7 +17,8 @@ from kedai.contracts import MONEY
 from kedai.functions.tiers import DEFAULT_CUTS
 
 WATERMARK_HOURS = 48
-SESSION_GAP = "30 minutes"
+# Half an hour between orders starts a new session.  Spark joins sessions that touch, so the gap ends just before.
+SESSION_GAP = "1799 seconds 999999 microseconds"
 
 
 def delivery_order(web_orders: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def daily_product_totals(rows: DataFrame) -> DataFrame:
 
 
 def customer_sessions(rows: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Shopping sessions per customer: an order ``gap`` or more after the previous one starts a new session.
+    """Shopping sessions per customer: an order more than ``gap`` after the previous one starts a new session.
 
     Uses Spark's session windows, which merge sessions within each partition
     before shuffling, so a very active account is not sessionised by one task

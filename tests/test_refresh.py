@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kedai.contracts import FACT_SALES
 from kedai.plans.fact import order_month
-from kedai.plans.jobs import monthly_revenue
+from kedai.plans.jobs import ONLINE_SPAN, STORE_SPAN, monthly_revenue
 from kedai.plans.refresh import backfill_fact, refresh
 from kedai.sources.warehouse import RefusedWrite, Warehouse
 
@@ -17,7 +17,7 @@ from kedai.sources.warehouse import RefusedWrite, Warehouse
 def test_refresh_twice_changes_nothing(spark, data_dir):
     feeds = os.path.join(data_dir, "sf0.001")
     wh_root = tempfile.mkdtemp(prefix="kedai-wh-")
-    revenue, report = refresh(spark, feeds, wh_root)
+    revenue, report = refresh(spark, feeds, wh_root, online=ONLINE_SPAN, offline=STORE_SPAN)
     assert {"online_sales", "offline_sales", "customer_history", "customers", "product_history",
             "products"} <= set(report.written)
     # Unknown customers and products in the deliveries make the fact write refuse; the mart depends on it.
@@ -25,7 +25,7 @@ def test_refresh_twice_changes_nothing(spark, data_dir):
     assert sorted(map(tuple, revenue.collect())) == sorted(map(tuple, monthly_revenue(spark, feeds).collect()))
     wh = Warehouse(spark, wh_root)
     versions = {t: wh.latest(t).version for t in ("online_sales", "offline_sales", "customer_history", "products")}
-    _, again = refresh(spark, feeds, wh_root)
+    _, again = refresh(spark, feeds, wh_root, online=ONLINE_SPAN, offline=STORE_SPAN)
     assert again.written == []
     assert {t: wh.latest(t).version for t in versions} == versions
     assert wh.read("online_sales").count() == wh.read("online_sales").select("order_id").distinct().count()

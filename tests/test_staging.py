@@ -34,6 +34,7 @@ def test_online_rules(spark):
         "quoted_number": [order('"o3"', qty='"2"')],
         "fraction_quantity": [order('"o3"', qty="2.5")],
         "three_decimals": [order('"o3"', price="1.005")],
+        "long_decimal": [order('"o3"', price="19.990000000000002")],
         "string_price": [order('"o3"', price='"20"')],
         "numeric_id": [order("7")],
         "numeric_customer": [order('"o3"', cust="12")],
