@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import re
+from base64 import b64decode
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kedai.llm.word_cache import WordCache
@@ -22,21 +22,26 @@ WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 ID_BYTES = 4
 
 
+# How the byte-level vocabularies cut a text before they merge bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 @cache
-def _encoder(tokenizer_file: str) -> WordCache:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    from tokenizers import Tokenizer
+def _encoder(ranks_file: str) -> WordCache:
+    from tiktoken import Encoding
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True  # a marker written in a text is ordinary text
-    return WordCache(WORDS, lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+    with open(ranks_file, "rb") as file:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    # Without special tokens, a marker written in a text is ordinary text.
+    encoding = Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return WordCache(WORDS, lambda words: map(encoding.encode_ordinary, words))
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_file: str, length: int = 2048, end_id: int = 0) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each whole text as token ids, cut only where longer than ``length``.
 
-    ``tokenizer_file`` is a byte-level vocabulary of the tokenizers library, readable by
-    every executor.  ``end_id`` follows each document.  Of a long document all pieces but
+    ``ranks_file`` is a byte-level vocabulary as a list of ranks, readable by every executor.
+     ``end_id`` follows each document.  Of a long document all pieces but
     the first are full.  ``ids`` holds little-endian unsigned 32-bit integers.  Null text
     is empty and gives a piece that holds ``end_id`` alone.
     """
@@ -44,16 +49,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_i
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
         end = np.uint32(end_id).astype("<u4").tobytes()
-        return pd.Series([ids + end for ids in _encoder(tokenizer_file).encode_texts(texts)], dtype=object)
+        return pd.Series([ids + end for ids in _encoder(ranks_file).encode_texts(texts)], dtype=object)
 
     n = (F.octet_length("_ids") / ID_BYTES).cast("long")
     first = (n - 1) % length + 1
     start = F.when(F.col("piece") == 0, F.lit(0)).otherwise(first + (F.col("piece") - 1) * length).cast("long")
     size = F.when(F.col("piece") == 0, first).otherwise(F.lit(length)).cast("long")
-    return (docs.select("doc_id", encode("text").alias("_ids"))
-            .select("doc_id", "_ids", F.explode(F.sequence(F.lit(0), F.ceil(n / length).cast("int") - 1)).alias("piece"))
+    pieces = F.explode(F.sequence(F.lit(0), F.ceil(n / length).cast("int") - 1))
+    return (docs.select("doc_id", encode("text").alias("_ids")).select("doc_id", "_ids", pieces.alias("piece"))
             .select("doc_id", "piece", start.alias("start"), size.alias("length"),
-                    F.substring("_ids", (start * ID_BYTES + 1).cast("int"), (size * ID_BYTES).cast("int")).alias("ids")))
+                    F.substring("_ids", (start * ID_BYTES + 1).cast("int"), (size * ID_BYTES).cast("int"))
+                    .alias("ids")))
 
 
 class Slots(NamedTuple):
@@ -137,12 +143,12 @@ def pack(pieces: DataFrame, key: list[str], capacity: int = 2048) -> DataFrame:
     return placed.select(*pieces.columns, "_slot.sequence_id", "_slot.offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 0,
+def pack_documents(docs: DataFrame, ranks_file: str, length: int = 2048, end_id: int = 0,
                    keep_ids: bool = True) -> DataFrame:
     """Documents as packed pieces: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` and ``ids``.
 
     ``ids_crc32`` is the checksum of ``ids``, by which a piece can be told without them
     when ``keep_ids`` is off.  Texts are tokenised once.
     """
-    pieces = token_pieces(docs, tokenizer_file, length, end_id).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = token_pieces(docs, ranks_file, length, end_id).withColumn("ids_crc32", F.crc32("ids"))
     return pack(materialize(pieces if keep_ids else pieces.drop("ids"), "pieces"), ["doc_id", "piece"], length)

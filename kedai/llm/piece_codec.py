@@ -123,6 +123,23 @@ def encode(text: Column | str, model_file: str) -> Column:
     return of(text)
 
 
+def round_trip(text: Column | str, model_file: str) -> Column:
+    """A struct of ``ids`` and the ``text`` they decode to, in one pass over each whole text.
+
+    Rows are those of ``encode`` and ``decode``.  Calling both would encode twice, since
+    Spark evaluates a chain of functions anew for each of its results.
+    """
+
+    @F.pandas_udf("ids array<int>, text string")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        vocabulary = _vocabulary(model_file)
+        ids = list(vocabulary.encode(texts.fillna("")))
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                             "text": pd.Series([vocabulary.library.decode(i.tolist()) for i in ids], dtype=object)})
+
+    return of(text)
+
+
 def decode(ids: Column | str, model_file: str) -> Column:
     """The text that the sentencepiece library makes of token ids; null counts as no ids."""
 

@@ -12,7 +12,7 @@ from kedai.llm.html_text import extract_text
 from kedai.llm.language_id import fit, language
 from kedai.llm.line_dedup import drop_shared_lines
 from kedai.llm.packing import pack_documents
-from kedai.llm.piece_codec import decode, default_model, encode
+from kedai.llm.piece_codec import default_model, round_trip
 from kedai.llm.secret_scan import scan
 from kedai.llm.sharding import balanced_shards
 from kedai.llm.simhash import as_hex, near_duplicates
@@ -44,7 +44,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_vocabulary() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,9 +66,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of each document's SentencePiece ids and of the text they decode to."""
-    model = default_model()
-    encoded = _table(spark, folder, "documents").select("doc_id", encode("text", model).alias("ids"))
-    coded = encoded.select("doc_id", "ids", decode("ids", model).alias("text"))
+    coded = (_table(spark, folder, "documents").select("doc_id", round_trip("text", default_model()).alias("_coded"))
+             .select("doc_id", "_coded.ids", "_coded.text"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("text", 256).alias("decoded_sha256"))

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-
-import numpy as np
+from struct import pack
 
 # Longer stretches without a space are encoded each time and not kept.
 LONGEST = 64
@@ -22,7 +21,7 @@ class WordCache(dict):
     changes no result.
     """
 
-    def __init__(self, words: re.Pattern, encode: Callable[[list[str]], Iterable[list[int]]], limit: int = 1 << 19):
+    def __init__(self, words: re.Pattern, encode: Callable[[list[str]], Iterable[list[int]]], limit: int = 1 << 18):
         super().__init__()
         self.words, self.encode, self.limit = words, encode, limit
 
@@ -39,7 +38,7 @@ class WordCache(dict):
 
     def _encoded(self, texts: list[list[str]]) -> list[bytes]:
         new = list({w for words in texts for w in words if w not in self})
-        self.update(zip(new, (np.asarray(ids, "<u4").tobytes() for ids in self.encode(new))))
+        self.update(zip(new, (pack(f"<{len(ids)}I", *ids) for ids in self.encode(new))))
         out = [b"".join(map(self.__getitem__, words)) for words in texts]
         for word in new:
             if len(word) > LONGEST:

@@ -12,6 +12,8 @@ from kedai.llm import packing, piece_codec
 from kedai.llm.queries import byte_vocabulary
 from kedai.llm.sharding import balanced_shards
 
+# The same vocabulary for the tokenizers library, which packing does not use.
+LIBRARY_FILE = byte_vocabulary().replace(".tiktoken", ".json")
 PARTS = list(" \n\t  aZé漢1'!.\x1c\x1f\xa0　▁\x85​\x00😀s") + ["'s", "  ", "\r\n", "ation", "<|endoftext|>", "<s>"]
 
 
@@ -23,7 +25,7 @@ def odd_texts(n, seed):
 def test_cached_words_encode_as_whole_texts():
     from tokenizers import Tokenizer
 
-    library = Tokenizer.from_file(byte_vocabulary())
+    library = Tokenizer.from_file(LIBRARY_FILE)
     library.encode_special_tokens = True
     texts = odd_texts(3000, 1)
     own = packing._encoder(byte_vocabulary()).encode_texts(texts)
@@ -49,6 +51,8 @@ def test_pieces_decode_to_the_text(spark):
     rows = ids.withColumn("back", piece_codec.decode("ids", model)).orderBy("doc_id").collect()
     assert [r.back for r in rows] == ["Hello  wörld 漢", "", "", "a\nb"]
     assert rows[1].ids == []
+    both = docs.select("doc_id", piece_codec.round_trip("text", model).alias("c")).select("doc_id", "c.*")
+    assert [(r.ids, r.text) for r in both.orderBy("doc_id").collect()] == [(r.ids, r.back) for r in rows]
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -80,7 +84,7 @@ def test_packed_documents(spark):
     texts = ["word " * n for n in (0, 1, 5, 40, 90)] + [None, "x"] * 3
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     rows = packing.pack_documents(docs, byte_vocabulary(), 16).orderBy("doc_id", "piece").collect()
-    library = Tokenizer.from_file(byte_vocabulary())
+    library = Tokenizer.from_file(LIBRARY_FILE)
     for i, text in enumerate(texts):
         own = [r for r in rows if r.doc_id == i]
         ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in own])
