@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kedai.llm.text import in_small_batches
+
 # Elements that end the block before them; all others, such as b or span, stay inside it.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -159,4 +161,4 @@ def extract_text(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
     def text(html: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, rules) for h in html], dtype=object)
 
-    return pages.select("page_id", "url", text("html").alias("text"))
+    return in_small_batches(pages).select("page_id", "url", text("html").alias("text"))

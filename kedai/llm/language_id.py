@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kedai.llm.text import in_small_batches
 from kedai.session import materialize
 
 # Letter trigrams are hashed to this many features.
@@ -70,7 +71,7 @@ def fit(labelled: DataFrame, docs_per_language: int = 500, clusters: int = 3, le
     can't be among them stay out of the shuffle.  Each language is clustered in a task of
     its own.
     """
-    known = labelled.where(F.col("lang").isNotNull())
+    known = in_small_batches(labelled).where(F.col("lang").isNotNull())
     share = F.least(F.lit(1.0), 8 * docs_per_language / F.col("_all"))
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_all")).select("lang", (share * (1 << 32)).alias("_most"))
     by_hash = Window.partitionBy("lang").orderBy("_hash")

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kedai.llm.text import in_small_batches
 from kedai.llm.word_cache import WordCache
 from kedai.operators.numbering import number_rows
 from kedai.session import materialize
@@ -56,7 +57,8 @@ def token_pieces(docs: DataFrame, ranks_file: str, length: int = 2048, end_id: i
     start = F.when(F.col("piece") == 0, F.lit(0)).otherwise(first + (F.col("piece") - 1) * length).cast("long")
     size = F.when(F.col("piece") == 0, first).otherwise(F.lit(length)).cast("long")
     pieces = F.explode(F.sequence(F.lit(0), F.ceil(n / length).cast("int") - 1))
-    return (docs.select("doc_id", encode("text").alias("_ids")).select("doc_id", "_ids", pieces.alias("piece"))
+    return (in_small_batches(docs).select("doc_id", encode("text").alias("_ids"))
+            .select("doc_id", "_ids", pieces.alias("piece"))
             .select("doc_id", "piece", start.alias("start"), size.alias("length"),
                     F.substring("_ids", (start * ID_BYTES + 1).cast("int"), (size * ID_BYTES).cast("int"))
                     .alias("ids")))

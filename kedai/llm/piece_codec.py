@@ -42,7 +42,8 @@ class PieceVocabulary:
     def encode_word(self, word: str) -> list[int]:
         """Ids by an agenda of adjacent pairs: the best-scored pair merges first, the leftmost at a tie."""
         symbols = self._merge_short(word) if len(word) <= LONGEST else self._merge_long(word)
-        return [i for s in symbols for i in self._ids(s)]
+        ids = [self.pieces.get(s) for s in symbols]
+        return ids if None not in ids else [i for s in symbols for i in self._ids(s)]
 
     def _merge_short(self, word: str) -> list[str]:
         """The agenda as a plain list of pair scores, which is fastest for common words."""

@@ -16,7 +16,7 @@ from kedai.llm.piece_codec import default_model, round_trip
 from kedai.llm.secret_scan import scan
 from kedai.llm.sharding import balanced_shards
 from kedai.llm.simhash import as_hex, near_duplicates
-from kedai.llm.text import hash_128, whole_text
+from kedai.llm.text import hash_128, in_small_batches, whole_text
 from kedai.llm.vector_search import top_k, usable
 
 
@@ -66,7 +66,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of each document's SentencePiece ids and of the text they decode to."""
-    coded = (_table(spark, folder, "documents").select("doc_id", round_trip("text", default_model()).alias("_coded"))
+    coded = (in_small_batches(_table(spark, folder, "documents"))
+             .select("doc_id", round_trip("text", default_model()).alias("_coded"))
              .select("doc_id", "_coded.ids", "_coded.text"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kedai.llm.text import in_small_batches
 from kedai.operators.components import connected_components
 from kedai.session import materialize
 
@@ -133,7 +134,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", of("text").alias("fp"))
+    return in_small_batches(docs).select("doc_id", of("text").alias("fp"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASCII_SPACE = " \t\n\x0b\f\r"
@@ -23,3 +23,9 @@ def ascii_lower(text: Column) -> Column:
 def hash_128(value: Column) -> Column:
     """Two independent 64-bit hashes as one comparable key."""
     return F.struct(F.xxhash64(value).alias("a"), F.xxhash64(F.lit(1), value).alias("b"))
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts`` as it is, in a session whose Arrow batches hold few rows, because whole texts can be long."""
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    return texts
