@@ -25,6 +25,8 @@ ID_BYTES = 4
 
 # How the byte-level vocabularies cut a text before they merge bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The marker these vocabularies number after their ranks; written in a text, it is one token.
+MARKER = "<|endoftext|>"
 
 
 @cache
@@ -33,16 +35,16 @@ def _encoder(ranks_file: str) -> WordCache:
 
     with open(ranks_file, "rb") as file:
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    # Without special tokens, a marker written in a text is ordinary text.
-    encoding = Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return WordCache(WORDS, lambda words: map(encoding.encode_ordinary, words))
+    encoding = Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={MARKER: len(ranks)})
+    return WordCache(WORDS, lambda words: (
+        encoding.encode(w, allowed_special="all") if MARKER in w else encoding.encode_ordinary(w) for w in words))
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, length: int = 2048, end_id: int = 0) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each whole text as token ids, cut only where longer than ``length``.
 
     ``ranks_file`` is a byte-level vocabulary as a list of ranks, readable by every executor.
-     ``end_id`` follows each document.  Of a long document all pieces but
+    ``end_id`` follows each document.  Of a long document all pieces but
     the first are full.  ``ids`` holds little-endian unsigned 32-bit integers.  Null text
     is empty and gives a piece that holds ``end_id`` alone.
     """

@@ -26,7 +26,6 @@ def test_cached_words_encode_as_whole_texts():
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(LIBRARY_FILE)
-    library.encode_special_tokens = True
     texts = odd_texts(3000, 1)
     own = packing._encoder(byte_vocabulary()).encode_texts(texts)
     assert [np.frombuffer(i, "<u4").tolist() for i in own] == [
