@@ -366,9 +366,3 @@ def month_bounds(start: str, end: str) -> tuple[_dt.date, _dt.date]:
     e = _dt.date.fromisoformat(end)
     e = (e.replace(day=28) + _dt.timedelta(days=4)).replace(day=1) - _dt.timedelta(days=1)
     return s, e
-
-
-def fact_in_months(fact: DataFrame, start: str, end: str) -> DataFrame:
-    """Fact rows whose order date lies in a calendar month sharing a day with [start, end]."""
-    lo, hi = month_bounds(start, end)
-    return fact.where(F.col("order_date").between(F.lit(lo), F.lit(hi)))

@@ -9,17 +9,22 @@ nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.plans import analytics, customer_links, models, quality, reports
+from kedai.contracts import (CUSTOMER_HISTORY, CUSTOMERS, MART_SALES_DAILY, OFFLINE_SALES, ONLINE_SALES,
+                             PRODUCT_HISTORY, PRODUCTS, TableContract)
+from kedai.plans import analytics, customer_links, models, quality, refresh, reports
 from kedai.plans import offline as offline_plan
 from kedai.plans import online as online_plan
 from kedai.streaming import online_metrics
 from kedai.plans.build import SalesBuild
 from kedai.plans.customers import customers_as_of
-from kedai.plans.fact import ONLINE, OFFLINE
+from kedai.plans.fact import MART_KEYS, OFFLINE, ONLINE
+from kedai.session import prepare, scratch_path
+from kedai.sources.warehouse import RefusedWrite, Warehouse
 
 
 # The two years of sales that the jobs over the raw feeds cover.
@@ -33,44 +38,77 @@ def _build(spark: SparkSession, root: str, **kwargs) -> SalesBuild:
 
 # Staging, histories, dimensions, fact and mart.
 
-def load_online_sales(spark: SparkSession, root: str) -> DataFrame:
+# Each stores its table in the ``warehouse`` folder, by default a new one, and returns the table's rows.  Rejected
+# files and the rows that made a write refused are stored beside it.
+
+def _warehouse(spark: SparkSession, folder: str | None) -> Warehouse:
+    prepare(spark)
+    return Warehouse(spark, folder or scratch_path(spark, "warehouse"))
+
+
+def _stored_channel(spark: SparkSession, root: str, folder: str | None, contract: TableContract,
+                    span: refresh.Bounds) -> DataFrame:
+    wh, report = _warehouse(spark, folder), refresh.RefreshReport()
+    refresh.load_channel(spark, root, wh, contract.name, _dt.datetime.now(_dt.timezone.utc), report, span)
+    report.store(wh)
+    stored = wh.read(contract.name)
+    return spark.createDataFrame([], contract.schema) if stored is None else stored.select(*contract.columns)
+
+
+def _stored_history(spark: SparkSession, root: str, folder: str | None, contract: TableContract) -> DataFrame:
+    wh, report = _warehouse(spark, folder), refresh.RefreshReport()
+    refresh.load_history(spark, root, wh, contract.name, report)
+    report.store(wh)
+    stored = wh.read(contract.name)
+    return spark.createDataFrame([], contract.schema) if stored is None else stored.select(*contract.columns)
+
+
+def _replaced(spark: SparkSession, folder: str | None, replace: Callable[..., DataFrame], *args, **options) -> DataFrame:
+    wh, report = _warehouse(spark, folder), refresh.RefreshReport()
+    rows = replace(wh, *args, report, **options)
+    report.store(wh)
+    return rows
+
+
+def load_online_sales(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Validated in-window web orders, one row per order id, from the earliest accepted delivery."""
-    return _build(spark, root).online
+    return _stored_channel(spark, root, warehouse, ONLINE_SALES, ONLINE_SPAN)
 
 
-def load_offline_sales(spark: SparkSession, root: str) -> DataFrame:
+def load_offline_sales(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Validated in-window store transactions, one row per transaction id."""
-    return _build(spark, root).offline
+    return _stored_channel(spark, root, warehouse, OFFLINE_SALES, STORE_SPAN)
 
 
-def load_customer_history(spark: SparkSession, root: str) -> DataFrame:
+def load_customer_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Customer history after replaying every accepted workbook."""
-    return _build(spark, root).customer_history
+    return _stored_history(spark, root, warehouse, CUSTOMER_HISTORY)
 
 
-def load_customers(spark: SparkSession, root: str) -> DataFrame:
+def load_customers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The current customer dimension."""
-    return _build(spark, root).customers
+    return _replaced(spark, warehouse, refresh.replace_table, "customers", _build(spark, root).customers, CUSTOMERS)
 
 
-def load_product_history(spark: SparkSession, root: str) -> DataFrame:
+def load_product_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Product history after replaying every accepted catalogue."""
-    return _build(spark, root).product_history
+    return _stored_history(spark, root, warehouse, PRODUCT_HISTORY)
 
 
-def load_products(spark: SparkSession, root: str) -> DataFrame:
+def load_products(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The current product dimension."""
-    return _build(spark, root).products
+    return _replaced(spark, warehouse, refresh.replace_table, "products", _build(spark, root).products, PRODUCTS)
 
 
-def load_fact_sales(spark: SparkSession, root: str) -> DataFrame:
+def load_fact_sales(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The unified sales fact with current names."""
-    return _build(spark, root).fact
+    return _replaced(spark, warehouse, refresh.replace_fact, _build(spark, root).fact)
 
 
-def load_mart_sales_daily(spark: SparkSession, root: str) -> DataFrame:
+def load_mart_sales_daily(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The daily sales mart."""
-    return _build(spark, root).mart
+    return _replaced(spark, warehouse, refresh.replace_table, "mart_sales_daily", _build(spark, root).mart,
+                     MART_SALES_DAILY, key=MART_KEYS, required=MART_KEYS)
 
 
 # Reports.
@@ -195,10 +233,18 @@ def sales_with_historic_names(spark: SparkSession, root: str) -> DataFrame:
     return analytics.sales_with_historic_names(b.sales, b.customer_history, b.product_history)
 
 
-def backfill_fact_months(spark: SparkSession, root: str, start: str = "2024-03-10",
-                         end: str = "2024-05-02") -> DataFrame:
-    """Fact rows of the calendar months touched by [start, end]; the rows a backfill rewrites."""
-    return analytics.fact_in_months(_build(spark, root).fact, start, end)
+def backfill_fact_months(spark: SparkSession, root: str, start: str = "2024-03-10", end: str = "2024-05-02",
+                         warehouse: str | None = None) -> DataFrame:
+    """Rewrites the stored fact rows of the calendar months touched by [start, end] and returns them.
+
+    Where the write is refused, the stored months stay and the rows are returned all the same.
+    """
+    wh = _warehouse(spark, warehouse)
+    try:
+        return refresh.backfill_fact(spark, wh.root, _build(spark, root).fact, start, end)
+    except RefusedWrite as refused:
+        wh.publish(f"{refused.table}_refused_rows", refused.offending)
+        return refused.rows.drop("order_month")
 
 
 # Delivery monitoring and data quality.
@@ -308,11 +354,8 @@ def daily_refresh(spark: SparkSession, root: str, warehouse_root: str | None = N
 
     Without ``warehouse_root`` a new folder under the shared checkpoint folder is used.
     """
-    from kedai.plans.refresh import refresh
-    from kedai.session import scratch_path
-
-    revenue, _ = refresh(spark, root, warehouse_root or scratch_path(spark, "warehouse"), online=ONLINE_SPAN,
-                         offline=STORE_SPAN)
+    revenue, _ = refresh.refresh(spark, root, warehouse_root or scratch_path(spark, "warehouse"), online=ONLINE_SPAN,
+                                 offline=STORE_SPAN)
     return revenue
 
 
@@ -322,16 +365,9 @@ def resume_sales_loads(spark: SparkSession, root: str, warehouse_root: str | Non
     Returns every staged sale as (channel, sale_id, source_file).  Pass the
     same ``warehouse_root`` to a restarted run to continue it.
     """
-    import datetime
-
-    from kedai.plans.refresh import RefreshReport, load_staging
-    from kedai.session import prepare, scratch_path
-    from kedai.sources.warehouse import Warehouse
-
-    prepare(spark)
-    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
-    load_staging(spark, root, wh, datetime.datetime.now(datetime.timezone.utc), RefreshReport(),
-                 ONLINE_SPAN, STORE_SPAN)
+    wh = _warehouse(spark, warehouse_root)
+    refresh.load_staging(spark, root, wh, _dt.datetime.now(_dt.timezone.utc), refresh.RefreshReport(),
+                         ONLINE_SPAN, STORE_SPAN)
     online, offline = wh.read("online_sales"), wh.read("offline_sales")
     parts = []
     if online is not None:

@@ -16,7 +16,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.contracts import CUSTOMERS, FACT_SALES, MART_SALES_DAILY, PRODUCTS
+from kedai.contracts import (CUSTOMERS, FACT_SALES, MART_SALES_DAILY, OFFLINE_SALES, ONLINE_SALES, PRODUCTS,
+                             TableContract)
 from kedai.functions.time import trailing_window
 from kedai.plans import offline as offline_plan
 from kedai.plans import online as online_plan
@@ -38,6 +39,14 @@ class RefreshReport:
     refused: dict[str, list[str]] = field(default_factory=dict)
     skipped: dict[str, str] = field(default_factory=dict)
     rejected_files: dict[str, DataFrame] = field(default_factory=dict)
+    refused_rows: dict[str, DataFrame] = field(default_factory=dict)
+
+    def store(self, wh: Warehouse) -> None:
+        """Writes rejected files and offending rows beside the tables they were meant for."""
+        for table, files in self.rejected_files.items():
+            wh.publish(f"{table}_rejected_files", files)
+        for table, rows in self.refused_rows.items():
+            wh.publish(f"{table}_refused_rows", rows)
 
 
 def _new_files(deliveries: DataFrame, applied: list[str]) -> DataFrame:
@@ -52,38 +61,74 @@ def _stamp(df: DataFrame, now: _dt.datetime) -> DataFrame:
     return df.withColumn("created_at", F.lit(now.replace(microsecond=0)))
 
 
-STAGING = (("online_sales", "web_orders", online_plan.load_online),
-           ("offline_sales", "store_lines", offline_plan.load_offline))
-
+STAGING = {"online_sales": ("web_orders", online_plan.load_online, ONLINE_SALES, "online"),
+           "offline_sales": ("store_lines", offline_plan.load_offline, OFFLINE_SALES, "offline")}
+HISTORIES = {"customer_history": ("customer_sheets", replay_customer_history),
+             "product_history": ("product_sheets", replay_product_history)}
 
 Bounds = tuple[str | None, str | None]
 
 
-def load_staging(spark: SparkSession, feeds_root: str, wh: Warehouse, now: _dt.datetime, report: RefreshReport,
-                 online: Bounds = (None, None), offline: Bounds = (None, None)) -> set[str]:
-    """Append the sales not stored yet, one committed batch per table and run.
+def load_channel(spark: SparkSession, feeds_root: str, wh: Warehouse, table: str, now: _dt.datetime,
+                 report: RefreshReport, bounds: Bounds = (None, None)) -> bool:
+    """Append one channel's sales not stored yet as one committed batch; whether there were any.
 
-    ``online`` and ``offline`` are the start and end of the order times to load.  Each
-    bound left out defaults on its own: to the last 24 hours online, and to yesterday and
-    today in stores.
+    ``bounds`` are the start and end of the order times to load.  Each bound left out
+    defaults on its own: to the last 24 hours online, and to yesterday and today in stores.
 
     A batch becomes visible only when its log row is written, together with the
     delivered files it applied.  A run stopped before that leaves an unlisted
     directory that no reader sees; the restarted run skips the ids already
     stored and applies the rest, so the outcome equals one uninterrupted run.
     """
-    changed = set()
-    for (table, feed, loader), bounds, channel in zip(STAGING, (online, offline), ("online", "offline")):
-        stored = wh.read(table)
-        load = loader(read_feed(spark, feeds_root, feed), *trailing_window(now, *bounds, channel), stored=stored)
-        report.rejected_files[table] = load.rejected
-        new_rows = _stamp(load.loaded, now)
-        if new_rows.limit(1).count():
-            files = [r[0] for r in new_rows.select("source_file").distinct().collect()]
-            wh.append(table, new_rows, applied_files=files)
-            report.written.append(table)
-            changed.add(table)
-    return changed
+    feed, loader, contract, channel = STAGING[table]
+    load = loader(read_feed(spark, feeds_root, feed), *trailing_window(now, *bounds, channel), stored=wh.read(table))
+    report.rejected_files[table] = load.rejected
+    if wh.append(table, _stamp(load.loaded, now), contract) is None:
+        return False
+    report.written.append(table)
+    return True
+
+
+def load_staging(spark: SparkSession, feeds_root: str, wh: Warehouse, now: _dt.datetime, report: RefreshReport,
+                 online: Bounds = (None, None), offline: Bounds = (None, None)) -> set[str]:
+    """Load both channels; the tables that changed."""
+    return {table for table, bounds in (("online_sales", online), ("offline_sales", offline))
+            if load_channel(spark, feeds_root, wh, table, now, report, bounds)}
+
+
+def load_history(spark: SparkSession, feeds_root: str, wh: Warehouse, table: str, report: RefreshReport) -> bool:
+    """Replay the deliveries not applied yet on top of the stored history; whether there were any."""
+    feed, replayer = HISTORIES[table]
+    version = wh.latest(table)
+    sheets = _new_files(read_feed(spark, feeds_root, feed), version.applied_files if version else [])
+    files = [r[0] for r in sheets.select("file_name").distinct().collect()]
+    if not files:
+        return False
+    replay = replayer(sheets, history=wh.read(table))
+    report.rejected_files[table] = replay.rejected
+    wh.publish(table, replay.history, applied_files=files)
+    report.written.append(table)
+    return True
+
+
+def replace_table(wh: Warehouse, table: str, rows: DataFrame, contract: TableContract, report: RefreshReport,
+                  **options) -> DataFrame:
+    """Replace ``table`` by ``rows``, or report why that was refused; returns the rows either way."""
+    try:
+        wh.publish(table, rows, contract, **options)
+    except RefusedWrite as refused:
+        report.refused[table], report.refused_rows[table] = refused.problems, refused.offending
+        return refused.rows.select(*contract.columns)
+    report.written.append(table)
+    stored = wh.read(table)
+    return (rows.limit(0) if stored is None else stored).select(*contract.columns)
+
+
+def replace_fact(wh: Warehouse, fact: DataFrame, report: RefreshReport) -> DataFrame:
+    """Replace the stored fact, by order month, unless a name is missing or an order id repeats."""
+    return replace_table(wh, "fact_sales", order_month(fact), FACT_SALES, report, partition_by="order_month",
+                         key=("order_id",), required=("customer_name", "product_name"))
 
 
 def refresh(spark: SparkSession, feeds_root: str, warehouse_root: str,
@@ -99,36 +144,19 @@ def refresh(spark: SparkSession, feeds_root: str, warehouse_root: str,
     report = RefreshReport()
     changed: set[str] = set()
 
-    def files_of(df: DataFrame) -> list[str]:
-        return [r[0] for r in df.select("file_name").distinct().collect()]
-
     changed |= load_staging(spark, feeds_root, wh, now, report, online, offline)
 
     # Histories: replay deliveries not applied yet, on top of the stored history.
-    for table, dim, feed, replayer, current, contract in (
-            ("customer_history", "customers", "customer_sheets", replay_customer_history, current_customers,
-             CUSTOMERS),
-            ("product_history", "products", "product_sheets", replay_product_history, current_products, PRODUCTS)):
-        version = wh.latest(table)
-        sheets = _new_files(read_feed(spark, feeds_root, feed), version.applied_files if version else [])
-        files = files_of(sheets)
-        if files:
-            replay = replayer(sheets, history=wh.read(table))
-            report.rejected_files[table] = replay.rejected
-            wh.publish(table, replay.history, applied_files=files)
-            report.written.append(table)
+    for table, dim, current, contract in (("customer_history", "customers", current_customers, CUSTOMERS),
+                                          ("product_history", "products", current_products, PRODUCTS)):
+        if load_history(spark, feeds_root, wh, table, report):
             changed.add(table)
         if table in changed or wh.latest(dim) is None:
             history = wh.read(table)
             if history is None:
                 report.skipped[dim] = f"{table} is empty"
                 continue
-            try:
-                wh.publish(dim, current(history), contract)
-                report.written.append(dim)
-                changed.add(dim)
-            except RefusedWrite as refused:
-                report.refused[dim] = refused.problems
+            replace_table(wh, dim, current(history), contract, report)
 
     # Fact and mart: rebuilt when anything they read changed.
     inputs = [wh.read(t) for t in ("online_sales", "offline_sales", "customers", "products")]
@@ -138,25 +166,16 @@ def refresh(spark: SparkSession, feeds_root: str, warehouse_root: str,
         fact = build_fact(online.drop("created_at"), offline.drop("created_at"), customers, products)
     else:
         report.skipped["fact_sales"] = "an input table is missing"
-    fact_needed = changed & {"online_sales", "offline_sales", "customers", "products"} or \
-        (fact is not None and wh.latest("fact_sales") is None)
-    if fact is not None and fact_needed and "customers" not in report.refused and "products" not in report.refused:
-        try:
-            wh.publish("fact_sales", order_month(fact), FACT_SALES, partition_by="order_month",
-                       key=("order_id",), required=("customer_name", "product_name"))
-            report.written.append("fact_sales")
-            changed.add("fact_sales")
-        except RefusedWrite as refused:
-            report.refused["fact_sales"] = refused.problems
-    if "fact_sales" in changed:
-        try:
-            wh.publish("mart_sales_daily", build_mart(wh.read("fact_sales").drop("order_month")), MART_SALES_DAILY,
-                       key=MART_KEYS)
-            report.written.append("mart_sales_daily")
-        except RefusedWrite as refused:
-            report.refused["mart_sales_daily"] = refused.problems
-    elif "fact_sales" in report.refused:
-        report.skipped["mart_sales_daily"] = "the fact write was refused"
+    refused = sorted({"customers", "products"} & set(report.refused))
+    if fact is not None and refused:
+        report.skipped["fact_sales"] = f"the write of {' and '.join(refused)} was refused"
+    elif fact is not None and (report.written or wh.latest("fact_sales") is None):
+        replace_fact(wh, fact, report)
+    if "fact_sales" in report.written:
+        replace_table(wh, "mart_sales_daily", build_mart(wh.read("fact_sales").drop("order_month")), MART_SALES_DAILY,
+                      report, key=MART_KEYS)
+    elif {"fact_sales"} & (set(report.refused) | set(report.skipped)):
+        report.skipped["mart_sales_daily"] = "the fact was not written"
     if fact is None:
         fact = spark.createDataFrame([], FACT_SALES.schema)
     return monthly_revenue(fact), report
@@ -178,10 +197,12 @@ def backfill_fact(spark: SparkSession, warehouse_root: str, fact: DataFrame, sta
         m = (m.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
     wh.publish("fact_sales", order_month(touched), FACT_SALES, partition_by="order_month", replace_partitions=True,
                cleared=months, key=("order_id",), required=("customer_name", "product_name"))
-    stored = wh.read("fact_sales").drop("order_month")
-    mart_touched = build_mart(stored.where(F.col("order_date").between(F.lit(lo), F.lit(hi))))
+    stored = wh.read("fact_sales")
+    stored = touched.limit(0) if stored is None else stored.drop("order_month")
+    rewritten = stored.where(F.col("order_date").between(F.lit(lo), F.lit(hi)))
+    mart_touched = build_mart(rewritten)
     mart_kept = wh.read("mart_sales_daily")
     mart = mart_touched if mart_kept is None else \
         mart_kept.where(~F.col("order_date").between(F.lit(lo), F.lit(hi))).unionByName(mart_touched)
     wh.publish("mart_sales_daily", mart, MART_SALES_DAILY, key=MART_KEYS)
-    return touched
+    return rewritten

@@ -15,6 +15,8 @@ import datetime as _dt
 import json
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +27,17 @@ LOG_SCHEMA = "version long, written_at timestamp, kind string, paths string, app
 
 
 class RefusedWrite(Exception):
-    """A table write that failed its contract checks; nothing was published."""
+    """A table write that failed its contract checks; nothing was published.
 
-    def __init__(self, table: str, problems: list[str]):
+    ``rows`` are all rows of the refused write and ``offending`` those that broke a rule.
+    """
+
+    def __init__(self, table: str, problems: list[str], rows: DataFrame, offending: DataFrame):
         super().__init__(f"{table}: " + "; ".join(problems))
         self.table = table
         self.problems = problems
+        self.rows = rows
+        self.offending = offending
 
 
 @dataclass
@@ -41,20 +48,30 @@ class Version:
     kind: str = "whole"
 
 
-def contract_problems(df: DataFrame, contract: TableContract, key: tuple[str, ...] | None = None,
-                      required: tuple[str, ...] | None = None) -> list[str]:
-    """Nulls in required columns and repeated keys, each as one aggregate pass."""
+def check_rows(table: str, rows: DataFrame, contract: TableContract, key: tuple[str, ...] | None = None,
+               required: tuple[str, ...] | None = None, kept: DataFrame | None = None) -> None:
+    """Refuses ``rows`` with nulls in required columns or repeated keys, each found in one aggregate pass.
+
+    Keys must also differ from those of ``kept``, the stored rows that stay beside the new ones.
+    """
     required = contract.required if required is None else required
     key = contract.key if key is None else key
     problems = []
+    lacking, repeated = F.lit(False), None
     if required:
-        nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
+        nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
         problems += [f"{c} is null in {nulls[c]} rows" for c in required if nulls[c]]
+        lacking = reduce(or_, [F.col(c).isNull() for c in required])
     if key:
-        dupes = df.groupBy(*key).count().where(F.col("count") > 1).count()
-        if dupes:
+        keys = rows.select(*key) if kept is None else rows.select(*key).unionByName(kept.select(*key))
+        repeated = keys.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+        if dupes := repeated.count():
             problems.append(f"key ({', '.join(key)}) repeats for {dupes} values")
-    return problems
+    if problems:
+        offending = rows.where(lacking)
+        if repeated is not None:
+            offending = offending.unionByName(rows.where(~lacking).join(repeated, list(key), "left_semi"))
+        raise RefusedWrite(table, problems, rows, offending)
 
 
 class Warehouse:
@@ -81,18 +98,18 @@ class Warehouse:
     def read(self, table: str) -> DataFrame | None:
         """The current version of ``table``, or None if nothing is published."""
         v = self.latest(table)
-        if v is None:
-            return None
+        return None if v is None else self._read(v)
+
+    def _read(self, v: Version) -> DataFrame | None:
         if not v.paths:
             return None
-        frames = []
         if v.kind == "partitioned":
             by_base: dict[str, list[str]] = {}
             for path in v.paths.values():
                 by_base.setdefault(path.rsplit("/", 1)[0], []).append(path)
             frames = [self.spark.read.option("basePath", base).parquet(*paths) for base, paths in by_base.items()]
         else:
-            frames = [self.spark.read.parquet(path) for path in v.paths.values()]
+            frames = [self.spark.read.parquet(*v.paths.values())]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -122,29 +139,38 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        written = self.spark.read.parquet(path)
-        if contract is not None:
-            problems = contract_problems(written, contract, **checks)
-            if problems:
-                raise RefusedWrite(table, problems)
+        written = self.spark.read.schema(df.schema).parquet(path)
         current = self.latest(table)
+        parts, kept = {"": path}, {}
         if partition_by:
             parts = {r[0]: f"{path}/{partition_by}={r[0]}" for r in
                      written.select(F.col(partition_by).cast("string")).distinct().collect()}
             if replace_partitions and current is not None:
                 kept = {k: p for k, p in current.paths.items() if k not in parts and k not in cleared}
-                parts = {**kept, **parts}
-        else:
-            parts = {"": path}
+        if contract is not None:
+            stays = self._read(Version(current.version, kept, [], current.kind)) if kept else None
+            check_rows(table, written, contract, kept=stays, **checks)
+        parts = {**kept, **parts}
         version = (current.version + 1) if current else 1
         applied = sorted(set(applied_files or []) | set(current.applied_files if current else []))
         self._append_log(table, version, "partitioned" if partition_by else "whole", parts, applied)
         return Version(version, parts, applied, "partitioned" if partition_by else "whole")
 
-    def append(self, table: str, df: DataFrame, applied_files: list[str] | None = None) -> Version:
-        """Add ``df`` as a new batch of an append-only table; the version lists every batch."""
+    def append(self, table: str, df: DataFrame, contract: TableContract,
+               applied_files: list[str] | None = None) -> Version | None:
+        """Write ``df``, check it, then add it as a new batch; the version lists every batch.
+
+        Without ``applied_files`` the batch applies the files that its rows name in
+        ``source_file``, and one without rows changes nothing and returns None.
+        """
         path = self._new_dir(table)
         df.write.mode("errorifexists").parquet(path)
+        written = self.spark.read.schema(df.schema).parquet(path)
+        if applied_files is None:
+            applied_files = [r[0] for r in written.select("source_file").distinct().collect()]
+            if not applied_files:
+                return None
+        check_rows(table, written, contract)
         current = self.latest(table)
         parts = dict(current.paths) if current else {}
         parts[f"batch-{len(parts) + 1:06d}"] = path

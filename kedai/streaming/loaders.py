@@ -27,6 +27,7 @@ STORE_LINE_SCHEMA = "file_name string, line_no int, received_at timestamp, line
 
 # Landing files per micro-batch.  Inside a batch, files still apply in arrival order.
 FILES_PER_BATCH = 16
+CONTRACTS = {"online_sales": online_plan.ONLINE_SALES, "offline_sales": offline_plan.OFFLINE_SALES}
 
 
 def landing_stream(spark: SparkSession, landing: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -45,7 +46,7 @@ def _apply(wh: Warehouse, table: str, loader, batch: DataFrame) -> None:
     batch = batch.where(F.col("file_name").isin(fresh))
     load = loader(batch, None, None, stored=wh.read(table))
     rows = load.loaded.withColumn("created_at", F.lit(_dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)))
-    wh.append(table, rows, applied_files=fresh)
+    wh.append(table, rows, CONTRACTS[table], applied_files=fresh)
 
 
 def run_file_stream(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str,

@@ -5,11 +5,12 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from kedai.contracts import FACT_SALES
+from kedai.contracts import FACT_SALES, OFFLINE_SALES
 from kedai.plans.fact import order_month
-from kedai.plans.jobs import ONLINE_SPAN, STORE_SPAN, monthly_revenue
+from kedai.plans.jobs import ONLINE_SPAN, STORE_SPAN, load_fact_sales, load_offline_sales, monthly_revenue
 from kedai.plans.refresh import backfill_fact, refresh
 from kedai.sources.warehouse import RefusedWrite, Warehouse
 
@@ -74,3 +75,35 @@ def test_resumed_load_equals_uninterrupted(spark, data_dir):
     second = sorted(map(tuple, resume_sales_loads(spark, feeds, wh_root).collect()))
     once = sorted(map(tuple, staged_sales(spark, feeds).collect()))
     assert first == second == once
+
+
+def test_backfill_refuses_ids_stored_in_other_months(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="kedai-wh-"))
+    first = _fact_rows(spark, [("a", "1", dt.date(2024, 2, 10)), ("b", "2", dt.date(2024, 3, 15))])
+    wh.publish("fact_sales", order_month(first), FACT_SALES, partition_by="order_month")
+    rebuilt = _fact_rows(spark, [("a", "1", dt.date(2024, 3, 1)), ("b", "2", dt.date(2024, 3, 15))])
+    with pytest.raises(RefusedWrite) as refused:
+        backfill_fact(spark, wh.root, rebuilt, "2024-03-01", "2024-03-31")
+    assert [r.order_id for r in refused.value.offending.collect()] == ["a"]
+    assert wh.latest("fact_sales").version == 1
+
+
+def test_staging_refuses_a_repeated_id(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="kedai-wh-"))
+    row = ("t", "s", "c", "p", 1, Decimal("1"), dt.date(2024, 1, 1), "file")
+    with pytest.raises(RefusedWrite):
+        wh.append("offline_sales", spark.createDataFrame([row, row], OFFLINE_SALES.schema), OFFLINE_SALES)
+    assert wh.latest("offline_sales") is None
+
+
+def test_load_jobs_store_their_tables(spark, data_dir):
+    feeds, root = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="kedai-wh-")
+    wh = Warehouse(spark, root)
+    loaded = load_offline_sales(spark, feeds, root).count()
+    assert loaded and load_offline_sales(spark, feeds, root).count() == loaded  # a rerun adds nothing
+    assert wh.latest("offline_sales").version == 1 and "created_at" in wh.read("offline_sales").columns
+    assert wh.read("offline_sales_rejected_files").count()
+    # Sales of unknown customers refuse the fact; the job says which rows these are.
+    fact = load_fact_sales(spark, feeds, root)
+    unnamed = fact.where("customer_name IS NULL OR product_name IS NULL").count()
+    assert wh.latest("fact_sales") is None and wh.read("fact_sales_refused_rows").count() >= unnamed > 0
