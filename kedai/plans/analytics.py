@@ -366,3 +366,26 @@ def month_bounds(start: str, end: str) -> tuple[_dt.date, _dt.date]:
     e = _dt.date.fromisoformat(end)
     e = (e.replace(day=28) + _dt.timedelta(days=4)).replace(day=1) - _dt.timedelta(days=1)
     return s, e
+
+
+def price_change_impact(changes: DataFrame, sales: DataFrame, days: int = 28) -> DataFrame:
+    """Units and revenue of a product in the ``days`` before and from each change of its list price.
+
+    Sales are summed per product and day first, so a best-seller costs one row a day; each
+    change then looks up its own days by an equality join.  Changes without sales get zeros.
+    """
+    change_day = F.to_date("changed_at")
+    key = ["product_id", "changed_at", "old_price", "new_price"]
+    daily = (sales.groupBy("product_id", F.col("order_date").alias("day"))
+             .agg(F.sum("quantity").alias("units"), F.sum("price").cast(MONEY).alias("revenue")))
+    periods = changes.select(*key, F.explode(F.sequence(F.date_sub(change_day, days), F.date_add(change_day, days - 1)))
+                             .alias("day"))
+    after = F.col("day") >= change_day
+
+    def total(measure: str, when: F.Column, kind: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(when, F.col(measure))), F.lit(0)).cast(kind)
+
+    return (periods.join(daily, ["product_id", "day"], "left").groupBy(*key)
+            .agg(total("units", ~after, "long").alias("units_before"), total("units", after, "long").alias("units_after"),
+                 total("revenue", ~after, MONEY).alias("revenue_before"),
+                 total("revenue", after, MONEY).alias("revenue_after")))

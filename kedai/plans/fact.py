@@ -70,3 +70,32 @@ def build_mart(fact: DataFrame) -> DataFrame:
 def order_month(df: DataFrame, date_col: str = "order_date") -> DataFrame:
     """Adds the month partition column of a fact table."""
     return df.withColumn("order_month", F.trunc(F.col(date_col), "month"))
+
+
+def repair_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Gives sales of unknown customers the known id that theirs is a malformed form of, and its name.
+
+    The cleaned form has no spaces at its ends, a-z for A-Z and '_' for '-'.  Other ids stay as sent.
+    Only the sales without a name are joined again.  ``fact`` is read twice, so it should be stored.
+    """
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ-", "abcdefghijklmnopqrstuvwxyz_"
+    known = customers.select(F.col("customer_id").alias("_known"), F.col("name").alias("_name"))
+    unknown = fact.where(F.col("customer_name").isNull())
+    repaired = (unknown.join(known, F.translate(F.trim("customer_id"), upper, lower) == F.col("_known"), "left")
+                .withColumn("customer_id", F.coalesce("_known", "customer_id"))
+                .withColumn("customer_name", F.col("_name")).select(*fact.columns))
+    return fact.where(F.col("customer_name").isNotNull()).unionByName(repaired)
+
+
+def name_problems(fact: DataFrame) -> DataFrame:
+    """``fact`` with ``problem``: the first reason why a sale can't be published, or null.
+
+    An order id that both channels use is a problem of both sales.
+    """
+    shared = (fact.groupBy("order_id").agg(F.min("transaction_type").alias("_a"), F.max("transaction_type").alias("_b"))
+              .where(F.col("_a") != F.col("_b")).select("order_id", F.lit(True).alias("_shared")))
+    return (fact.join(shared, "order_id", "left")
+            .withColumn("problem", F.when(F.col("customer_name").isNull(), "unknown customer")
+                        .when(F.col("product_name").isNull(), "unknown product")
+                        .when(F.col("_shared"), "repeated id"))
+            .select(*fact.columns, "problem"))

@@ -111,6 +111,36 @@ def load_mart_sales_daily(spark: SparkSession, root: str, warehouse: str | None
                      MART_SALES_DAILY, key=MART_KEYS, required=MART_KEYS)
 
 
+def publish_clean_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """All sales with repaired customer ids; those with a ``problem`` are quarantined, the others published."""
+    b = _build(spark, root)
+    return _replaced(spark, warehouse, refresh.publish_clean_fact, b.fact, b.customers)
+
+
+def nightly_sales_load(spark: SparkSession, root: str, warehouse: str | None = None,
+                       now: _dt.datetime = _dt.datetime(2025, 1, 1, 2, tzinfo=_dt.timezone.utc),
+                       catch_up_from: str = "2024-12-01") -> DataFrame:
+    """Sales stored by a scheduled run at ``now`` without bounds (1) and by a catch-up run from a given date (2)."""
+    wh = _warehouse(spark, warehouse)
+    stored = spark.createDataFrame([], "channel string, sale_id string, run int, source_file string")
+    for run, start in enumerate((None, catch_up_from), start=1):
+        report = refresh.RefreshReport()
+        for table, channel, key in (("online_sales", ONLINE, "order_id"), ("offline_sales", OFFLINE, "transaction_id")):
+            batch = refresh.load_channel(spark, root, wh, table, now, report, (start, None), arrived_by=now)
+            if batch is not None:
+                stored = stored.unionByName(batch.select(F.lit(channel).alias("channel"), F.col(key).alias("sale_id"),
+                                                         F.lit(run).alias("run"), "source_file"))
+        report.store(wh)
+    return stored
+
+
+def apply_order_corrections(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Online orders whose staged values a later file corrected, with the new and the old values."""
+    folder = _warehouse(spark, warehouse).root
+    load_online_sales(spark, root, folder)
+    return _replaced(spark, folder, refresh.correct_orders, _build(spark, root).online_load)
+
+
 # Reports.
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -126,6 +156,10 @@ def new_customer_tiers(spark: SparkSession, root: str) -> DataFrame:
     return reports.new_customer_tiers(_build(spark, root).sales)
 
 
+def customer_spend_tiers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_spend_tiers_by_month(_build(spark, root).sales)
+
+
 # Sales analytics.
 
 def daily_store_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -196,6 +230,11 @@ def list_price_discounts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.list_price_discounts(b.sales, b.product_history)
 
 
+def price_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root)
+    return analytics.price_change_impact(quality.product_price_changes(b.product_history), b.sales)
+
+
 def registration_to_first_order(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
     return analytics.registration_to_first_order(b.sales, b.customers)

@@ -10,6 +10,8 @@ delivery of an order id wins and later ones are skipped.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -148,6 +150,12 @@ def inspect_records(web_orders: DataFrame, start: str | None = DEFAULT_START,
     return assess_records(parsed)
 
 
+def accepted_records(records: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """In-window records of accepted files, with the file's name and time of arrival."""
+    accepted = verdicts.where("accepted").select("file_name", F.col("received_at").alias("_file_received_at"))
+    return records.where("in_window").join(accepted, "file_name").withColumn("source_file", F.col("file_name"))
+
+
 def load_online(web_orders: DataFrame, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END,
                 stored: DataFrame | None = None) -> OnlineLoad:
     """Validate deliveries and pick the rows to load into online staging.
@@ -157,12 +165,29 @@ def load_online(web_orders: DataFrame, start: str | None = DEFAULT_START, end: s
     """
     records = inspect_records(web_orders, start, end)
     verdicts = file_verdicts(records)
-    accepted = verdicts.where("accepted").select("file_name", F.col("received_at").alias("_file_received_at"))
-    candidates = (records.where("in_window").join(accepted, "file_name")
-                  .withColumn("source_file", F.col("file_name")))
-    candidates = skip_stored_keys(candidates, stored, "order_id")
+    candidates = skip_stored_keys(accepted_records(records, verdicts), stored, "order_id")
     loaded = first_delivery_wins(candidates, "order_id", ["_file_received_at", "file_name", "pos"],
                                  [c for c in ONLINE_SALES.columns if c != "order_id"])
     loaded = loaded.select(*[F.col(c) for c in ONLINE_SALES.columns])
     loaded = loaded.withColumn("price", F.col("price").cast(MONEY))
     return OnlineLoad(records=records, verdicts=verdicts, loaded=loaded)
+
+
+# What a later delivery of an order may correct.
+CORRECTABLE = ("customer_id", "product_id", "quantity", "price", "order_date")
+
+
+def order_corrections(load: OnlineLoad, staged: DataFrame) -> DataFrame:
+    """Staged orders whose latest accepted delivery has other values, with the new and the replaced ones.
+
+    An order sent again unchanged, or changed and later changed back, is not corrected.
+    """
+    columns = [*CORRECTABLE, "source_file"]
+    delivered = F.struct("_file_received_at", "file_name", "pos", *columns)
+    latest = (accepted_records(load.records, load.verdicts).groupBy("order_id").agg(F.max(delivered).alias("_latest"))
+              .select("order_id", *[F.col(f"_latest.{c}").alias(c) for c in columns]))
+    old = staged.select("order_id", *[F.col(c).alias(f"old_{c}") for c in CORRECTABLE])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in CORRECTABLE])
+    return (latest.join(old, "order_id").where(~same)
+            .select("order_id", *[F.col(c).cast(MONEY) if c == "price" else c for c in columns],
+                    "old_quantity", "old_price"))

@@ -23,10 +23,10 @@ from kedai.plans import offline as offline_plan
 from kedai.plans import online as online_plan
 from kedai.plans.analytics import month_bounds
 from kedai.plans.customers import current_customers, replay_customer_history
-from kedai.plans.fact import MART_KEYS, build_fact, build_mart, order_month
+from kedai.plans.fact import MART_KEYS, build_fact, build_mart, name_problems, order_month, repair_customers
 from kedai.plans.products import current_products, replay_product_history
 from kedai.plans.reports import monthly_revenue
-from kedai.session import prepare
+from kedai.session import materialize, prepare
 from kedai.sources.feeds import read_feed
 from kedai.sources.warehouse import RefusedWrite, Warehouse
 
@@ -69,12 +69,20 @@ HISTORIES = {"customer_history": ("customer_sheets", replay_customer_history),
 Bounds = tuple[str | None, str | None]
 
 
+def arrived(deliveries: DataFrame, by: _dt.datetime) -> DataFrame:
+    """The deliveries whose every record had arrived by then."""
+    late = deliveries.where(F.col("received_at") > F.lit(by)).select("file_name").distinct()
+    return deliveries.join(late, "file_name", "left_anti")
+
+
 def load_channel(spark: SparkSession, feeds_root: str, wh: Warehouse, table: str, now: _dt.datetime,
-                 report: RefreshReport, bounds: Bounds = (None, None)) -> bool:
-    """Append one channel's sales not stored yet as one committed batch; whether there were any.
+                 report: RefreshReport, bounds: Bounds = (None, None),
+                 arrived_by: _dt.datetime | None = None) -> DataFrame | None:
+    """Append one channel's sales not stored yet as one committed batch; its rows, or None without any.
 
     ``bounds`` are the start and end of the order times to load.  Each bound left out
     defaults on its own: to the last 24 hours online, and to yesterday and today in stores.
+    Files that arrived after ``arrived_by`` are left for a later run.
 
     A batch becomes visible only when its log row is written, together with the
     delivered files it applied.  A run stopped before that leaves an unlisted
@@ -82,19 +90,52 @@ def load_channel(spark: SparkSession, feeds_root: str, wh: Warehouse, table: str
     stored and applies the rest, so the outcome equals one uninterrupted run.
     """
     feed, loader, contract, channel = STAGING[table]
-    load = loader(read_feed(spark, feeds_root, feed), *trailing_window(now, *bounds, channel), stored=wh.read(table))
+    deliveries = read_feed(spark, feeds_root, feed)
+    if arrived_by:
+        deliveries = arrived(deliveries, arrived_by)
+    load = loader(deliveries, *trailing_window(now, *bounds, channel), stored=wh.read(table))
     report.rejected_files[table] = load.rejected
-    if wh.append(table, _stamp(load.loaded, now), contract) is None:
-        return False
+    version = wh.append(table, _stamp(load.loaded, now), contract)
+    if version is None:
+        return None
     report.written.append(table)
-    return True
+    return wh.read_batch(version)
 
 
 def load_staging(spark: SparkSession, feeds_root: str, wh: Warehouse, now: _dt.datetime, report: RefreshReport,
                  online: Bounds = (None, None), offline: Bounds = (None, None)) -> set[str]:
     """Load both channels; the tables that changed."""
     return {table for table, bounds in (("online_sales", online), ("offline_sales", offline))
-            if load_channel(spark, feeds_root, wh, table, now, report, bounds)}
+            if load_channel(spark, feeds_root, wh, table, now, report, bounds) is not None}
+
+
+def correct_orders(wh: Warehouse, load: online_plan.OnlineLoad, report: RefreshReport) -> DataFrame:
+    """Replace staged online orders that a later accepted file corrects, all in one new version.
+
+    A corrected order keeps the time it was first stored at.  Returns the corrections;
+    without any, nothing is written.
+    """
+    staged = wh.read("online_sales")
+    if staged is None:
+        staged = load.loaded.limit(0)
+    corrections = materialize(online_plan.order_corrections(load, staged), "order-corrections")
+    if corrections.isEmpty():
+        return corrections
+    stored_at = staged.select("order_id", "created_at")
+    corrected = corrections.drop("old_quantity", "old_price").join(stored_at, "order_id")
+    wh.publish("online_sales", staged.join(corrections, "order_id", "left_anti").unionByName(corrected), ONLINE_SALES)
+    report.written.append("online_sales")
+    return corrections
+
+
+def publish_clean_fact(wh: Warehouse, fact: DataFrame, customers: DataFrame, report: RefreshReport) -> DataFrame:
+    """Publish the sales without a problem and their mart, and quarantine the rest; returns all with ``problem``."""
+    sales = materialize(name_problems(repair_customers(materialize(fact, "named-sales"), customers)), "checked-sales")
+    wh.publish("quarantined_sales", sales.where(F.col("problem").isNotNull()))
+    published = replace_fact(wh, sales.where(F.col("problem").isNull()).drop("problem"), report)
+    if "fact_sales" in report.written:
+        replace_table(wh, "mart_sales_daily", build_mart(published), MART_SALES_DAILY, report, key=MART_KEYS)
+    return sales
 
 
 def load_history(spark: SparkSession, feeds_root: str, wh: Warehouse, table: str, report: RefreshReport) -> bool:

@@ -1,8 +1,8 @@
-"""The three business reports over the sales fact."""
+"""Business reports over the sales fact."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kedai.contracts import MONEY
@@ -46,3 +46,17 @@ def new_customer_tiers(fact: DataFrame, months: int = 6, cuts: tuple[float, floa
                  .join(recent, ["year_", "month_"], "left_semi"))
     return newcomers.select("customer_id", "total_purchase",
                             spend_tier(F.col("total_purchase"), cuts).alias("purchase_category"))
+
+
+def customer_spend_tiers_by_month(sales: DataFrame, cuts: tuple[float, float] = DEFAULT_CUTS) -> DataFrame:
+    """Each customer's spend and tier per month with sales, beside the tier of the month just before.
+
+    ``previous_tier`` is null without a sale in that month.  Sales without a date belong to no month.
+    """
+    monthly = (sales.where(F.col("order_date").isNotNull())
+               .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+               .agg(F.sum("price").cast(MONEY).alias("spend"))
+               .withColumn("tier", spend_tier(F.col("spend"), cuts)))
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+    return monthly.withColumn("previous_tier", F.when(follows, F.lag("tier").over(by_month)))

@@ -100,6 +100,10 @@ class Warehouse:
         v = self.latest(table)
         return None if v is None else self._read(v)
 
+    def read_batch(self, version: Version) -> DataFrame:
+        """The rows that the append which made ``version`` added."""
+        return self.spark.read.parquet(version.paths[max(version.paths)])
+
     def _read(self, v: Version) -> DataFrame | None:
         if not v.paths:
             return None
