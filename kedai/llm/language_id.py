@@ -68,8 +68,9 @@ def fit(labelled: DataFrame, docs_per_language: int = 500, clusters: int = 3, le
 
     At most ``docs_per_language`` different whole texts of each language are used, those
     with the smallest hash, so the choice is the same in every run.  Texts whose hash
-    can't be among them stay out of the shuffle.  Each language is clustered in a task of
-    its own.
+    can't be among them stay out of the shuffle, since the sizes they are compared with, a
+    row per language like the model itself, are broadcast.  Each language is clustered in
+    a task of its own.
     """
     known = in_small_batches(labelled).where(F.col("lang").isNotNull())
     share = F.least(F.lit(1.0), 8 * docs_per_language / F.col("_all"))
@@ -78,7 +79,7 @@ def fit(labelled: DataFrame, docs_per_language: int = 500, clusters: int = 3, le
     texts = known.where(F.col("text").rlike(r"\p{L}")).select(
         "lang", "text", F.pmod(F.xxhash64("text"), F.lit(1 << 32)).alias("_hash"))
     sample = materialize(
-        texts.join(sizes, "lang").where(F.col("_hash") < F.col("_most")).dropDuplicates(["lang", "_hash"])
+        texts.join(F.broadcast(sizes), "lang").where(F.col("_hash") < F.col("_most")).dropDuplicates(["lang", "_hash"])
         .withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= docs_per_language)
         .select("lang", "text"), "languages")
 
