@@ -11,7 +11,7 @@ Spark's file metadata column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,10 +21,34 @@ def _whole_files(spark: SparkSession, path: str) -> DataFrame:
                     F.col("_metadata.file_modification_time").alias("received_at"), "value"))
 
 
+def _elements() -> Column:
+    return F.from_json("value", "array<string>", {"mode": "PERMISSIVE"})
+
+
+def _is_object_array() -> Column:
+    """Whether ``value`` is one complete JSON array that holds nothing but objects."""
+    # Inside another array, anything missing or left over at the end shows.
+    whole = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
+    objects = F.schema_of_variant(whole).rlike("^ARRAY<ARRAY<(OBJECT<|VOID>)")
+    alone = F.try_variant_get(whole, "$[1]", "variant").isNull()
+    return F.coalesce(objects & alone & F.forall(_elements(), lambda e: e.isNotNull()), F.lit(False))
+
+
+def unreadable_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, received_at`` of the files that are not one complete JSON array of objects.
+
+    Spark's file sources skip files without a single byte, so these are not named.
+    """
+    return _whole_files(spark, path).where(~_is_object_array()).select("file_name", "received_at")
+
+
 def json_array_records(spark: SparkSession, path: str) -> DataFrame:
-    """Elements of top-level JSON arrays as raw JSON text; a file that is not an array gives no rows."""
-    files = _whole_files(spark, path)
-    elements = F.from_json("value", "array<string>", {"mode": "PERMISSIVE"})
+    """Objects of top-level JSON arrays as JSON text, without white space between their parts.
+
+    A file that is anything else gives no rows; ``unreadable_json_files`` names it.
+    """
+    files = _whole_files(spark, path).where(_is_object_array())
+    elements = _elements()
     return (files.select("file_name", "received_at", F.posexplode(elements).alias("pos", "payload"))
             .select("file_name", F.col("pos").cast("int"), "received_at", "payload"))
 

@@ -5,11 +5,14 @@ decoded with ``mapInPandas``: each task opens its files (an .xlsx is a zip of
 XML parts), takes the first sheet, uses its first row as the header and emits
 one row per data row with its cells keyed by header.  A workbook is
 unsplittable; scale comes from the number of workbooks.  Only stored cell
-values are read: shared and inline strings, numbers and booleans.
+values are read: shared and inline strings, numbers, booleans and dates.  A date
+is stored as a number that only its cell's style tells apart, and is read as
+'yyyy-MM-dd HH:mm:ss' text.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import io
 import re
 import zipfile
@@ -51,6 +54,37 @@ def _first_sheet_path(book: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
+# Built-in number formats that show a date or a time.
+DATE_FORMATS = (14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47)
+# The first day number past the year 9999.
+DAYS_END = 2958466
+
+
+def _date_styles(book: zipfile.ZipFile) -> set[str]:
+    """The cell styles that show a number as a date."""
+    if "xl/styles.xml" not in book.namelist():
+        return set()
+    styles = ET.fromstring(book.read("xl/styles.xml"))
+    formats = {str(n) for n in DATE_FORMATS}
+    for fmt in styles.iterfind(f"{MAIN}numFmts/{MAIN}numFmt"):
+        # Quoted text, escaped signs, and colours or locales in brackets are no part of the date.
+        if re.search("[ymdhs]", re.sub(r'"[^"]*"|\\.|\[[^]]*]', "", fmt.get("formatCode")), re.IGNORECASE):
+            formats.add(fmt.get("numFmtId"))
+    return {str(i) for i, xf in enumerate(styles.iterfind(f"{MAIN}cellXfs/{MAIN}xf")) if xf.get("numFmtId") in formats}
+
+
+def date_text(serial: str, from_1904: bool = False) -> str:
+    """A stored day number as text, to the second; a number that is no date stays as it is.
+
+    Days count from 1900, which spreadsheets take for a leap year, or from 1904.
+    """
+    days = float(serial)
+    if not 0 <= days < DAYS_END:
+        return serial
+    start = _dt.datetime(1904, 1, 1) if from_1904 else _dt.datetime(1899, 12, 30 if days >= 60 else 31)
+    return (start + _dt.timedelta(seconds=round(days * 86400))).isoformat(" ")
+
+
 def decode_workbook(content: bytes) -> list[list[str | None]]:
     """Rows of the first sheet as lists of cell texts (None for empty cells)."""
     book = zipfile.ZipFile(io.BytesIO(content))
@@ -58,6 +92,9 @@ def decode_workbook(content: bytes) -> list[list[str | None]]:
     if "xl/sharedStrings.xml" in book.namelist():
         shared = [_text(si) for si in ET.fromstring(book.read("xl/sharedStrings.xml")).iter(f"{MAIN}si")]
     sheet = ET.fromstring(book.read(_first_sheet_path(book)))
+    date_styles = _date_styles(book)
+    settings = ET.fromstring(book.read("xl/workbook.xml")).find(f"{MAIN}workbookPr")
+    from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
     rows = []
     for row in sheet.iter(f"{MAIN}row"):
         values: dict[int, str | None] = {}
@@ -72,6 +109,8 @@ def decode_workbook(content: bytes) -> list[list[str | None]]:
                 values[col] = _text(cell.find(f"{MAIN}is"))
             elif kind == "b" and v is not None:
                 values[col] = "TRUE" if v.text == "1" else "FALSE"
+            elif v is not None and kind in (None, "n") and cell.get("s") in date_styles:
+                values[col] = date_text(v.text, from_1904)
             else:
                 values[col] = v.text if v is not None else None
         width = max(values) + 1 if values else 0

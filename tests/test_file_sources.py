@@ -1,6 +1,7 @@
 """Delivered files on disk read into the loader's record shape give the same loads as the delivery tables."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 
 from kedai.plans.offline import load_offline
 from kedai.plans.online import load_online
-from kedai.sources.files import csv_lines, json_array_records
+from kedai.sources.files import csv_lines, json_array_records, unreadable_json_files
 
 
 def _write_deliveries(table_path, root, make_text, order_col):
@@ -55,3 +56,16 @@ def test_csv_files_load_like_the_table(spark, data_dir):
     assert got == want and len(got) > 0
     assert lines.where("line_no = 1").count() == lines.select("file_name").distinct().count()
     assert isinstance(lines.first().received_at, dt.datetime)
+
+
+def test_unreadable_json_files_are_named(spark, tmp_path):
+    # Deliberately damaged files, made up for the test.
+    contents = {"good": '[{"a": 1}, {"b": [2]}]\n', "empty": "[]", "cut": '[{"a": 1}, {"a": 2}', "object": '{"a": 1}',
+                "number": "[1]", "null": "[null]", "mixed": '[{"a": 1}, null]', "two": '[{"a": 1}], [{"a": 1}]',
+                "text": '["{}"]', "blank": " ", "rest": '[{"a": 1}] x'}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    bad = {r.file_name.rsplit("/", 1)[1] for r in unreadable_json_files(spark, str(tmp_path)).collect()}
+    assert bad == set(contents) - {"good", "empty"}
+    assert sorted((r.pos, json.loads(r.payload)) for r in json_array_records(spark, str(tmp_path)).collect()) == [
+        (0, {"a": 1}), (1, {"b": [2]})]

@@ -9,7 +9,7 @@ import zipfile
 from xml.sax.saxutils import escape
 
 from kedai.plans.customers import replay_customer_history
-from kedai.sources.workbooks import customer_sheet_rows, decode_workbook, workbook_rows
+from kedai.sources.workbooks import customer_sheet_rows, date_text, decode_workbook, workbook_rows
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -76,3 +76,26 @@ def test_workbooks_feed_the_history(spark):
     history = replay_customer_history(sheets).history.collect()
     assert sorted((r.customer_id, r.email, r.valid_to is None) for r in history) == [
         ("c1", "ayu2@x.test", True), ("c1", "ayu@x.test", False), ("c2", "budi@x.test", True)]
+
+
+def test_date_cells_read_as_times(tmp_path):
+    path = tmp_path / "dates.xlsx"
+    write_xlsx(path, [["a"]])
+    cells = "".join(f'<c s="{style}"><v>45292.5</v></c>' for style in range(4))
+    with zipfile.ZipFile(path) as old, zipfile.ZipFile(tmp_path / "new.xlsx", "w") as new:
+        for name in ("xl/workbook.xml", "xl/_rels/workbook.xml.rels"):
+            new.writestr(name, old.read(name))
+        new.writestr("xl/styles.xml", f'<styleSheet xmlns="{MAIN_NS}"><numFmts>'
+                     '<numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd"/>'
+                     '<numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/></numFmts><cellXfs>'
+                     '<xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>')
+        new.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{MAIN_NS}"><sheetData><row>{cells}</row></sheetData>'
+                                                 "</worksheet>")
+    noon = "2024-01-01 12:00:00"
+    assert decode_workbook((tmp_path / "new.xlsx").read_bytes()) == [["45292.5", noon, noon, "45292.5"]]
+
+
+def test_day_numbers():
+    assert [date_text(n) for n in ("1", "59", "61", "45292.999988426", "-1")] == [
+        "1900-01-01 00:00:00", "1900-02-28 00:00:00", "1900-03-01 00:00:00", "2024-01-01 23:59:59", "-1"]
+    assert date_text("0", from_1904=True) == "1904-01-01 00:00:00"
