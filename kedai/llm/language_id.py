@@ -97,19 +97,20 @@ def fit(labelled: DataFrame, docs_per_language: int = 500, clusters: int = 3, le
     """Learns centroids from ``text`` and ``lang``; rows that lack either, or any letter, are left out.
 
     At most ``docs_per_language`` different whole texts of each language are used, those
-    with the smallest hash, so the choice is the same in every run.  Texts whose hash
-    can't be among them stay out of the shuffle, since the
+    with the smallest hash, so the choice is the same in every run.  Copies count once.
+    Texts whose hash is far too large to be among them stay out of the shuffle, since the
     sizes they are compared with, a row per language like the model itself, are
     broadcast.  Each language is clustered in a task of its own, which also finds how
     similar a text must be to count as that language: ``least``, or more where texts left
     out of the centroids show it.
     """
     known = in_small_batches(labelled).where(F.col("lang").isNotNull())
-    share = F.least(F.lit(1.0), 8 * docs_per_language / F.col("_all"))
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_all")).select("lang", (share * (1 << 32)).alias("_most"))
-    by_hash = Window.partitionBy("lang").orderBy("_hash")
     texts = known.where(F.col("text").rlike(r"\p{L}")).select(
         "lang", "text", F.pmod(F.xxhash64("text"), F.lit(1 << 32)).alias("_hash"))
+    share = F.least(F.lit(1.0), 8 * docs_per_language / F.col("count"))
+    sizes = (texts.select("lang", "_hash").distinct().groupBy("lang").count()
+             .select("lang", (share * (1 << 32)).alias("_most")))
+    by_hash = Window.partitionBy("lang").orderBy("_hash")
     sample = materialize(
         texts.join(F.broadcast(sizes), "lang").where(F.col("_hash") < F.col("_most")).dropDuplicates(["lang", "_hash"])
         .withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= docs_per_language)
