@@ -16,13 +16,27 @@ from pyspark.sql import functions as F
 from kedai.llm.text import whole_text
 from kedai.session import materialize
 
-# A candidate is a private key block, a long run of token characters, or a quoted value after = or :.
-CANDIDATE = (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]{0,40}PRIVATE KEY-----)?"
-             r"|(?<![\p{L}\w+/~.=-])[\w+/~.=-]{16,}+"
-             r"""|(?<=[=:] ?["'])[^"'\s]{8,}+""")
+# Names of secrets that are written before their value.
+NAMES = (r"token|secret|password|passwd|passphrase|pass|pwd|api.?key|access.?key|secret.?key|private.?key|auth"
+         r"|authorization|credentials?")
+KEY_MARKER = "-----%s [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+# What parts the lines of a key, also inside a quoted string.
+LINE_END = r"(?:\s|\\[rn])"
+# Any value after = or : starts here; tested first, as it fails fast.
+ASSIGNED = r"""(?<=[=:]\s?["']?)"""
+# A candidate is a private key block, headers and base64 lines of one that lacks its end, a password in a URL, any value
+# assigned to a secret's name, a long run of token characters, or a quoted value after = or :.
+CANDIDATE = "|".join([
+    KEY_MARKER % "BEGIN" + "(?:[^-]++|-(?!----))*+" + KEY_MARKER % "END",
+    KEY_MARKER % "BEGIN" + rf"(?:{LINE_END}++[A-Za-z-]++: [^\n\\]*+)*+(?:{LINE_END}++[A-Za-z0-9+/=]{{16,}}+(?![^\s\\\"'<]))++"
+    + rf"(?:{LINE_END}[A-Za-z0-9+/]{{1,15}}+={{1,2}}+)?+",
+    r"""(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/"'<>]{3,}(?=@)""",
+    ASSIGNED + rf"""(?<=(?i:{NAMES})["']?\s?[=:]\s?["']?)(?!(?i:bearer|basic)\s)[^\s"']{{6,}}(?<![,;.)\]}}])""",
+    r"(?<![\p{L}\w+/~.-])(?![\w.-]{1,40}=[^=\s])[\w+/~.=-]{16,}+",
+    r"""(?<=[=:] ?["'])[^"'\s]{8,}+""",
+])
 # Names that announce a secret, and names that announce a harmless value of the same looks.
-SECRET_NAME = (r"(?i)(?<![a-z])(?:token|secret|password|passwd|pwd|api.?key|access.?key|auth|authorization|credentials?"
-               r"|private|bearer)(?![a-z])")
+SECRET_NAME = rf"(?i)(?<![a-z])(?:{NAMES}|private|bearer)(?![a-z])"
 PLAIN_NAME = (r"(?i)(?<![a-z])(?:sha\d*|md5|hash|checksum|digest|commit|revision|uuid|guid|id|version|example|sample"
               r"|dummy|etag)(?![a-z])")
 PRACTICE_PATH = r"(?i)test|example|sample|fixture|mock|docs?/"
@@ -30,7 +44,7 @@ PRACTICE_PATH = r"(?i)test|example|sample|fixture|mock|docs?/"
 CONTEXT_CHARS = 40
 SYMBOLS = "abcdefghijklmnopqrstuvwxyz0"
 FEATURES = ["length", "digits", "capitals", "signs", "switches", "transitions", "coverage", "names_secret",
-            "names_plain", "assigned", "quoted", "address", "practice_path", "key_block"]
+            "names_plain", "assigned", "quoted", "address", "practice_path", "key_block", "login"]
 MASK = "<secret>"
 
 
@@ -106,6 +120,7 @@ def with_features(found: DataFrame, words: DataFrame, transitions: list[float])
         "assigned": flag(before.rlike(r"""[=:]\s*["']?$""")), "quoted": flag(before.rlike("""["']$""")),
         "address": flag(before.rlike("(?:@|://|www\\.)$")),
         "practice_path": flag(F.col("path").rlike(PRACTICE_PATH)), "key_block": flag(value.startswith("-----BEGIN")),
+        "login": flag(before.rlike("(?:://|^)[^\\s/:@]*:$")),
     }
     return (found.join(covered, "finding", "left")
             .select(*found.columns, *[column.cast("double").alias(name) for name, column in features.items()]))
@@ -130,6 +145,9 @@ def starter_findings(spark: SparkSession, words: DataFrame, each: int = 400) ->
                   "the secret ")
     plain = pick("commit ", "sha256: ", 'checksum = "', "md5 ", '"id": "', "revision = ", "etag: ")
     prose = pick("", "and then ", "see the ", ", with ", "of it: ", '"')
+    assigned = pick("password: ", "pwd: ", "PASSWORD=", "secret: ", "token=", "passwd = ", '"password": "')
+    login = pick("postgres://app:", "mysql://root:", "https://user:", "redis://:", "amqp://service:")
+    short = F.left(mixed, F.pmod(n, F.lit(7)).cast("int") + 8)
     size = F.get(F.array(*map(F.lit, (24, 32, 40, 64))), F.pmod(n, F.lit(4)).cast("int"))
     kinds = [
         (naming, F.left(noise, size), 1), (naming, F.left(mixed, size), 1),
@@ -139,6 +157,12 @@ def starter_findings(spark: SparkSession, words: DataFrame, each: int = 400) ->
         (prose, F.concat(pick("ghp_", "sk_live_", "xoxb-", "AKIA"), F.substring(mixed, 1, 32)), 1),
         (prose, F.concat(F.lit("-----BEGIN "), pick("", "RSA ", "EC ", "OPENSSH "), F.lit("PRIVATE KEY-----\n"),
                          F.left(mixed, size), pick("", "\n-----END PRIVATE KEY-----")), 1),
+        (assigned, short, 1), (login, short, 1),
+        (assigned, F.concat(F.left(mixed, F.lit(3)), pick("$", "!", "#", "%"), F.substring(mixed, 5, 3),
+                            pick("&", "!", "*", "?", "^"), F.substring(mixed, 9, 5)), 1),
+        (assigned, pick("required", "string", "changeme", "optional", "<password>", "${PASSWORD}", "********", "undefined"), 0),
+        (assigned, F.concat(word(1), word(2)), 0), (assigned, word(1), 0),
+        (login, pick("password", "<password>", "${PASSWORD}", "xxxxxx", "********"), 0),
         (plain, F.left(noise, size), 0), (prose, F.conv(F.left(noise, F.lit(15)), 16, 10), 0),
         (plain, F.concat_ws("-", *[F.substring(noise, a, b) for a, b in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]),
          0),
