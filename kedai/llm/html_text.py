@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from html.parser import HTMLParser
 from typing import NamedTuple
+from unicodedata import east_asian_width
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,6 +30,12 @@ SIDE_WORDS = frozenset(
     "contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices pagination "
     "popup promo promoted related replies search share sharing sidebar social sponsor sponsored subscribe "
     "widget".split())
+# Words that only tell where or in what such a part stands; "site-footer" is a footer, but "has-sidebar" is no sidebar.
+PLACE_WORDS = frozenset(
+    "area bar block body bottom box container inner item left links list main page primary right secondary section site "
+    "top".split())
+# How sure it is that a part is none of the main text: an article inside a mere hint is main text all the same.
+HINT, CERTAIN = 1, 2
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be but by for from has have in is it not of on or that the this to was with "
@@ -52,20 +59,31 @@ class Block(NamedTuple):
     main: int  # which article or main element it is in, 0 for none
 
 
+def _named_side(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a whole class name, id or role marks a side part."""
+    for key, value in attrs:
+        if key in ("class", "id", "role") and value:
+            for name in value.lower().split():
+                words = {w for w in re.split("[^a-z]+", name) if w}
+                if words & SIDE_WORDS and words <= SIDE_WORDS | PLACE_WORDS:
+                    return True
+    return False
+
+
 class _Blocks(HTMLParser):
     """Cuts a page into blocks and notes where each stands."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, int]] = []  # tag, hidden, side, main
-        self.hidden, self.side, self.main, self.mains = False, False, 0, 0
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, hidden, side, main
+        self.hidden, self.side, self.main, self.mains = False, 0, 0, 0
         self.parts: list[str] = []
         self.link_chars = self.links = 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append(Block(text, self.link_chars, self.side, self.main))
+            self.blocks.append(Block(text, self.link_chars, self.side > 0, self.main))
         self.parts, self.link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -78,14 +96,20 @@ class _Blocks(HTMLParser):
                 self.end_block()
             if tag in VOID_TAGS:
                 return
+            in_article = tag in MAIN_TAGS and any(t == "article" for t, *_ in self.open)
             self.open.append((tag, self.hidden, self.side, self.main))
             if tag in MAIN_TAGS and not self.main:
                 self.mains += 1
                 self.main = self.mains
-            named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
             self.hidden |= tag in HIDDEN_TAGS or any(k == "hidden" for k, _ in attrs)
-            self.side |= tag in SIDE_TAGS or (tag == "header" and not self.main) or (
-                tag not in ("html", "body", *MAIN_TAGS) and bool(named & SIDE_WORDS))
+            named = tag not in ("html", "body") and _named_side(attrs)
+            if tag in MAIN_TAGS:
+                if self.side == HINT and not named and not in_article:
+                    self.side = 0
+            elif tag in SIDE_TAGS:
+                self.side = max(self.side, HINT if tag == "form" else CERTAIN)  # some sites put whole pages in a form
+            elif named or (tag == "header" and not self.main):
+                self.side = max(self.side, HINT)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -104,16 +128,35 @@ class _Blocks(HTMLParser):
             self.link_chars += self.links * len(data.strip())
 
 
+def _width(text: str) -> int:
+    """Characters, with those of Chinese, Japanese and Korean as two, since they say more each."""
+    return len(text) if text.isascii() else len(text) + sum(east_asian_width(c) in "WF" for c in text)
+
+
 def _first_pass(block: Block, rules: Rules) -> bool | None:
     """Whether the block is main text on its own evidence; None where it stays open."""
     if block.side or block.link_chars > rules.link_density * len(block.text):
         return False
-    if len(block.text) < rules.short_chars:
+    if _width(block.text) < rules.short_chars:
         return None
     words = re.findall(r"\w+", block.text.lower())
     return True if sum(w in STOP_WORDS for w in words) >= rules.stop_density * max(1, len(words)) else None
 
 
+def _without_stop_words(blocks: list[Block], labels: list[bool | None], rules: Rules) -> list[bool | None]:
+    """``labels`` with long open blocks as main text, if the page's language has no stop words here.
+
+    That is so where most of the long text lacks them.  Pages with an article or main
+    element say themselves where their main text is.
+    """
+    long = [label is not False and _width(b.text) >= rules.short_chars for b, label in zip(blocks, labels)]
+    chars = [sum(len(b.text) for b, is_long, label in zip(blocks, long, labels) if is_long and label is kind)
+             for kind in (True, None)]
+    if chars[0] >= chars[1] or any(b.main for b in blocks):
+        return labels
+    return [True if is_long else label for is_long, label in zip(long, labels)]
+
+
 def _second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
     """Open blocks take the label of the nearest decided block of their own article, or of the page outside any.
 
@@ -143,7 +186,7 @@ def main_text(html: str | None, rules: Rules = Rules()) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    labels = [_first_pass(b, rules) for b in page.blocks]
+    labels = _without_stop_words(page.blocks, [_first_pass(b, rules) for b in page.blocks], rules)
     return "\n".join(b.text for b, good in zip(page.blocks, _second_pass(page.blocks, labels)) if good)
 
 
@@ -151,8 +194,8 @@ def extract_text(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """``page_id, url, text``: the article of each whole page without what surrounds it.
 
     The first pass decides blocks by place in the page, link density, length and the
-    density of stop words; blocks it leaves open inherit from their nearest decided
-    neighbours.  Character references are decoded and white space inside a block becomes
+    density of stop words, or without the last where the language has no list of them;
+    blocks it leaves open inherit from their nearest decided neighbours.  Character references are decoded and white space inside a block becomes
     one space.  Null, empty and text-free pages give an empty text; broken markup is read
     as far as it goes.  Each page is read on its own, so nothing is shuffled.
     """
