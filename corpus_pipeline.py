@@ -34,8 +34,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, byte_vocabulary(), 2048, keep_ids=False)
+    """The token ids of every piece of every document and its place in sequences of 2048 tokens."""
+    return packing.pack_documents(docs, byte_vocabulary(), 2048)
 
 
 STAGES = [

@@ -8,7 +8,9 @@ import zlib
 import numpy as np
 import pytest
 
+from corpus_pipeline import training_sequences
 from kedai.llm import packing, piece_codec
+from kedai.llm.packing import ID_BYTES
 from kedai.llm.queries import byte_vocabulary
 from kedai.llm.sharding import balanced_shards
 
@@ -113,3 +115,10 @@ def test_shards_are_even_and_keep_groups_together(spark):
 
 def test_the_vocabulary_folder_is_a_setting():
     assert byte_vocabulary().startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_training_sequences_hold_their_tokens(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "one text"), (2, "another, longer text")], "doc_id long, text string")
+    pieces = training_sequences(spark, docs, str(tmp_path)).collect()
+    assert all(len(p.ids) == ID_BYTES * p.length and zlib.crc32(p.ids) == p.ids_crc32 for p in pieces)
+    assert {p.doc_id for p in pieces} == {1, 2}
