@@ -31,31 +31,40 @@ def _held(rows: DataFrame, shards: int) -> np.ndarray:
     return held
 
 
-def _propagate(linked: DataFrame, taken: np.ndarray, capacity: int, rounds: int) -> DataFrame:
+def _propagate(linked: DataFrame, taken: np.ndarray, capacity: int, rounds: int, whole: bool) -> DataFrame:
     """Moves linked documents towards the shard that holds most of their group, as far as quotas allow.
 
-    ``taken`` rows of each shard's capacity are not theirs to use.
+    ``taken`` rows of each shard's capacity are not theirs to use.  With ``whole``, every
+    group fits a shard: documents also swap places between full shards, and groups that
+    are still cut when a round no longer halves their number are united over the quotas.
     """
     shards = len(taken)
-    for turn in range(rounds):
+    wanted = np.inf
+    for turn in range(rounds + whole):
         held = taken + _held(linked, shards)
-        open_ = [int(s) for s in np.flatnonzero(held < capacity)]
+        open_ = [s for s in range(shards) if whole or held[s] < capacity]
         cells = linked.groupBy("group", "shard").agg(F.count(F.lit(1)).alias("n"))
-        weight = F.struct(F.col("n"), (-F.col("shard")).alias("s"))
+        # Among shards with equally many a hash decides, so that no shard is favoured.
+        weight = F.struct("n", F.xxhash64("group", "shard", F.lit(turn)).alias("tie"), "shard")
         best = (cells.where(F.col("shard").isin(open_)).groupBy("group").agg(F.max(weight).alias("_best")))
         moves = materialize(cells.join(best, "group").where(F.col("_best") > weight)
-                            .select("group", "shard", (-F.col("_best.s")).alias("target"), "n"), "moves")
+                            .select("group", "shard", F.col("_best.shard").alias("target"), "n"), "moves")
         demand = np.zeros((shards, shards))
         for r in moves.groupBy("shard", "target").agg(F.sum("n").alias("n")).collect():  # at most shards squared
             demand[r["shard"], r["target"]] = r["n"]
         if not demand.any():
             break
-        share = F.array(*[F.lit(float(x)) for x in _quotas(demand, held, capacity).ravel()])
+        last = whole and (turn == rounds or demand.sum() > wanted / 2)
+        wanted = demand.sum()
+        quotas = np.ones_like(demand) if last else _quotas(demand, held, capacity)
+        share = F.array(*[F.lit(float(x)) for x in quotas.ravel()])
         chance = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
         goes = F.col("target").isNotNull() & (chance < F.get(share, F.col("shard") * shards + F.col("target")))
         linked = materialize(
             linked.join(moves.drop("n"), ["group", "shard"], "left")
             .select("doc_id", "group", F.when(goes, F.col("target")).otherwise(F.col("shard")).alias("shard")), "labels")
+        if last:
+            break
     return linked
 
 
@@ -68,10 +77,11 @@ def balanced_shards(docs: DataFrame, shards: int = 16, rounds: int = 20) -> Data
 
     ``docs`` has a unique ``doc_id`` and a ``group``: documents of one group are linked.
     Balanced label propagation starts from a hash of the id.  In each round the linked
-    documents move to the open shard that holds most of their group, under quotas that
-    keep every shard within its share of all rows.  It ends when nobody wants to move, or
-    after ``rounds``.  A group larger than a shard fills several.  Documents without links
-    in their shard then make the counts exact, and linked ones only if those run out.
+    documents move to the shard that holds most of their group, under quotas that keep
+    every shard near its share of all rows; after ``rounds`` at most, each group that fits
+    a shard is in one.  A group larger than a shard fills several.  Documents without links
+    in their shard then make the counts exact, and if those run out, whole groups, the
+    smallest first; each shard cuts a few of them at most.
     ``slot`` counts 0, 1, 2... in each shard.  A null group links to nothing.
     """
     docs = materialize(docs, "documents")
@@ -84,14 +94,14 @@ def balanced_shards(docs: DataFrame, shards: int = 16, rounds: int = 20) -> Data
     capacity = int(due.min())
     # Groups that fit a shard settle first; larger ones share the room that is left.
     fit, larger = (linked.where(c).drop("_n") for c in (F.col("_n") <= capacity, F.col("_n") > capacity))
-    fit = _propagate(fit, np.zeros(shards, np.int64), capacity, rounds)
-    linked = fit.unionByName(_propagate(larger, _held(fit, shards), capacity, rounds))
+    fit = _propagate(fit, np.zeros(shards, np.int64), capacity, rounds, True)
+    linked = fit.unionByName(_propagate(larger, _held(fit, shards), capacity, rounds, False))
 
     partners = linked.groupBy("group", "shard").agg(F.count(F.lit(1)).alias("_partners"))
     tied = linked.join(partners, ["group", "shard"]).select("doc_id", F.col("shard").alias("_shard"), "_partners")
     placed = (docs.join(tied, "doc_id", "left").withColumn("shard", F.coalesce("_shard", start))
               .withColumn("_partners", F.coalesce("_partners", F.lit(1))).drop("_shard"))
-    placed = materialize(number_rows(placed, ["shard"], ["_partners", "doc_id"], "_place"), "placed")
+    placed = materialize(number_rows(placed, ["shard"], ["_partners", "group", "doc_id"], "_place"), "placed")
     held = _held(placed, shards)
     # The first of a shard with too many rows leave, and fill those with too few in turn.
     leaving, missing = np.maximum(held - due, 0), np.maximum(due - held, 0)

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import training_sequences
 from kedai.llm import packing, piece_codec
@@ -117,6 +118,13 @@ def test_the_vocabulary_folder_is_a_setting():
     assert byte_vocabulary().startswith(os.environ["TOKENIZER_DIR"])
 
 
+def test_shards_keep_pairs_together_where_every_row_has_a_copy(spark):
+    docs = spark.range(8000).select(F.col("id").alias("doc_id"), F.floor(F.col("id") / 2).alias("group"))
+    found = balanced_shards(docs, 8)
+    assert {r["count"] for r in found.groupBy("shard").count().collect()} == {1000}
+    assert found.groupBy("group").agg(F.countDistinct("shard").alias("n")).where("n > 1").count() <= 16
+
+
 def test_training_sequences_hold_their_tokens(spark, tmp_path):
     docs = spark.createDataFrame([(1, "one text"), (2, "another, longer text")], "doc_id long, text string")
     pieces = training_sequences(spark, docs, str(tmp_path)).collect()
