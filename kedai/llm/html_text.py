@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 from unicodedata import east_asian_width
@@ -59,15 +60,11 @@ class Block(NamedTuple):
     main: int  # which article or main element it is in, 0 for none
 
 
-def _named_side(attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether a whole class name, id or role marks a side part."""
-    for key, value in attrs:
-        if key in ("class", "id", "role") and value:
-            for name in value.lower().split():
-                words = {w for w in re.split("[^a-z]+", name) if w}
-                if words & SIDE_WORDS and words <= SIDE_WORDS | PLACE_WORDS:
-                    return True
-    return False
+@lru_cache(4096)
+def _side_name(value: str) -> bool:
+    """Whether one of the names in a class, id or role value marks a side part as a whole."""
+    names = [{w for w in re.split("[^a-z]+", name) if w} for name in value.lower().split()]
+    return any(words & SIDE_WORDS and words <= SIDE_WORDS | PLACE_WORDS for words in names)
 
 
 class _Blocks(HTMLParser):
@@ -102,7 +99,8 @@ class _Blocks(HTMLParser):
                 self.mains += 1
                 self.main = self.mains
             self.hidden |= tag in HIDDEN_TAGS or any(k == "hidden" for k, _ in attrs)
-            named = tag not in ("html", "body") and _named_side(attrs)
+            named = tag not in ("html", "body") and any(
+                _side_name(v) for k, v in attrs if v and k in ("class", "id", "role"))
             if tag in MAIN_TAGS:
                 if self.side == HINT and not named and not in_article:
                     self.side = 0
@@ -128,16 +126,17 @@ class _Blocks(HTMLParser):
             self.link_chars += self.links * len(data.strip())
 
 
-def _width(text: str) -> int:
-    """Characters, with those of Chinese, Japanese and Korean as two, since they say more each."""
-    return len(text) if text.isascii() else len(text) + sum(east_asian_width(c) in "WF" for c in text)
+def _is_long(text: str, rules: Rules) -> bool:
+    """Characters of Chinese, Japanese and Korean count as two, since they say more each."""
+    return len(text) >= rules.short_chars or (
+        not text.isascii() and len(text) + sum(east_asian_width(c) in "WF" for c in text) >= rules.short_chars)
 
 
 def _first_pass(block: Block, rules: Rules) -> bool | None:
     """Whether the block is main text on its own evidence; None where it stays open."""
     if block.side or block.link_chars > rules.link_density * len(block.text):
         return False
-    if _width(block.text) < rules.short_chars:
+    if not _is_long(block.text, rules):
         return None
     words = re.findall(r"\w+", block.text.lower())
     return True if sum(w in STOP_WORDS for w in words) >= rules.stop_density * max(1, len(words)) else None
@@ -149,10 +148,12 @@ def _without_stop_words(blocks: list[Block], labels: list[bool | None], rules: R
     That is so where most of the long text lacks them.  Pages with an article or main
     element say themselves where their main text is.
     """
-    long = [label is not False and _width(b.text) >= rules.short_chars for b, label in zip(blocks, labels)]
+    if any(b.main for b in blocks):
+        return labels
+    long = [label is not False and _is_long(b.text, rules) for b, label in zip(blocks, labels)]
     chars = [sum(len(b.text) for b, is_long, label in zip(blocks, long, labels) if is_long and label is kind)
              for kind in (True, None)]
-    if chars[0] >= chars[1] or any(b.main for b in blocks):
+    if chars[0] >= chars[1]:
         return labels
     return [True if is_long else label for is_long, label in zip(long, labels)]
 
