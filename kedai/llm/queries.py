@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.llm.exact_dedup import deduplicate
+from kedai.llm.fill_in_middle import fill_in_middle, restore
 from kedai.llm.html_text import extract_text
 from kedai.llm.language_id import fit, language
+from kedai.llm.license_scan import find_licenses
 from kedai.llm.line_dedup import drop_shared_lines
 from kedai.llm.packing import pack_documents
 from kedai.llm.piece_codec import default_model, round_trip
 from kedai.llm.secret_scan import scan
 from kedai.llm.sharding import balanced_shards
 from kedai.llm.simhash import as_hex, near_duplicates
+from kedai.llm.source_divergence import source_divergence
 from kedai.llm.text import hash_128, in_small_batches, whole_text
 from kedai.llm.vector_search import top_k, usable
 
@@ -103,3 +106,26 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = scan(_table(spark, folder, "documents"))
     return found.select("doc_id", "start", F.char_length("value").alias("length"),
                         F.sha2("value", 256).alias("value_sha256"), "score", "secret")
+
+
+def middle_last_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document as half of them are rearranged for filling in the middle, and of the text restored."""
+    moved = restore(fill_in_middle(_table(spark, folder, "documents")))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2("text", 256).alias("restored_sha256"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes, and where it names them."""
+    named = F.filter("places", lambda p: p["named"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    starts = F.transform(named, lambda p: p["start"])
+    return find_licenses(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(named).alias("base_labels"), labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["score"])), F.lit(0.0)).alias("score"))
+
+
+def source_wording(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return source_divergence(_table(spark, folder, "documents"))
