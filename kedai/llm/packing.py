@@ -12,9 +12,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kedai.llm.numbering import number_rows
 from kedai.llm.text import in_small_batches
 from kedai.llm.word_cache import WordCache
-from kedai.operators.numbering import number_rows
 from kedai.session import materialize
 
 # Byte-level vocabularies never join a character to white space after it.  The class is

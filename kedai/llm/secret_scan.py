@@ -40,11 +40,16 @@ SECRET_NAME = rf"(?i)(?<![a-z])(?:{NAMES}|private|bearer)(?![a-z])"
 PLAIN_NAME = (r"(?i)(?<![a-z])(?:sha\d*|md5|hash|checksum|digest|commit|revision|uuid|guid|id|version|example|sample"
               r"|dummy|etag)(?![a-z])")
 PRACTICE_PATH = r"(?i)test|example|sample|fixture|mock|docs?/"
-# Characters before a candidate that may name it.
+# Words after a value that call it made up.
+PRACTICE_WORDS = r"(?i)example|sample|placeholder|dummy|fake|not real|made.up|replace|for tests?\b"
+# Code that reads a secret from elsewhere: names joined by dots, calls and subscripts.
+EXPRESSION = r"^[$A-Za-z_][\w$]*+(?:(?:\.|->|::|\?\.)[$A-Za-z_][\w$]*+)*+(?:[(\[].*)?$"
+# Characters before and after a candidate that may name it.
 CONTEXT_CHARS = 40
 SYMBOLS = "abcdefghijklmnopqrstuvwxyz0"
 FEATURES = ["length", "digits", "capitals", "signs", "switches", "transitions", "coverage", "names_secret",
-            "names_plain", "assigned", "quoted", "address", "practice_path", "key_block", "login"]
+            "names_plain", "assigned", "quoted", "address", "practice_path", "practice_words", "expression", "key_block",
+            "login"]
 MASK = "<secret>"
 
 
@@ -58,22 +63,24 @@ class SecretModel(NamedTuple):
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, value, before, path``: every candidate of every whole text.
+    """``doc_id, start, value, before, after, path``: every candidate of every whole text.
 
-    ``start`` counts code points from 0, ``before`` is what precedes the candidate and
-    ``path`` is the ``source`` column if there is one.
+    ``start`` counts code points from 0, ``before`` and ``after`` are what surrounds the
+    candidate and ``path`` is the ``source`` column if there is one.
     """
     text = whole_text()
     path = F.coalesce(F.col("source").cast("string"), F.lit("")) if "source" in docs.columns else F.lit("")
     between = F.transform(F.split(text, CANDIDATE, -1),
-                          lambda s: F.struct(F.char_length(s).alias("n"), F.right(s, F.lit(CONTEXT_CHARS)).alias("tail")))
+                          lambda s: F.struct(F.char_length(s).alias("n"), F.right(s, F.lit(CONTEXT_CHARS)).alias("tail"),
+                                             F.left(s, F.lit(CONTEXT_CHARS)).alias("head")))
     found = (docs.select("doc_id", path.alias("path"), F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("_values"),
                          between.alias("_between")).where(F.size("_values") > 0)
              .select("doc_id", "path", "_between", F.posexplode("_values").alias("_at", "value"))
-             .select("doc_id", "path", "_at", "value", F.get("_between", F.col("_at")).alias("_b")))
+             .select("doc_id", "path", "_at", "value", F.get("_between", F.col("_at")).alias("_b"),
+                     F.get("_between", F.col("_at") + 1)["head"].alias("after")))
     so_far = Window.partitionBy("doc_id").orderBy("_at")
     start = F.sum(F.col("_b.n") + F.char_length("value")).over(so_far) - F.char_length("value")
-    return found.select("doc_id", start.alias("start"), "value", F.col("_b.tail").alias("before"), "path")
+    return found.select("doc_id", start.alias("start"), "value", F.col("_b.tail").alias("before"), "after", "path")
 
 
 def corpus_words(docs: DataFrame, min_docs: int = 3) -> DataFrame:
@@ -102,7 +109,7 @@ def _transition_score(value: Column, transitions: list[float]) -> Column:
 
 
 def with_features(found: DataFrame, words: DataFrame, transitions: list[float]) -> DataFrame:
-    """``found`` (``value, before, path``) with the forest's inputs; its rows need a unique ``finding``."""
+    """``found`` (``value, before, after, path``) with the forest's inputs; its rows need a unique ``finding``."""
     value, before = F.col("value"), F.col("before")
     runs = found.select("finding", F.explode(F.regexp_extract_all(F.lower(value), F.lit("[a-z]{4,}+"), 0)).alias("word"))
     covered = (runs.join(words.select("word"), "word").groupBy("finding")
@@ -119,7 +126,9 @@ def with_features(found: DataFrame, words: DataFrame, transitions: list[float])
         "names_secret": flag(before.rlike(SECRET_NAME)), "names_plain": flag(before.rlike(PLAIN_NAME)),
         "assigned": flag(before.rlike(r"""[=:]\s*["']?$""")), "quoted": flag(before.rlike("""["']$""")),
         "address": flag(before.rlike("(?:@|://|www\\.)$")),
-        "practice_path": flag(F.col("path").rlike(PRACTICE_PATH)), "key_block": flag(value.startswith("-----BEGIN")),
+        "practice_path": flag(F.col("path").rlike(PRACTICE_PATH)),
+        "practice_words": flag(F.col("after").rlike(PRACTICE_WORDS)),
+        "expression": flag(value.rlike(EXPRESSION) & value.rlike("[.(\\[>:]")), "key_block": flag(value.startswith("-----BEGIN")),
         "login": flag(before.rlike("(?:://|^)[^\\s/:@]*:$")),
     }
     return (found.join(covered, "finding", "left")
@@ -127,11 +136,12 @@ def with_features(found: DataFrame, words: DataFrame, transitions: list[float])
 
 
 def starter_findings(spark: SparkSession, words: DataFrame, each: int = 400) -> DataFrame:
-    """Made-up labelled findings to start from until reviewed ones exist: ``value, before, path, label``.
+    """Made-up labelled findings to start from until reviewed ones exist: ``value, before, after, path, label``.
 
     ``each`` rows of every kind: random credentials in the usual notations, and harmless
-    look-alikes, namely checksums, numbers, identifiers, placeholders and names built from
-    the most common of ``words``.
+    look-alikes, namely checksums, numbers, identifiers, placeholders, code that reads a
+    secret, and names built from the most common of ``words``.  Short passwords in test
+    files, and those that the next words call an example, are harmless too.
     """
     n = F.col("id")
     noise = F.sha2(n.cast("string"), 256)
@@ -176,14 +186,26 @@ def starter_findings(spark: SparkSession, words: DataFrame, each: int = 400) ->
          F.concat_ws(".", F.concat(word(1), F.pmod(n, F.lit(10))), word(2), pick("com", "org", "example.net")), 0),
         (prose, F.concat_ws(".", F.concat(word(1), F.pmod(n, F.lit(10))), word(2), pick("com", "org", "example.net")), 0),
     ]
-    made = [spark.range(each, numPartitions=1).select(value.alias("value"), before.alias("before"),
-                                                      F.lit("").alias("path"), F.lit(label).alias("label"))
-            for before, value, label in kinds]
+    code = pick("process.env.SECRET", "os.environ[", "config.get(", "self.password", "settings.API_KEY", "getpass.getpass()",
+                "secrets.token_hex(16)", "request.form[", "options.password", "$this->password", "env::var(", "user.token")
+    kinds += [(assigned, code, 0), (assigned, F.concat(word(1), pick(".", "->", "::"), word(2), pick("", "()", "(", "[0]")), 0),
+              (assigned, F.concat(word(1), F.lit("."), pick("get", "read", "my"), F.initcap(word(2)), pick("", "(", "()", "(1")), 0)]
+    file = lambda *folders: F.concat(pick(*folders), word(3), pick(".py", ".yaml", ".env", ".js"))
+    ordinary = F.when(n % 3 == 0, "").otherwise(file("src/", "config/", "deploy/", "app/"))
+    practice = file("tests/", "examples/", "fixtures/", "docs/")
+    ending = F.concat(pick("", '"', "\n", ", "), word(4), F.lit(" "), word(5))
+    made_up = F.concat(pick(" ", '" ', " # "), choose(["is an example", "(placeholder)", "is not real", "for tests", "dummy"], 6))
+    # Values, what stands before and after them, their file, and whether they are secret.
+    rows = [(before, value, ending, ordinary, label) for before, value, label in kinds]
+    rows += [(assigned, short, ending, practice, 0), (assigned, short, made_up, ordinary, 0), (login, short, ending, practice, 0)]
+    made = [spark.range(each, numPartitions=1).select(
+        value.alias("value"), before.alias("before"), after.alias("after"), path.alias("path"), F.lit(label).alias("label"))
+        for before, value, after, path, label in rows]
     return reduce(DataFrame.union, made)
 
 
 def train(docs: DataFrame, findings: DataFrame | None = None, threshold: float = 0.5) -> SecretModel:
-    """A forest fitted to labelled findings (``value, before, path, label``), by default the starter ones.
+    """A forest fitted to labelled findings (``value, before, after, path, label``), by default the starter ones.
 
     Word statistics come from all of ``docs``.  Labels are 1 for a secret and 0 for a
     false positive; the findings are few enough to review, so they train in few tasks.
@@ -213,9 +235,18 @@ def scan(docs: DataFrame, model: SecretModel | None = None) -> DataFrame:
 
 
 def redact(docs: DataFrame, found: DataFrame, mask: str = MASK) -> DataFrame:
-    """``docs`` with every secret in ``found`` replaced by ``mask``; other rows and columns stay as they are."""
-    longest_first = F.array_sort(F.collect_set(F.struct((-F.char_length("value")).alias("n"), "value")))
-    secrets = found.where("secret").groupBy(F.col("doc_id").alias("_doc")).agg(longest_first.alias("_secrets"))
-    text = F.aggregate("_secrets", F.col("text"), lambda t, s: F.replace(t, s["value"], F.lit(mask)))
+    """``docs`` with every secret in ``found`` replaced by ``mask``; other rows and columns stay as they are.
+
+    Only the characters from a secret's ``start`` over its length change, not the same
+    characters elsewhere.  Secrets of one text don't overlap; repeated findings count once.
+    """
+    place = F.struct(F.col("start").cast("int").alias("start"), (F.col("start") + F.char_length("value")).cast("int").alias("end"))
+    secrets = (found.where("secret").groupBy(F.col("doc_id").alias("_doc"))
+               .agg(F.array_sort(F.collect_set(place)).alias("_secrets")))
+    text, places = F.col("text"), F.col("_secrets")
+    # What stands before each secret, and after the last one.
+    ends = F.concat(F.array(F.lit(0)), places["end"])
+    starts = F.concat(places["start"], F.array(F.char_length(text)))
+    kept = F.zip_with(ends, starts, lambda end, start: F.substring(text, end + 1, start - end))
     joined = docs.join(secrets, docs["doc_id"] == secrets["_doc"], "left")
-    return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(text)).select(*docs.columns)
+    return joined.withColumn("text", F.when(places.isNull(), text).otherwise(F.array_join(kept, mask))).select(*docs.columns)

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kedai.operators.numbering import number_rows
+from kedai.llm.numbering import number_rows
 from kedai.session import materialize
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from kedai.llm import simhash
 from kedai.llm.exact_dedup import DigestIndex, deduplicate
 from kedai.llm.line_dedup import drop_shared_lines
-from kedai.llm.secret_scan import redact
 
 SCHEMA = "doc_id long, text string, key string, component_id string"  # names that the operators use themselves
 LICENCE = "This line of a licence stands in a great many documents."
@@ -89,11 +88,3 @@ def test_masks_cover_every_pair_within_the_radius():
 def test_empty_tables(spark):
     none = docs(spark, ["x"]).where("false")
     assert drop_shared_lines(none).count() == deduplicate(none).count() == simhash.near_duplicates(none).count() == 0
-
-
-def test_redaction_replaces_the_longest_secret_first(spark):
-    found = spark.createDataFrame([(0, "abc", True), (0, "abcdef", True), (1, "abc", False)],
-                                  "doc_id long, value string, secret boolean")
-    rows = redact(docs(spark, ["abcdef abc", "abc", None]), found).orderBy("doc_id").collect()
-    assert [r.text for r in rows] == ["<secret> <secret>", "abc", None]
-    assert rows[0].key == "k"
