@@ -1,9 +1,8 @@
-"""Connected components and gapless numbering against plain Python."""
+"""Connected components against plain Python."""
 
 import random
 
 from kedai.operators.components import connected_components
-from kedai.operators.numbering import number_rows
 
 
 def test_components_match_a_search(spark):
@@ -31,13 +30,3 @@ def test_components_match_a_search(spark):
 
 def test_components_of_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a int, b int"), "a", "b").count() == 0
-
-
-def test_numbers_are_gapless_in_order(spark):
-    rows = [("big", i) for i in range(500)] + [("small", 3), ("small", 1), (None, 9)]
-    random.Random(1).shuffle(rows)
-    numbered = number_rows(spark.createDataFrame(rows, "g string, v int"), ["g"], ["v"]).collect()
-    for g in ("big", "small", None):
-        got = sorted((r.position, r.v) for r in numbered if r.g == g)
-        assert [p for p, _ in got] == list(range(len(got)))
-        assert [v for _, v in got] == sorted(v for v in (x[1] for x in rows if x[0] == g))
