@@ -11,8 +11,10 @@ from kedai.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones are written in."""
+    """Documents in one of the languages that the labelled ones are written in; some must be labelled."""
     model = language_id.fit(docs)
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("no document with words has a lang, so no language can be learnt; label some first")
     return docs.where(~language_id.language("text", model)["rejected"])
 
 
