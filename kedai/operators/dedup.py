@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kedai.session import materialize
+
 
 def first_delivery_wins(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per ``key``: the values of the row smallest in ``order``.
@@ -20,8 +22,22 @@ def first_delivery_wins(rows: DataFrame, key: str, order: Sequence[str], values:
             .select(key, *[F.col(f"_first.{c}").alias(c) for c in values]))
 
 
+def known_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of ``rows`` that ``stored`` holds already.
+
+    ``rows`` is a written batch, so Spark knows its size and sends a small one to the stored
+    keys instead of shuffling them.
+    """
+    return stored.select(*key).join(rows.select(*key), list(key), "left_semi").distinct()
+
+
 def skip_stored_keys(rows: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
-    """Rows whose key is not already in ``stored``; a rerun therefore adds nothing."""
+    """Rows whose key is not already in ``stored``; a rerun therefore adds nothing.
+
+    The new rows are written first.  Spark then knows their size, and while they are few
+    it looks them up beside the stored keys instead of shuffling all of these.
+    """
     if stored is None:
         return rows
-    return rows.join(stored.select(key).distinct(), key, "left_anti")
+    rows = materialize(rows, "new-rows")
+    return rows.join(known_keys(stored, rows, (key,)), key, "left_anti")

@@ -10,10 +10,13 @@ tasks.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VIOLATION_FIELDS = ("row", "field_pos", "field", "value", "error")
+REPORTED = ("row", "field", "value", "error")
 
 
 def violation(condition: Column, row: Column, field_pos: int, field: str | Column, value: Column,
@@ -31,19 +34,46 @@ def first_violation(*candidates: Column) -> Column:
 
 
 def file_verdicts(records: DataFrame, file_col: str = "file_name", time_col: str = "received_at",
-                  violation_col: str = "violation") -> DataFrame:
-    """One row per file: its latest arrival time, first violation and whether it is accepted."""
+                  violation_col: str = "violation", dated: str | None = None) -> DataFrame:
+    """One row per file: its latest arrival time, first violation and whether it is accepted.
+
+    With ``dated``, the records' own date column, also the first and last date in the file.
+    """
+    date = F.col(dated).cast("timestamp") if dated else F.lit(None).cast("timestamp")
     return (records.groupBy(file_col)
             .agg(F.max(time_col).alias(time_col),
-                 F.min(F.col(violation_col)).alias("first_violation"))
+                 F.min(F.col(violation_col)).alias("first_violation"),
+                 F.min(date).alias("first_date"), F.max(date).alias("last_date"))
             .withColumn("accepted", F.col("first_violation").isNull()))
 
 
+def ledger_rows(verdicts: DataFrame, start: _dt.datetime | None = None, end: _dt.datetime | None = None) -> DataFrame:
+    """What to record of files that a load checked: outcome, first violation, dates, and the window it looked at."""
+    return verdicts.select(
+        "file_name", "received_at", "accepted", *[F.col(f"first_violation.{f}").alias(f) for f in REPORTED],
+        "first_date", "last_date", F.lit(start).cast("timestamp").alias("start"), F.lit(end).cast("timestamp").alias("end"))
+
+
+def settled_files(ledger: DataFrame, start: _dt.datetime | None = None, end: _dt.datetime | None = None) -> DataFrame:
+    """``file_name`` of recorded files in which a load of this window would check the same records again.
+
+    A later window can reach records of a file that an earlier one left out; such a file is
+    not settled.
+    """
+    first, last = F.col("first_date"), F.col("last_date")
+
+    def reach(start: Column, end: Column) -> Column:
+        lo, hi = F.greatest(first, start.cast("timestamp")), F.least(last, end.cast("timestamp"))
+        return F.when(lo <= hi, F.struct(lo.alias("lo"), hi.alias("hi")))
+
+    same = reach(F.lit(start), F.lit(end)).eqNullSafe(reach(F.col("start"), F.col("end")))
+    return ledger.where(same).select("file_name").distinct()
+
+
 def rejected_files(verdicts: DataFrame, file_col: str = "file_name") -> DataFrame:
     """The report of rejected files: file, 1-based row, field, value and error of the first violation."""
     return (verdicts.where(~F.col("accepted"))
-            .select(F.col(file_col).alias("file_name"),
-                    *[F.col(f"first_violation.{f}").alias(f) for f in ("row", "field", "value", "error")]))
+            .select(F.col(file_col).alias("file_name"), *[F.col(f"first_violation.{f}").alias(f) for f in REPORTED]))
 
 
 def bad_record_counts(records: DataFrame, file_col: str = "file_name", row_col: str = "record_row",

@@ -22,7 +22,7 @@ from kedai.plans import online as online_plan
 from kedai.streaming import online_metrics
 from kedai.plans.build import SalesBuild
 from kedai.plans.customers import customers_as_of
-from kedai.plans.fact import MART_KEYS, OFFLINE, ONLINE
+from kedai.plans.fact import MART_KEYS, OFFLINE, ONLINE, order_month
 from kedai.session import prepare, scratch_path
 from kedai.sources.warehouse import RefusedWrite, Warehouse
 
@@ -107,8 +107,8 @@ def load_fact_sales(spark: SparkSession, root: str, warehouse: str | None = None
 
 def load_mart_sales_daily(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The daily sales mart."""
-    return _replaced(spark, warehouse, refresh.replace_table, "mart_sales_daily", _build(spark, root).mart,
-                     MART_SALES_DAILY, key=MART_KEYS, required=MART_KEYS)
+    return _replaced(spark, warehouse, refresh.replace_table, "mart_sales_daily", order_month(_build(spark, root).mart),
+                     MART_SALES_DAILY, key=MART_KEYS, required=MART_KEYS, partition_by="order_month")
 
 
 def publish_clean_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -398,6 +398,12 @@ def daily_refresh(spark: SparkSession, root: str, warehouse_root: str | None = N
     return revenue
 
 
+def daily_refresh_tables(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """What a first refresh does to each table, its rows, and how many of them a second refresh changes."""
+    return refresh.refresh_twice(spark, root, warehouse_root or scratch_path(spark, "warehouse"), online=ONLINE_SPAN,
+                                 offline=STORE_SPAN)
+
+
 def resume_sales_loads(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Load both sales feeds into staging so that a stopped and restarted run ends as one uninterrupted run.
 

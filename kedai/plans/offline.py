@@ -148,11 +148,11 @@ def load_offline(store_lines: DataFrame, start: str | None = DEFAULT_START, end:
                  stored: DataFrame | None = None) -> OfflineLoad:
     """Validate store exports and pick the transactions to load into offline staging."""
     records = inspect_lines(store_lines, start, end)
-    verdicts = file_verdicts(records)
+    verdicts = materialize(file_verdicts(records, dated="transaction_date"), "store-files")
     accepted = verdicts.where("accepted").select("file_name", F.col("received_at").alias("_file_received_at"))
     candidates = (records.where("in_window").join(accepted, "file_name")
                   .withColumn("source_file", F.col("file_name")))
-    candidates = skip_stored_keys(candidates, stored, "transaction_id")
-    loaded = first_delivery_wins(candidates, "transaction_id", ["_file_received_at", "file_name", "line_no"],
-                                 [c for c in OFFLINE_SALES.columns if c != "transaction_id"])
-    return OfflineLoad(records=records, verdicts=verdicts, loaded=loaded.select(*OFFLINE_SALES.columns))
+    first = first_delivery_wins(candidates, "transaction_id", ["_file_received_at", "file_name", "line_no"],
+                                [c for c in OFFLINE_SALES.columns if c != "transaction_id"])
+    return OfflineLoad(records=records, verdicts=verdicts,
+                       loaded=skip_stored_keys(first.select(*OFFLINE_SALES.columns), stored, "transaction_id"))

@@ -146,8 +146,11 @@ def inspect_records(web_orders: DataFrame, start: str | None = DEFAULT_START,
     file verdicts, the repeat check and the load all read it, and without the
     boundary Catalyst would inline the JSON parse into every pushed-down filter.
     """
-    parsed = materialize(parse_records(web_orders, start, end), "web-records")
-    return assess_records(parsed)
+    return assess_records(_parsed(web_orders, start, end))
+
+
+def _parsed(web_orders: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    return materialize(parse_records(web_orders, start, end), "web-records")
 
 
 def accepted_records(records: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -163,13 +166,13 @@ def load_online(web_orders: DataFrame, start: str | None = DEFAULT_START, end: s
     ``stored`` is the staging table as it stands; order ids already in it are
     skipped, so loading the same files again adds nothing.
     """
-    records = inspect_records(web_orders, start, end)
-    verdicts = file_verdicts(records)
-    candidates = skip_stored_keys(accepted_records(records, verdicts), stored, "order_id")
-    loaded = first_delivery_wins(candidates, "order_id", ["_file_received_at", "file_name", "pos"],
-                                 [c for c in ONLINE_SALES.columns if c != "order_id"])
-    loaded = loaded.select(*[F.col(c) for c in ONLINE_SALES.columns])
-    loaded = loaded.withColumn("price", F.col("price").cast(MONEY))
+    parsed = _parsed(web_orders, start, end)
+    records = assess_records(parsed)
+    verdicts = materialize(file_verdicts(records, dated="order_date"), "web-files")
+    first = first_delivery_wins(accepted_records(parsed, verdicts), "order_id", ["_file_received_at", "file_name", "pos"],
+                                [c for c in ONLINE_SALES.columns if c != "order_id"])
+    loaded = skip_stored_keys(first.select(*ONLINE_SALES.columns).withColumn("price", F.col("price").cast(MONEY)),
+                              stored, "order_id")
     return OnlineLoad(records=records, verdicts=verdicts, loaded=loaded)
 
 

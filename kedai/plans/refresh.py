@@ -2,9 +2,10 @@
 
 ``daily_refresh`` runs the steps in dependency order against a ``Warehouse``.
 Staging only appends orders and transactions not stored yet; histories replay
-only deliveries not applied yet, continuing from the stored history; the
-dimensions, fact and mart are rebuilt only when something they read changed.
-A refused or failed step is reported and stops the steps that depend on it, so
+only deliveries not applied yet, continuing from the stored history.  Every
+derived table records the versions of its inputs and is rebuilt when these are no
+longer the current ones, so a run that stopped between two writes is completed by the
+next.  A refused or failed step is reported and stops the steps that depend on it, and
 a rerun with no new input writes nothing.
 """
 
@@ -12,13 +13,15 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.contracts import (CUSTOMERS, FACT_SALES, MART_SALES_DAILY, OFFLINE_SALES, ONLINE_SALES, PRODUCTS,
-                             TableContract)
-from kedai.functions.time import trailing_window
+from kedai.contracts import (CUSTOMER_HISTORY, CUSTOMERS, FACT_SALES, MART_SALES_DAILY, OFFLINE_SALES, ONLINE_SALES,
+                             PRODUCT_HISTORY, PRODUCTS, TableContract)
+from kedai.functions.time import trailing_window, zone_bound
+from kedai.operators.validation import ledger_rows, settled_files
 from kedai.plans import offline as offline_plan
 from kedai.plans import online as online_plan
 from kedai.plans.analytics import month_bounds
@@ -28,7 +31,7 @@ from kedai.plans.products import current_products, replay_product_history
 from kedai.plans.reports import monthly_revenue
 from kedai.session import materialize, prepare
 from kedai.sources.feeds import read_feed
-from kedai.sources.warehouse import RefusedWrite, Warehouse
+from kedai.sources.warehouse import RefusedWrite, Version, Warehouse
 
 
 @dataclass
@@ -49,11 +52,11 @@ class RefreshReport:
             wh.publish(f"{table}_refused_rows", rows)
 
 
-def _new_files(deliveries: DataFrame, applied: list[str]) -> DataFrame:
-    if not applied:
-        return deliveries
-    done = deliveries.sparkSession.createDataFrame([(f,) for f in applied], "file_name string")
-    return deliveries.join(F.broadcast(done), "file_name", "left_anti")
+def unsettled(wh: Warehouse, table: str, deliveries: DataFrame, start: _dt.datetime | None = None,
+              end: _dt.datetime | None = None) -> DataFrame:
+    """The deliveries that a load of ``table`` with this window has not checked yet."""
+    ledger = wh.files(table)
+    return deliveries if ledger is None else deliveries.join(settled_files(ledger, start, end), "file_name", "left_anti")
 
 
 def _stamp(df: DataFrame, now: _dt.datetime) -> DataFrame:
@@ -84,22 +87,26 @@ def load_channel(spark: SparkSession, feeds_root: str, wh: Warehouse, table: str
     defaults on its own: to the last 24 hours online, and to yesterday and today in stores.
     Files that arrived after ``arrived_by`` are left for a later run.
 
-    A batch becomes visible only when its log row is written, together with the
-    delivered files it applied.  A run stopped before that leaves an unlisted
-    directory that no reader sees; the restarted run skips the ids already
-    stored and applies the rest, so the outcome equals one uninterrupted run.
+    Files are committed together with their sales: one log row makes both visible.  A
+    run stopped before that leaves unlisted folders that no reader sees, and the next
+    one checks the same files again; committed ones, rejected and empty ones included,
+    are not read again.  Where a file is checked anew for a wider window, ids already
+    stored are skipped.
     """
     feed, loader, contract, channel = STAGING[table]
-    deliveries = read_feed(spark, feeds_root, feed)
+    window = trailing_window(now, *bounds, channel)
+    start, end = (zone_bound(b, "UTC") for b in window)
+    deliveries = unsettled(wh, table, read_feed(spark, feeds_root, feed), start, end)
     if arrived_by:
         deliveries = arrived(deliveries, arrived_by)
-    load = loader(deliveries, *trailing_window(now, *bounds, channel), stored=wh.read(table))
-    report.rejected_files[table] = load.rejected
-    version = wh.append(table, _stamp(load.loaded, now), contract)
-    if version is None:
+    if deliveries.isEmpty():
         return None
-    report.written.append(table)
-    return wh.read_batch(version)
+    load = loader(deliveries, *window, stored=wh.read(table))
+    report.rejected_files[table] = load.rejected
+    added = wh.append(table, _stamp(load.loaded, now), contract, files=ledger_rows(load.verdicts, start, end))
+    if added is not None:
+        report.written.append(table)
+    return added
 
 
 def load_staging(spark: SparkSession, feeds_root: str, wh: Warehouse, now: _dt.datetime, report: RefreshReport,
@@ -132,23 +139,21 @@ def publish_clean_fact(wh: Warehouse, fact: DataFrame, customers: DataFrame, rep
     """Publish the sales without a problem and their mart, and quarantine the rest; returns all with ``problem``."""
     sales = materialize(name_problems(repair_customers(materialize(fact, "named-sales"), customers)), "checked-sales")
     wh.publish("quarantined_sales", sales.where(F.col("problem").isNotNull()))
-    published = replace_fact(wh, sales.where(F.col("problem").isNull()).drop("problem"), report)
+    replace_fact(wh, sales.where(F.col("problem").isNull()).drop("problem"), report)
     if "fact_sales" in report.written:
-        replace_table(wh, "mart_sales_daily", build_mart(published), MART_SALES_DAILY, report, key=MART_KEYS)
+        refresh_mart(wh, report)
     return sales
 
 
 def load_history(spark: SparkSession, feeds_root: str, wh: Warehouse, table: str, report: RefreshReport) -> bool:
     """Replay the deliveries not applied yet on top of the stored history; whether there were any."""
     feed, replayer = HISTORIES[table]
-    version = wh.latest(table)
-    sheets = _new_files(read_feed(spark, feeds_root, feed), version.applied_files if version else [])
-    files = [r[0] for r in sheets.select("file_name").distinct().collect()]
-    if not files:
+    sheets = unsettled(wh, table, read_feed(spark, feeds_root, feed))
+    if sheets.isEmpty():
         return False
     replay = replayer(sheets, history=wh.read(table))
     report.rejected_files[table] = replay.rejected
-    wh.publish(table, replay.history, applied_files=files)
+    wh.publish(table, replay.history, files=ledger_rows(replay.verdicts))
     report.written.append(table)
     return True
 
@@ -166,10 +171,45 @@ def replace_table(wh: Warehouse, table: str, rows: DataFrame, contract: TableCon
     return (rows.limit(0) if stored is None else stored).select(*contract.columns)
 
 
-def replace_fact(wh: Warehouse, fact: DataFrame, report: RefreshReport) -> DataFrame:
+def replace_fact(wh: Warehouse, fact: DataFrame, report: RefreshReport, **options) -> DataFrame:
     """Replace the stored fact, by order month, unless a name is missing or an order id repeats."""
     return replace_table(wh, "fact_sales", order_month(fact), FACT_SALES, report, partition_by="order_month",
-                         key=("order_id",), required=("customer_name", "product_name"))
+                         key=("order_id",), required=("customer_name", "product_name"), **options)
+
+
+def refresh_mart(wh: Warehouse, report: RefreshReport) -> None:
+    """Bring the stored mart up to the stored fact: only months whose fact rows were rewritten are computed."""
+    fact, mart = wh.latest("fact_sales"), wh.latest("mart_sales_daily")
+    if mart is not None and mart.inputs == {"fact_sales": fact.version}:
+        return
+    old = wh.version("fact_sales", mart.inputs["fact_sales"]) if mart is not None and "fact_sales" in mart.inputs else None
+    before = old.paths if old else {}
+    changed = {month for month in fact.paths | before if fact.paths.get(month) != before.get(month)}
+    sales = wh.rows(fact, changed)
+    if sales is None:
+        sales = wh.spark.createDataFrame([], FACT_SALES.schema)
+    replace_table(wh, "mart_sales_daily", order_month(build_mart(sales)), MART_SALES_DAILY, report, key=MART_KEYS,
+                  partition_by="order_month", replace_partitions=old is not None, cleared=changed,
+                  inputs={"fact_sales": fact.version})
+
+
+DIMENSIONS = {"customers": ("customer_history", current_customers, CUSTOMER_HISTORY, CUSTOMERS),
+              "products": ("product_history", current_products, PRODUCT_HISTORY, PRODUCTS)}
+FACT_INPUTS = {"online_sales": ONLINE_SALES, "offline_sales": OFFLINE_SALES, "customers": CUSTOMERS, "products": PRODUCTS}
+
+
+def refresh_dimension(wh: Warehouse, table: str, report: RefreshReport) -> None:
+    """Rebuild ``customers`` or ``products`` if the history changed since."""
+    source, current, history_contract, contract = DIMENSIONS[table]
+    if not wh.built_from(table, source):
+        replace_table(wh, table, current(_stored(wh, source, history_contract)), contract, report,
+                      inputs=wh.versions(source))
+
+
+def _stored(wh: Warehouse, table: str, contract: TableContract) -> DataFrame:
+    """The stored rows of ``table``; none if it was never written."""
+    rows = wh.read(table)
+    return wh.spark.createDataFrame([], contract.schema) if rows is None else rows.select(*contract.columns)
 
 
 def refresh(spark: SparkSession, feeds_root: str, warehouse_root: str,
@@ -183,45 +223,60 @@ def refresh(spark: SparkSession, feeds_root: str, warehouse_root: str,
     now = now or _dt.datetime.now(_dt.timezone.utc)
     wh = Warehouse(spark, warehouse_root)
     report = RefreshReport()
-    changed: set[str] = set()
-
-    changed |= load_staging(spark, feeds_root, wh, now, report, online, offline)
-
-    # Histories: replay deliveries not applied yet, on top of the stored history.
-    for table, dim, current, contract in (("customer_history", "customers", current_customers, CUSTOMERS),
-                                          ("product_history", "products", current_products, PRODUCTS)):
-        if load_history(spark, feeds_root, wh, table, report):
-            changed.add(table)
-        if table in changed or wh.latest(dim) is None:
-            history = wh.read(table)
-            if history is None:
-                report.skipped[dim] = f"{table} is empty"
-                continue
-            replace_table(wh, dim, current(history), contract, report)
-
-    # Fact and mart: rebuilt when anything they read changed.
-    inputs = [wh.read(t) for t in ("online_sales", "offline_sales", "customers", "products")]
-    fact = None
-    if all(df is not None for df in inputs):
-        online, offline, customers, products = inputs
-        fact = build_fact(online.drop("created_at"), offline.drop("created_at"), customers, products)
-    else:
-        report.skipped["fact_sales"] = "an input table is missing"
-    refused = sorted({"customers", "products"} & set(report.refused))
-    if fact is not None and refused:
+
+    load_staging(spark, feeds_root, wh, now, report, online, offline)
+    for table, (history, *_) in DIMENSIONS.items():
+        load_history(spark, feeds_root, wh, history, report)
+        refresh_dimension(wh, table, report)
+
+    fact = build_fact(*[_stored(wh, table, contract) for table, contract in FACT_INPUTS.items()])
+    refused = sorted(set(DIMENSIONS) & set(report.refused))
+    if refused:
         report.skipped["fact_sales"] = f"the write of {' and '.join(refused)} was refused"
-    elif fact is not None and (report.written or wh.latest("fact_sales") is None):
-        replace_fact(wh, fact, report)
-    if "fact_sales" in report.written:
-        replace_table(wh, "mart_sales_daily", build_mart(wh.read("fact_sales").drop("order_month")), MART_SALES_DAILY,
-                      report, key=MART_KEYS)
-    elif {"fact_sales"} & (set(report.refused) | set(report.skipped)):
+    elif not wh.built_from("fact_sales", *FACT_INPUTS):
+        replace_fact(wh, fact, report, inputs=wh.versions(*FACT_INPUTS))
+    if {"fact_sales"} & (set(report.refused) | set(report.skipped)):
         report.skipped["mart_sales_daily"] = "the fact was not written"
-    if fact is None:
-        fact = spark.createDataFrame([], FACT_SALES.schema)
+    else:
+        refresh_mart(wh, report)
     return monthly_revenue(fact), report
 
 
+def stored_changes(wh: Warehouse, table: str, before: Version | None) -> int:
+    """Rows that ``table`` gained, lost or altered since its version ``before``, in any column, repeats counted.
+
+    Written files never change, so only those that one of both versions lacks are compared.
+    """
+    after = wh.latest(table)
+    old, new = (set(v.paths.items()) if v else set() for v in (before, after))
+    sides = [wh.rows(v, {k for k, _ in only}).withColumn("_n", F.lit(n).cast("long"))
+             for v, only, n in ((before, old - new, -1), (after, new - old, 1)) if only]
+    if not sides:
+        return 0
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
+    counts = both.groupBy(*[c for c in both.columns if c != "_n"]).agg(F.sum("_n").alias("_n"))
+    gained, lost = counts.agg(F.sum(F.greatest("_n", F.lit(0))), F.sum(F.greatest(-F.col("_n"), F.lit(0)))).first()
+    return max(gained or 0, lost or 0)  # an altered row is lost once and gained once
+
+
+REFRESHED = ("online_sales", "offline_sales", "customer_history", "customers", "product_history", "products", "fact_sales",
+             "mart_sales_daily")
+
+
+def refresh_twice(spark: SparkSession, feeds_root: str, warehouse_root: str, **bounds: Bounds) -> DataFrame:
+    """``table_name, outcome, row_count, rerun_changes``: what a refresh does to each table, and what a rerun changes."""
+    wh = Warehouse(spark, warehouse_root)
+    _, report = refresh(spark, feeds_root, warehouse_root, **bounds)
+    report.store(wh)
+    first = {table: wh.latest(table) for table in REFRESHED}
+    outcomes = {table: "refused" if table in report.refused else "skipped" if table in report.skipped else "written"
+                for table in REFRESHED}
+    counts = {table: rows.count() if (rows := wh.read(table)) is not None else 0 for table in REFRESHED}
+    refresh(spark, feeds_root, warehouse_root, **bounds)
+    found = [(table, outcomes[table], counts[table], stored_changes(wh, table, first[table])) for table in REFRESHED]
+    return spark.createDataFrame(found, "table_name string, outcome string, row_count long, rerun_changes long")
+
+
 def backfill_fact(spark: SparkSession, warehouse_root: str, fact: DataFrame, start: str, end: str) -> DataFrame:
     """Rewrite the stored fact's months touched by [start, end] from ``fact``, and the mart for them.
 
@@ -236,14 +291,10 @@ def backfill_fact(spark: SparkSession, warehouse_root: str, fact: DataFrame, sta
     while m <= hi:
         months.append(m.isoformat())
         m = (m.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
-    wh.publish("fact_sales", order_month(touched), FACT_SALES, partition_by="order_month", replace_partitions=True,
-               cleared=months, key=("order_id",), required=("customer_name", "product_name"))
-    stored = wh.read("fact_sales")
-    stored = touched.limit(0) if stored is None else stored.drop("order_month")
-    rewritten = stored.where(F.col("order_date").between(F.lit(lo), F.lit(hi)))
-    mart_touched = build_mart(rewritten)
-    mart_kept = wh.read("mart_sales_daily")
-    mart = mart_touched if mart_kept is None else \
-        mart_kept.where(~F.col("order_date").between(F.lit(lo), F.lit(hi))).unionByName(mart_touched)
-    wh.publish("mart_sales_daily", mart, MART_SALES_DAILY, key=MART_KEYS)
-    return rewritten
+    before = wh.latest("fact_sales")
+    version = wh.publish("fact_sales", order_month(touched), FACT_SALES, partition_by="order_month",
+                         replace_partitions=True, cleared=set(months), inputs=before.inputs if before else None,
+                         key=("order_id",), required=("customer_name", "product_name"))
+    refresh_mart(wh, RefreshReport())
+    rewritten = wh.rows(version, set(months))
+    return touched.limit(0) if rewritten is None else rewritten.drop("order_month")

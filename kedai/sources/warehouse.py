@@ -7,6 +7,10 @@ never written over the one being read.  Partitioned tables record one path per
 partition, which lets a backfill replace some months and keep the others
 without copying or deleting them.  The log rows are written with Spark, so the
 folder can live on any file system Spark reads.
+
+The same log row names what the version was made from: the delivered files that
+a load checked, one row each in a ledger beside the table, and for a derived table
+the versions of its inputs.  A run that stopped anywhere can so tell what is left.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
@@ -22,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.contracts import TableContract
+from kedai.operators.dedup import known_keys
 
-LOG_SCHEMA = "version long, written_at timestamp, kind string, paths string, applied_files string, note string"
+LOG_SCHEMA = "version long, written_at timestamp, kind string, paths string, files string, inputs string"
 
 
 class RefusedWrite(Exception):
@@ -42,36 +47,41 @@ class RefusedWrite(Exception):
 
 @dataclass
 class Version:
+    """One published state of a table: where its rows and its ledger lie, and its inputs' versions."""
+
     version: int
     paths: dict[str, str]
-    applied_files: list[str]
     kind: str = "whole"
+    files: list[str] = field(default_factory=list)
+    inputs: dict[str, int] = field(default_factory=dict)
 
 
 def check_rows(table: str, rows: DataFrame, contract: TableContract, key: tuple[str, ...] | None = None,
-               required: tuple[str, ...] | None = None, kept: DataFrame | None = None) -> None:
-    """Refuses ``rows`` with nulls in required columns or repeated keys, each found in one aggregate pass.
+               required: tuple[str, ...] | None = None, kept: DataFrame | None = None) -> int:
+    """Refuses ``rows`` with nulls in required columns or repeated keys, both found in one pass; their number.
 
     Keys must also differ from those of ``kept``, the stored rows that stay beside the new ones.
     """
     required = contract.required if required is None else required
     key = contract.key if key is None else key
-    problems = []
-    lacking, repeated = F.lit(False), None
-    if required:
-        nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
-        problems += [f"{c} is null in {nulls[c]} rows" for c in required if nulls[c]]
-        lacking = reduce(or_, [F.col(c).isNull() for c in required])
-    if key:
-        keys = rows.select(*key) if kept is None else rows.select(*key).unionByName(kept.select(*key))
-        repeated = keys.groupBy(*key).count().where(F.col("count") > 1).select(*key)
-        if dupes := repeated.count():
-            problems.append(f"key ({', '.join(key)}) repeats for {dupes} values")
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(required)]
+    found = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*key)).alias("keys"), *nulls).first()
+    problems = [f"{c} is null in {found[f'null_{i}']} rows" for i, c in enumerate(required) if found[f"null_{i}"]]
+    repeated = []
+    if found["keys"] < found["rows"]:
+        repeated.append(rows.groupBy(*key).count().where(F.col("count") > 1).select(*key))
+        problems.append(f"key ({', '.join(key)}) repeats for {repeated[-1].count()} values")
+    if kept is not None and found["rows"] and (known := known_keys(kept, rows, key)).count():
+        repeated.append(known)
+        problems.append(f"key ({', '.join(key)}) is stored already for {known.count()} values")
     if problems:
+        lacking = reduce(or_, [F.col(c).isNull() for c in required], F.lit(False))
         offending = rows.where(lacking)
-        if repeated is not None:
-            offending = offending.unionByName(rows.where(~lacking).join(repeated, list(key), "left_semi"))
+        if repeated:
+            keys = reduce(DataFrame.unionByName, repeated).distinct()
+            offending = offending.unionByName(rows.where(~lacking).join(keys, list(key), "left_semi"))
         raise RefusedWrite(table, problems, rows, offending)
+    return found["rows"]
 
 
 class Warehouse:
@@ -83,8 +93,15 @@ class Warehouse:
         return f"{self.root}/{table}/_log"
 
     def latest(self, table: str) -> Version | None:
+        """The current version of ``table``, or None if nothing is published."""
+        return self.version(table)
+
+    def version(self, table: str, number: int | None = None) -> Version | None:
+        """Version ``number`` of ``table``, by default the latest; None if there is none."""
         try:
             log = self.spark.read.schema(LOG_SCHEMA).json(self._log_path(table))
+            if number is not None:
+                log = log.where(F.col("version") == number)
             row = log.orderBy(F.col("version").desc()).limit(1).collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -93,56 +110,74 @@ class Warehouse:
         if not row:
             return None
         r = row[0]
-        return Version(r.version, json.loads(r.paths), json.loads(r.applied_files or "[]"), r.kind)
+        return Version(r.version, json.loads(r.paths), r.kind, json.loads(r.files or "[]"), json.loads(r.inputs or "{}"))
+
+    def versions(self, *tables: str) -> dict[str, int]:
+        """The current version number of each published table."""
+        return {t: v.version for t in tables if (v := self.latest(t))}
+
+    def built_from(self, table: str, *inputs: str) -> bool:
+        """Whether the stored ``table`` was made from the current versions of ``inputs``."""
+        version = self.latest(table)
+        return version is not None and version.inputs == self.versions(*inputs)
 
     def read(self, table: str) -> DataFrame | None:
-        """The current version of ``table``, or None if nothing is published."""
+        """The rows of the current version of ``table``, or None if nothing is published."""
         v = self.latest(table)
-        return None if v is None else self._read(v)
+        return None if v is None else self.rows(v)
 
-    def read_batch(self, version: Version) -> DataFrame:
-        """The rows that the append which made ``version`` added."""
-        return self.spark.read.parquet(version.paths[max(version.paths)])
+    def files(self, table: str) -> DataFrame | None:
+        """The ledger of ``table``: every delivered file that a load checked, with its outcome."""
+        v = self.latest(table)
+        return self.spark.read.parquet(*v.files) if v and v.files else None
 
-    def _read(self, v: Version) -> DataFrame | None:
-        if not v.paths:
+    def rows(self, v: Version, only: set[str] | None = None) -> DataFrame | None:
+        """The rows of a version, or of some of its partitions; None if it has none."""
+        paths = {k: p for k, p in v.paths.items() if only is None or k in only}
+        if not paths:
             return None
-        if v.kind == "partitioned":
-            by_base: dict[str, list[str]] = {}
-            for path in v.paths.values():
-                by_base.setdefault(path.rsplit("/", 1)[0], []).append(path)
-            frames = [self.spark.read.option("basePath", base).parquet(*paths) for base, paths in by_base.items()]
-        else:
-            frames = [self.spark.read.parquet(*v.paths.values())]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    def _append_log(self, table: str, version: int, kind: str, paths: dict[str, str], applied: list[str],
-                    note: str = "") -> None:
-        row = [(version, _dt.datetime.now(_dt.timezone.utc), kind, json.dumps(paths), json.dumps(applied), note)]
-        (self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append")
-         .json(self._log_path(table)))
-
-    def _new_dir(self, table: str) -> str:
-        return f"{self.root}/{table}/data/{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-
-    def publish(self, table: str, df: DataFrame, contract: TableContract | None = None,
-                partition_by: str | None = None, applied_files: list[str] | None = None,
-                replace_partitions: bool = False, **checks) -> Version:
+        if v.kind != "partitioned":
+            return self.spark.read.parquet(*paths.values())
+        by_base: dict[str, list[str]] = {}
+        for path in paths.values():
+            by_base.setdefault(path.rsplit("/", 1)[0], []).append(path)
+        return reduce(DataFrame.unionByName, [self.spark.read.option("basePath", base).parquet(*of)
+                                              for base, of in by_base.items()])
+
+    def _publish(self, table: str, current: Version | None, paths: dict[str, str], kind: str, files: DataFrame | None,
+                 inputs: dict[str, int] | None) -> Version:
+        """Makes the written paths, and the ledger rows of ``files``, the next version: one log row."""
+        ledger = list(current.files) if current else []
+        if files is not None:
+            ledger.append(self._new_dir(table, "files"))
+            files.coalesce(1).write.parquet(ledger[-1])
+        version = Version((current.version if current else 0) + 1, paths, kind, ledger, inputs or {})
+        row = [(version.version, _dt.datetime.now(_dt.timezone.utc), kind, json.dumps(paths), json.dumps(ledger),
+                json.dumps(version.inputs))]
+        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path(table))
+        return version
+
+    def _new_dir(self, table: str, kind: str = "data") -> str:
+        return f"{self.root}/{table}/{kind}/{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+    def publish(self, table: str, df: DataFrame, contract: TableContract | None = None, partition_by: str | None = None,
+                replace_partitions: bool = False, cleared: set[str] | None = None, files: DataFrame | None = None,
+                inputs: dict[str, int] | None = None, **checks) -> Version:
         """Write ``df`` as a new version, check it, then publish it.
 
         With ``partition_by``, ``replace_partitions`` keeps the current version's
-        other partitions and replaces only those present in ``df``, plus any
-        listed in ``checks['cleared']``, which are dropped from the version.
+        other partitions and replaces only those present in ``df``, plus the
+        ``cleared`` ones, which are dropped from the version.  A partition is written as a
+        few large files, by as many tasks as its size needs.
+
+        ``files`` are ledger rows of newly checked deliveries, ``inputs`` the versions that
+        ``df`` was made from; both are published together with the rows.
         """
-        cleared = set(checks.pop("cleared", ()))
         path = self._new_dir(table)
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+            df.hint("rebalance", F.col(partition_by)).write.partitionBy(partition_by).parquet(path)
+        else:
+            df.write.parquet(path)
         written = self.spark.read.schema(df.schema).parquet(path)
         current = self.latest(table)
         parts, kept = {"": path}, {}
@@ -150,35 +185,29 @@ class Warehouse:
             parts = {r[0]: f"{path}/{partition_by}={r[0]}" for r in
                      written.select(F.col(partition_by).cast("string")).distinct().collect()}
             if replace_partitions and current is not None:
-                kept = {k: p for k, p in current.paths.items() if k not in parts and k not in cleared}
+                kept = {k: p for k, p in current.paths.items() if k not in parts and k not in (cleared or ())}
         if contract is not None:
-            stays = self._read(Version(current.version, kept, [], current.kind)) if kept else None
+            # Keys that hold the partition's date can't repeat in another partition.
+            apart = "order_date" in (checks.get("key") or contract.key)
+            stays = self.rows(Version(0, kept, current.kind)) if kept and not apart else None
             check_rows(table, written, contract, kept=stays, **checks)
-        parts = {**kept, **parts}
-        version = (current.version + 1) if current else 1
-        applied = sorted(set(applied_files or []) | set(current.applied_files if current else []))
-        self._append_log(table, version, "partitioned" if partition_by else "whole", parts, applied)
-        return Version(version, parts, applied, "partitioned" if partition_by else "whole")
-
-    def append(self, table: str, df: DataFrame, contract: TableContract,
-               applied_files: list[str] | None = None) -> Version | None:
-        """Write ``df``, check it, then add it as a new batch; the version lists every batch.
-
-        Without ``applied_files`` the batch applies the files that its rows name in
-        ``source_file``, and one without rows changes nothing and returns None.
+        return self._publish(table, current, {**kept, **parts}, "partitioned" if partition_by else "whole", files, inputs)
+
+    def append(self, table: str, df: DataFrame, contract: TableContract, files: DataFrame | None = None) -> DataFrame | None:
+        """Write ``df``, check it against the stored rows too, then add it as a new batch; its rows, or None without any.
+
+        ``files`` are the ledger rows of the deliveries it came from; they are recorded also
+        if no row did.
         """
         path = self._new_dir(table)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.parquet(path)
         written = self.spark.read.schema(df.schema).parquet(path)
-        if applied_files is None:
-            applied_files = [r[0] for r in written.select("source_file").distinct().collect()]
-            if not applied_files:
-                return None
-        check_rows(table, written, contract)
         current = self.latest(table)
+        added = check_rows(table, written, contract, kept=self.rows(current) if current else None)
+        if not added and files is None:
+            return None
         parts = dict(current.paths) if current else {}
-        parts[f"batch-{len(parts) + 1:06d}"] = path
-        version = (current.version + 1) if current else 1
-        applied = sorted(set(applied_files or []) | set(current.applied_files if current else []))
-        self._append_log(table, version, "batches", parts, applied)
-        return Version(version, parts, applied, "batches")
+        if added or not parts:
+            parts[f"batch-{len(parts) + 1:06d}"] = path
+        self._publish(table, current, parts, "batches", files, None)
+        return written if added else None

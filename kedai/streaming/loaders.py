@@ -3,8 +3,8 @@
 A Structured Streaming file source reads the landing folder in arrival order,
 a bounded number of files per micro-batch.  Each micro-batch runs the same whole-file
 validation as the batch loaders with an unbounded window, skips ids already
-stored, and commits through the warehouse log together with the names of the
-files it applied.  The streaming checkpoint records which landing files were
+stored, and commits through the warehouse log together with the ledger rows of its
+files, rejected ones with their first violation.  The streaming checkpoint records which landing files were
 read; the warehouse log records which deliveries were committed, so a
 micro-batch replayed after a crash finds its files already applied and writes
 nothing twice.
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from kedai.plans import offline as offline_plan
 from kedai.plans import online as online_plan
+from kedai.operators.validation import ledger_rows
+from kedai.plans.refresh import unsettled
 from kedai.sources.warehouse import Warehouse
 
 WEB_ORDER_SCHEMA = "file_name string, pos int, received_at timestamp, payload string"
@@ -37,16 +39,12 @@ def landing_stream(spark: SparkSession, landing: str, schema: str, files_per_bat
 
 
 def _apply(wh: Warehouse, table: str, loader, batch: DataFrame) -> None:
-    version = wh.latest(table)
-    applied = set(version.applied_files) if version else set()
-    files = [r[0] for r in batch.select("file_name").distinct().collect()]
-    fresh = [f for f in files if f not in applied]
-    if not fresh:
+    batch = unsettled(wh, table, batch)
+    if batch.isEmpty():
         return
-    batch = batch.where(F.col("file_name").isin(fresh))
     load = loader(batch, None, None, stored=wh.read(table))
     rows = load.loaded.withColumn("created_at", F.lit(_dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)))
-    wh.append(table, rows, CONTRACTS[table], applied_files=fresh)
+    wh.append(table, rows, CONTRACTS[table], files=ledger_rows(load.verdicts))
 
 
 def run_file_stream(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str,

@@ -49,8 +49,14 @@ def test_backfill_replaces_only_touched_months(spark):
     stored = {r.order_id: r.price for r in wh.read("fact_sales").collect()}
     # February and June keep their stored rows, March is rewritten, April is cleared.
     assert stored == {"a": Decimal("1.00"), "b": Decimal("20.00"), "d": Decimal("4.00")}
-    mart = wh.read("mart_sales_daily").agg(F.sum("total_price_paid")).first()[0]
-    assert mart == Decimal("20.00")
+    # There was no mart yet, so it now covers the kept months too.
+    mart = wh.latest("mart_sales_daily")
+    assert wh.read("mart_sales_daily").agg(F.sum("total_price_paid")).first()[0] == Decimal("25.00")
+    # Another backfill computes only the months it touches.
+    backfill_fact(spark, wh_root, _fact_rows(spark, [("b", "30", dt.date(2024, 3, 16))]), "2024-03-01", "2024-03-31")
+    after = wh.latest("mart_sales_daily").paths
+    assert {month for month in mart.paths if after[month] != mart.paths[month]} == {"2024-03-01"}
+    assert wh.read("mart_sales_daily").agg(F.sum("total_price_paid")).first()[0] == Decimal("35.00")
 
 
 def test_refused_write_publishes_nothing(spark):
@@ -107,3 +113,14 @@ def test_load_jobs_store_their_tables(spark, data_dir):
     fact = load_fact_sales(spark, feeds, root)
     unnamed = fact.where("customer_name IS NULL OR product_name IS NULL").count()
     assert wh.latest("fact_sales") is None and wh.read("fact_sales_refused_rows").count() >= unnamed > 0
+
+
+def test_staging_refuses_a_stored_id(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="kedai-wh-"))
+    rows = [(t, "s", "c", "p", 1, Decimal("1"), dt.date(2024, 1, 1), "file") for t in ("t", "u", "v")]
+    batch = lambda *of: spark.createDataFrame(list(of), OFFLINE_SALES.schema)
+    wh.append("offline_sales", batch(*rows[:2]), OFFLINE_SALES)
+    with pytest.raises(RefusedWrite, match="stored already for 1 values") as refused:
+        wh.append("offline_sales", batch(*rows[1:]), OFFLINE_SALES)
+    assert [r.transaction_id for r in refused.value.offending.collect()] == ["u"]
+    assert wh.latest("offline_sales").version == 1
