@@ -64,7 +64,7 @@ def settled_files(ledger: DataFrame, start: _dt.datetime | None = None, end: _dt
 
     def reach(start: Column, end: Column) -> Column:
         lo, hi = F.greatest(first, start.cast("timestamp")), F.least(last, end.cast("timestamp"))
-        return F.when(lo <= hi, F.struct(lo.alias("lo"), hi.alias("hi")))
+        return F.when(first.isNotNull() & (lo <= hi), F.struct(lo.alias("lo"), hi.alias("hi")))
 
     same = reach(F.lit(start), F.lit(end)).eqNullSafe(reach(F.col("start"), F.col("end")))
     return ledger.where(same).select("file_name").distinct()

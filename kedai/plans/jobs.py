@@ -23,7 +23,8 @@ from kedai.streaming import online_metrics
 from kedai.plans.build import SalesBuild
 from kedai.plans.customers import customers_as_of
 from kedai.plans.fact import MART_KEYS, OFFLINE, ONLINE, order_month
-from kedai.session import prepare, scratch_path
+from kedai.session import materialize, prepare, scratch_path
+from kedai.sources.files import json_array_records, json_files
 from kedai.sources.warehouse import RefusedWrite, Warehouse
 
 
@@ -31,6 +32,8 @@ from kedai.sources.warehouse import RefusedWrite, Warehouse
 ONLINE_SPAN = (online_plan.DEFAULT_START, online_plan.DEFAULT_END)
 STORE_SPAN = (offline_plan.DEFAULT_START, offline_plan.DEFAULT_END)
 
+UNREADABLE = "not one complete JSON array of objects"
+
 
 def _build(spark: SparkSession, root: str, **kwargs) -> SalesBuild:
     return SalesBuild.from_folder(spark, root, **kwargs)
@@ -75,6 +78,29 @@ def load_online_sales(spark: SparkSession, root: str, warehouse: str | None = No
     return _stored_channel(spark, root, warehouse, ONLINE_SALES, ONLINE_SPAN)
 
 
+def load_web_order_files(spark: SparkSession, files: str, warehouse: str | None = None) -> DataFrame:
+    """Loads the web orders of real JSON files; each file's outcome and the orders stored from it.
+
+    ``files`` is a folder that all executors can read.  A file that is not one complete JSON
+    array of objects is ``unreadable``: it loads nothing and stops no other.  The stored
+    ledger also has the first violation of each rejected file.
+    """
+    wh, report = _warehouse(spark, warehouse), refresh.RefreshReport()
+    found = materialize(json_files(spark, files), "json-files")
+    unusable = found.where("not readable").select("file_name", "received_at", F.lit(UNREADABLE).alias("error"))
+    refresh.load_deliveries(wh, "online_sales", json_array_records(spark, files), _dt.datetime.now(_dt.timezone.utc), report,
+                            ONLINE_SPAN, unusable)
+    report.store(wh)
+    ledger, stored = wh.files("online_sales"), wh.read("online_sales")
+    if ledger is None:  # no file, or only empty arrays
+        return found.select("file_name", F.lit("loaded").alias("outcome"), F.lit(0).cast("long").alias("loaded_orders"))
+    rejected = ledger.where("not accepted").select("file_name").distinct().withColumn("_rejected", F.lit(True))
+    orders = stored.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("_orders"))
+    outcome = F.when(~F.col("readable"), "unreadable").when(F.col("_rejected"), "rejected").otherwise("loaded")
+    return (found.join(rejected, "file_name", "left").join(orders, "file_name", "left")
+            .select("file_name", outcome.alias("outcome"), F.coalesce("_orders", F.lit(0)).cast("long").alias("loaded_orders")))
+
+
 def load_offline_sales(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Validated in-window store transactions, one row per transaction id."""
     return _stored_channel(spark, root, warehouse, OFFLINE_SALES, STORE_SPAN)

@@ -93,17 +93,33 @@ def load_channel(spark: SparkSession, feeds_root: str, wh: Warehouse, table: str
     are not read again.  Where a file is checked anew for a wider window, ids already
     stored are skipped.
     """
-    feed, loader, contract, channel = STAGING[table]
-    window = trailing_window(now, *bounds, channel)
-    start, end = (zone_bound(b, "UTC") for b in window)
-    deliveries = unsettled(wh, table, read_feed(spark, feeds_root, feed), start, end)
+    deliveries = read_feed(spark, feeds_root, STAGING[table][0])
     if arrived_by:
         deliveries = arrived(deliveries, arrived_by)
-    if deliveries.isEmpty():
+    return load_deliveries(wh, table, deliveries, now, report, bounds)
+
+
+def load_deliveries(wh: Warehouse, table: str, deliveries: DataFrame, now: _dt.datetime, report: RefreshReport,
+                    bounds: Bounds = (None, None), unusable: DataFrame | None = None) -> DataFrame | None:
+    """Append the sales of delivered records as ``load_channel`` does.
+
+    ``unusable`` names files (``file_name, received_at, error``) that gave no records; they
+    are recorded as rejected, with the error.
+    """
+    _, loader, contract, channel = STAGING[table]
+    window = trailing_window(now, *bounds, channel)
+    start, end = (zone_bound(b, "UTC") for b in window)
+    deliveries = unsettled(wh, table, deliveries, start, end)
+    if unusable is not None:
+        unusable = unsettled(wh, table, unusable, start, end)
+    if deliveries.isEmpty() and (unusable is None or unusable.isEmpty()):
         return None
     load = loader(deliveries, *window, stored=wh.read(table))
     report.rejected_files[table] = load.rejected
-    added = wh.append(table, _stamp(load.loaded, now), contract, files=ledger_rows(load.verdicts, start, end))
+    files = ledger_rows(load.verdicts, start, end)
+    if unusable is not None:
+        files = files.unionByName(unusable.withColumn("accepted", F.lit(False)), allowMissingColumns=True)
+    added = wh.append(table, _stamp(load.loaded, now), contract, files=files)
     if added is not None:
         report.written.append(table)
     return added

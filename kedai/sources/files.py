@@ -5,8 +5,9 @@ payload); a CSV file becomes one row per line (file_name, line_no,
 received_at, line), carriage returns kept.  Both formats are unsplittable (a
 JSON array has no record boundary a reader could seek to, and line numbers need
 the whole file), so each file is read by one task and scale comes from the
-number of files.  The arrival time is the file's modification time, taken from
-Spark's file metadata column.
+number of files.  A file's name and arrival time are its path and modification time,
+taken from Spark's file metadata column, unless the folder itself tells them in
+directories named ``file_name=...`` and ``received_at=...``.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.text(path, wholetext=True)
-            .select(F.col("_metadata.file_path").alias("file_name"),
-                    F.col("_metadata.file_modification_time").alias("received_at"), "value"))
+    files = spark.read.text(path, wholetext=True)
+    name = F.col("file_name") if "file_name" in files.columns else F.col("_metadata.file_path")
+    received = F.col("received_at") if "received_at" in files.columns else F.col("_metadata.file_modification_time")
+    return files.select(name.cast("string").alias("file_name"), received.cast("timestamp").alias("received_at"), "value")
 
 
 def _elements() -> Column:
@@ -34,12 +36,17 @@ def _is_object_array() -> Column:
     return F.coalesce(objects & alone & F.forall(_elements(), lambda e: e.isNotNull()), F.lit(False))
 
 
-def unreadable_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, received_at`` of the files that are not one complete JSON array of objects.
+def json_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, received_at, readable``: whether each file is one complete JSON array of objects.
 
     Spark's file sources skip files without a single byte, so these are not named.
     """
-    return _whole_files(spark, path).where(~_is_object_array()).select("file_name", "received_at")
+    return _whole_files(spark, path).select("file_name", "received_at", _is_object_array().alias("readable"))
+
+
+def unreadable_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, received_at`` of the files that are not one complete JSON array of objects."""
+    return json_files(spark, path).where("not readable").drop("readable")
 
 
 def json_array_records(spark: SparkSession, path: str) -> DataFrame:

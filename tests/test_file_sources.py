@@ -7,9 +7,11 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from kedai.plans.jobs import load_web_order_files
 from kedai.plans.offline import load_offline
 from kedai.plans.online import load_online
 from kedai.sources.files import csv_lines, json_array_records, unreadable_json_files
+from kedai.sources.warehouse import Warehouse
 
 
 def _write_deliveries(table_path, root, make_text, order_col):
@@ -69,3 +71,23 @@ def test_unreadable_json_files_are_named(spark, tmp_path):
     assert bad == set(contents) - {"good", "empty"}
     assert sorted((r.pos, json.loads(r.payload)) for r in json_array_records(spark, str(tmp_path)).collect()) == [
         (0, {"a": 1}), (1, {"b": [2]})]
+
+
+def test_orders_from_files_with_damaged_ones(spark, tmp_path):
+    # Orders and deliberately damaged files, made up for the test.
+    order = lambda i, price=5: json.dumps({"order_id": f"o{i}", "customer_id": "c", "product_id": "p", "quantity": 1,
+                                           "price": price, "order_date": "2024-05-01 12:00:00 +0700"})
+    contents = {"1": f"[{order(1)},{order(2)}", "2": f"[{order(1)}]", "3": f'[{order(3, "x")}]', "4": "[]", "5": f"[{order(1)},\n{order(4)}]"}
+    for day, content in contents.items():
+        folder = tmp_path / "files" / f"received_at=2024-05-0{day} 00%3A00%3A00" / f"file_name=web%2F{day}"
+        folder.mkdir(parents=True)
+        (folder / "part.txt").write_text(content)
+    warehouse = str(tmp_path / "warehouse")
+    expected = {"web/1": ("unreadable", 0), "web/2": ("loaded", 1), "web/3": ("rejected", 0), "web/4": ("loaded", 0), "web/5": ("loaded", 1)}
+    for _ in range(2):  # a rerun changes nothing
+        found = load_web_order_files(spark, str(tmp_path / "files"), warehouse).collect()
+        assert {r.file_name: (r.outcome, r.loaded_orders) for r in found} == expected
+    wh = Warehouse(spark, warehouse)
+    assert wh.latest("online_sales").version == 1
+    assert {r.file_name: r.error for r in wh.files("online_sales").where("not accepted").collect()} == {
+        "web/1": "not one complete JSON array of objects", "web/3": "must be a number with at most two decimals"}
