@@ -123,15 +123,20 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> Slots:
     return Slots(*np.array(sorted(rows), np.int64).reshape(-1, 5).T)
 
 
-def pack(pieces: DataFrame, key: list[str], capacity: int = 2048) -> DataFrame:
+def pack(pieces: DataFrame, order: list[str], capacity: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: sequences hold at most ``capacity`` and have no gaps.
 
-    ``pieces`` has a ``length`` from 1 to ``capacity`` and ``key`` columns that tell its
-    rows apart; other columns, token ids for example, travel along.  Only the count of
-    each length goes to the driver.  The plan covers all pieces at once, so no partition
-    leaves a part-filled sequence behind.  Each piece finds its place from its number
-    among the pieces of its length.  No pieces give no rows.
+    ``pieces`` has a ``length`` from 1 to ``capacity``; pieces of one length are placed in the
+    ``order`` of these columns.  Other columns, token ids for example, stay as they are.  Only
+    the count of each length goes to the driver.  The plan covers all pieces at once, so no
+    partition leaves a part-filled sequence behind.  Each piece finds its place from its
+    number among the pieces of its length.  These numbers are found without the other
+    columns, so token ids are written once and moved once.  Repeated rows each get a
+    place, and no pieces give no rows.
     """
+    pieces = pieces.drop("sequence_id", "offset")
+    columns = pieces.columns
+    pieces = materialize(pieces.withColumn("_id", F.monotonically_increasing_id()), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = plan_sequences(counts, capacity)
     by_rank = (slots.length << 48) + slots.first
@@ -143,8 +148,9 @@ def pack(pieces: DataFrame, key: list[str], capacity: int = 2048) -> DataFrame:
         return pd.DataFrame({"sequence_id": slots.sequence[at] + beyond // slots.each[at],
                              "offset": slots.offset[at] + beyond % slots.each[at] * length.to_numpy()})
 
-    placed = number_rows(pieces, ["length"], key, "_rank").withColumn("_slot", place("length", "_rank"))
-    return placed.select(*pieces.columns, "_slot.sequence_id", "_slot.offset")
+    numbered = number_rows(pieces.select("_id", "length", *order), ["length"], [*order, "_id"], "_rank")
+    places = numbered.select("_id", place("length", "_rank").alias("_slot"))
+    return pieces.join(places, "_id").select(*columns, "_slot.sequence_id", "_slot.offset")
 
 
 def pack_documents(docs: DataFrame, ranks_file: str, length: int = 2048, end_id: int = 0,
@@ -155,4 +161,4 @@ def pack_documents(docs: DataFrame, ranks_file: str, length: int = 2048, end_id:
     when ``keep_ids`` is off.  Texts are tokenised once.
     """
     pieces = token_pieces(docs, ranks_file, length, end_id).withColumn("ids_crc32", F.crc32("ids"))
-    return pack(materialize(pieces if keep_ids else pieces.drop("ids"), "pieces"), ["doc_id", "piece"], length)
+    return pack(pieces if keep_ids else pieces.drop("ids"), ["doc_id", "piece"], length)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import training_sequences
 from kedai.llm import packing, piece_codec
-from kedai.llm.packing import ID_BYTES
+from kedai.llm.packing import pack, ID_BYTES
 from kedai.llm.queries import byte_vocabulary
 from kedai.llm.sharding import balanced_shards
 
@@ -130,3 +130,24 @@ def test_training_sequences_hold_their_tokens(spark, tmp_path):
     pieces = training_sequences(spark, docs, str(tmp_path)).collect()
     assert all(len(p.ids) == ID_BYTES * p.length and zlib.crc32(p.ids) == p.ids_crc32 for p in pieces)
     assert {p.doc_id for p in pieces} == {1, 2}
+
+
+def test_pieces_fill_sequences_without_gaps(spark):
+    lengths = [1, 1, 3, 3, 3, 5, 7, 8, 8, 2] * 7
+    rows = [(i // 2, n, b"ids", -1) for i, n in enumerate(lengths)] + [(0, 1, b"ids", -1)] * 3  # repeated rows among them
+    pieces = spark.createDataFrame(rows, "doc_id long, length long, ids binary, sequence_id int")
+    packed = pack(pieces, ["doc_id"], 8)
+    assert packed.columns == ["doc_id", "length", "ids", "sequence_id", "offset"]
+    found = packed.collect()
+    assert sorted((r.doc_id, r.length) for r in found) == sorted((r[0], r[1]) for r in rows)
+    sequences = {}
+    for r in found:
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for places in sequences.values():
+        end = 0
+        for offset, length in sorted(places):
+            assert offset == end
+            end += length
+        assert end <= 8
+    assert len(sequences) <= -(-sum(r[1] for r in rows) // 8) + 2
+    assert pack(pieces.where("false"), ["doc_id"], 8).count() == 0
