@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -24,6 +25,11 @@ HIDDEN_TAGS = frozenset("head script style noscript template svg math iframe obj
 # Elements around the main text rather than of it; a header counts only outside an article.
 SIDE_TAGS = frozenset("nav footer aside form dialog menu".split())
 MAIN_TAGS = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A new list item or table part ends the open ones named first, unless an element named second lies between.
+ENDS = {tag: (ended.split(), around.split()) for tags, ended, around in [
+    ("li", "li", "ul ol menu table"), ("dt dd", "dt dd", "dl table"), ("td th", "td th", "table"), ("tr", "tr", "table"),
+    ("tbody thead tfoot", "tbody thead tfoot", "table")] for tag in tags.split()}
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Words of class, id and role values that mark the same parts where plain elements are used.
 SIDE_WORDS = frozenset(
@@ -56,6 +62,8 @@ class Rules(NamedTuple):
 class Block(NamedTuple):
     text: str
     link_chars: int
+    links: int
+    tag: str  # the innermost element that it fills, "li" anywhere in a list item
     side: bool
     main: int  # which article or main element it is in, 0 for none
 
@@ -67,34 +75,74 @@ def _side_name(value: str) -> bool:
     return any(words & SIDE_WORDS and words <= SIDE_WORDS | PLACE_WORDS for words in names)
 
 
+class _Open(NamedTuple):
+    """An open element and what held before it."""
+
+    tag: str
+    hidden: bool
+    side: int
+    main: int
+
+
 class _Blocks(HTMLParser):
     """Cuts a page into blocks and notes where each stands."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, int, int]] = []  # tag, hidden, side, main
+        self.open: list[_Open] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
         self.hidden, self.side, self.main, self.mains = False, 0, 0, 0
         self.parts: list[str] = []
+        self.link: int | None = None  # how many elements were open where the current link began
         self.link_chars = self.links = 0
 
+    def last(self, *tags: str) -> int:
+        """The place of the innermost open element of these, -1 for none."""
+        return max(self.places[tag][-1] if self.places[tag] else -1 for tag in tags)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append(Block(text, self.link_chars, self.side > 0, self.main))
-        self.parts, self.link_chars = [], 0
+            listed = self.last("li") > self.last(*MAIN_TAGS)
+            tag = "li" if listed else self.open[-1].tag if self.open else ""
+            self.blocks.append(Block(text, self.link_chars, self.links, tag, self.side > 0, self.main))
+        self.parts, self.link_chars, self.links = [], 0, int(self.link is not None)
+
+    def close_from(self, place: int) -> None:
+        """Ends the open element at ``place`` and all that were left open inside it, links too."""
+        _, self.hidden, self.side, self.main = self.open[place]
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
+        if self.link is not None and self.link > place:
+            self.link = None
+
+    def end_implied(self, tag: str) -> None:
+        """Ends what ``tag`` ends by starting: a paragraph, or the item or cell before it."""
+        if self.open and self.open[-1].tag == "p":
+            self.close_from(len(self.open) - 1)
+        if tag in ENDS:
+            ended, around = ENDS[tag]
+            if (place := self.last(*ended)) > self.last(*around):
+                self.close_from(place)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.parts.append(" ")
         if tag == "a":
-            self.links = 1
+            names = {k for k, _ in attrs}  # without an address it is a place to link to, or works by script
+            self.link = len(self.open) if "href" in names or not names & {"name", "id"} else None
+            self.links += self.link is not None
         if tag in BLOCK_TAGS or tag in HIDDEN_TAGS:
             if tag in BLOCK_TAGS:
+                if self.link == len(self.open) and self.link_chars:
+                    self.link = None  # left open after its own text; one around whole blocks has none before them
                 self.end_block()
+                self.end_implied(tag)
             if tag in VOID_TAGS:
                 return
-            in_article = tag in MAIN_TAGS and any(t == "article" for t, *_ in self.open)
-            self.open.append((tag, self.hidden, self.side, self.main))
+            in_article = tag in MAIN_TAGS and bool(self.places["article"])
+            self.places[tag].append(len(self.open))
+            self.open.append(_Open(tag, self.hidden, self.side, self.main))
             if tag in MAIN_TAGS and not self.main:
                 self.mains += 1
                 self.main = self.mains
@@ -111,19 +159,18 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self.links = 0
+            self.link = None
         if tag in BLOCK_TAGS or tag in HIDDEN_TAGS:
             if tag in BLOCK_TAGS:
                 self.end_block()
-            at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-            if at is not None:  # elements left open inside end with it
-                _, self.hidden, self.side, self.main = self.open[at]
-                del self.open[at:]
+            if self.places[tag]:
+                self.close_from(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.parts.append(data)
-            self.link_chars += self.links * len(data.strip())
+            if self.link is not None:
+                self.link_chars += len(data.strip())
 
 
 def _is_long(text: str, rules: Rules) -> bool:
@@ -132,10 +179,25 @@ def _is_long(text: str, rules: Rules) -> bool:
         not text.isascii() and len(text) + sum(east_asian_width(c) in "WF" for c in text) >= rules.short_chars)
 
 
-def _first_pass(block: Block, rules: Rules) -> bool | None:
-    """Whether the block is main text on its own evidence; None where it stays open."""
-    if block.side or block.link_chars > rules.link_density * len(block.text):
+def _linked(block: Block, rules: Rules) -> bool:
+    return block.link_chars > rules.link_density * len(block.text)
+
+
+def _first_pass(blocks: list[Block], at: int, rules: Rules) -> bool | None:
+    """Whether a block is main text on its own evidence; None where it stays open.
+
+    Links speak against a block, but inside an article they leave open a heading, and a
+    paragraph that is one link unless the block before or after it is a side part or mostly
+    links too.
+    """
+    block = blocks[at]
+    if block.side:
         return False
+    if _linked(block, rules):
+        beside = [b for b in blocks[max(0, at - 1):at + 2] if b is not block and b.main == block.main]
+        alone = block.tag == "p" and block.links == 1 and not any(
+            b.side or (b.tag not in HEADINGS and _linked(b, rules)) for b in beside)
+        return None if block.main and (alone or block.tag in HEADINGS) else False
     if not _is_long(block.text, rules):
         return None
     words = re.findall(r"\w+", block.text.lower())
@@ -187,7 +249,8 @@ def main_text(html: str | None, rules: Rules = Rules()) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    labels = _without_stop_words(page.blocks, [_first_pass(b, rules) for b in page.blocks], rules)
+    first = [_first_pass(page.blocks, i, rules) for i in range(len(page.blocks))]
+    labels = _without_stop_words(page.blocks, first, rules)
     return "\n".join(b.text for b, good in zip(page.blocks, _second_pass(page.blocks, labels)) if good)
 
 
@@ -196,9 +259,9 @@ def extract_text(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     The first pass decides blocks by place in the page, link density, length and the
     density of stop words, or without the last where the language has no list of them;
-    blocks it leaves open inherit from their nearest decided neighbours.  Character references are decoded and white space inside a block becomes
-    one space.  Null, empty and text-free pages give an empty text; broken markup is read
-    as far as it goes.  Each page is read on its own, so nothing is shuffled.
+    blocks it leaves open inherit from their nearest decided neighbours.  Character
+    references are decoded and white space inside a block becomes one space.  Null, empty
+    and text-free pages give an empty text.  Elements left open end where browsers end them.  Each page is read on its own, so nothing is shuffled.
     """
 
     @F.pandas_udf("string")
