@@ -63,14 +63,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, compression: str | None = None):
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage like ``checkpoint()``, but computes the plan once and
     stores it columnar, so later readers prune columns.  A lost executor costs
-    only a re-read, never a recomputation of the upstream plan.
+    only a re-read, never a recomputation of the upstream plan.  ``compression`` names a
+    Parquet codec for this table, where the session's own packs its columns badly.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
