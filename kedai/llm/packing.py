@@ -136,7 +136,8 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = 2048) -> DataFrame
     """
     pieces = pieces.drop("sequence_id", "offset")
     columns = pieces.columns
-    pieces = materialize(pieces.withColumn("_id", F.monotonically_increasing_id()), "pieces")
+    # Token ids hardly repeat in runs, but their upper bytes are few: a codec with entropy coding saves much of them.
+    pieces = materialize(pieces.withColumn("_id", F.monotonically_increasing_id()), "pieces", compression="zstd")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = plan_sequences(counts, capacity)
     by_rank = (slots.length << 48) + slots.first
