@@ -10,8 +10,9 @@ by the calendar or the catalogue, never by the number of sales.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kedai.contracts import MONEY
@@ -173,6 +174,24 @@ def month_over_month_growth(fact: DataFrame) -> DataFrame:
                          growth.alias("growth_pct"))
 
 
+def revenue_restatements(channels: list[tuple[DataFrame, DataFrame, Column]]) -> DataFrame:
+    """Revenue of each month by the month its files arrived, and what had arrived up to then.
+
+    ``channels`` are staged sales with their ``source_file``, the files' times of arrival and
+    the sales' date.  Sales are summed per file first, so only these sums are joined.
+    """
+    per_file = []
+    for staged, files, date in channels:
+        sums = (staged.groupBy(F.col("source_file").alias("file_name"), F.trunc(date, "month").alias("sale_month"))
+                .agg(F.count(F.lit(1)).alias("sales"), F.sum("price").alias("revenue")))
+        received = F.trunc(F.to_date("received_at"), "month").alias("received_month")
+        per_file.append(sums.join(files.select("file_name", received), "file_name"))
+    monthly = (reduce(DataFrame.unionByName, per_file).groupBy("sale_month", "received_month")
+               .agg(F.sum("sales").alias("sales"), _money_sum("revenue").alias("revenue")))
+    so_far = Window.partitionBy("sale_month").orderBy("received_month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.withColumn("revenue_to_date", F.sum("revenue").over(so_far).cast(MONEY))
+
+
 def customer_purchase_gaps(fact: DataFrame) -> DataFrame:
     """Mean and longest gap in days between a customer's distinct buying days (two or more days)."""
     days = fact.where(F.col("order_date").isNotNull()).select("customer_id", "order_date").distinct()

@@ -23,9 +23,11 @@ from kedai.streaming import online_metrics
 from kedai.plans.build import SalesBuild
 from kedai.plans.customers import customers_as_of
 from kedai.plans.fact import MART_KEYS, OFFLINE, ONLINE, order_month
+from kedai.plans.withdrawals import withdraw_files
 from kedai.session import materialize, prepare, scratch_path
 from kedai.sources.files import json_array_records, json_files
 from kedai.sources.warehouse import RefusedWrite, Warehouse
+from kedai.sources.workbooks import customer_sheet_rows, damaged_workbooks, workbook_rows
 
 
 # The two years of sales that the jobs over the raw feeds cover.
@@ -62,8 +64,7 @@ def _stored_history(spark: SparkSession, root: str, folder: str | None, contract
     wh, report = _warehouse(spark, folder), refresh.RefreshReport()
     refresh.load_history(spark, root, wh, contract.name, report)
     report.store(wh)
-    stored = wh.read(contract.name)
-    return spark.createDataFrame([], contract.schema) if stored is None else stored.select(*contract.columns)
+    return refresh.stored_rows(wh, contract.name, contract)
 
 
 def _replaced(spark: SparkSession, folder: str | None, replace: Callable[..., DataFrame], *args, **options) -> DataFrame:
@@ -111,6 +112,19 @@ def load_customer_history(spark: SparkSession, root: str, warehouse: str | None
     return _stored_history(spark, root, warehouse, CUSTOMER_HISTORY)
 
 
+def load_customer_workbooks(spark: SparkSession, files: str, warehouse: str | None = None) -> DataFrame:
+    """Customer history after replaying the real .xlsx workbooks in ``files``, a folder that all executors can read.
+
+    Registration dates may be date cells or text.  A damaged workbook changes nothing, stops
+    no other, and is reported beside those rejected for a bad row.
+    """
+    wh, report = _warehouse(spark, warehouse), refresh.RefreshReport()
+    rows = materialize(workbook_rows(spark, files), "workbook-rows")
+    refresh.replay_sheets(wh, "customer_history", customer_sheet_rows(rows), report, damaged_workbooks(rows))
+    report.store(wh)
+    return refresh.stored_rows(wh, "customer_history", CUSTOMER_HISTORY)
+
+
 def load_customers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The current customer dimension."""
     return _replaced(spark, warehouse, refresh.replace_table, "customers", _build(spark, root).customers, CUSTOMERS)
@@ -167,6 +181,12 @@ def apply_order_corrections(spark: SparkSession, root: str, warehouse: str | Non
     return _replaced(spark, folder, refresh.correct_orders, _build(spark, root).online_load)
 
 
+def withdraw_sales_files(spark: SparkSession, root: str, files: DataFrame, warehouse: str) -> DataFrame:
+    """Takes ``files`` (table_name, file_name) out of the staging stored in ``warehouse``; the sales that changed."""
+    return withdraw_files(_warehouse(spark, warehouse), root, files, _dt.datetime.now(_dt.timezone.utc),
+                          {"online_sales": ONLINE_SPAN, "offline_sales": STORE_SPAN})
+
+
 # Reports.
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -234,6 +254,12 @@ def month_over_month_growth(spark: SparkSession, root: str) -> DataFrame:
     return analytics.month_over_month_growth(_build(spark, root).sales)
 
 
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root)
+    return analytics.revenue_restatements([(b.online, b.online_load.verdicts, F.to_date("order_date")),
+                                           (b.offline, b.offline_load.verdicts, F.col("transaction_date"))])
+
+
 def customer_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
     return analytics.customer_purchase_gaps(_build(spark, root).sales)
 

@@ -474,6 +474,20 @@ SELECT d.day, CAST(coalesce(x.revenue, 0) AS DECIMAL(18, 2)) AS day_revenue,
 FROM days d LEFT JOIN daily x ON d.day = x.day
 """
 
+REVENUE_RESTATEMENTS_SQL = """
+WITH arrivals AS (
+    SELECT 'ONLINE' AS channel, file_name, max(received_at) AS received_at FROM web_orders GROUP BY ALL
+    UNION ALL SELECT 'OFFLINE', file_name, max(received_at) FROM store_lines GROUP BY ALL),
+received AS (
+    SELECT 'ONLINE' AS channel, source_file, CAST(order_date AS DATE) AS sold, price FROM online_sales
+    UNION ALL SELECT 'OFFLINE', source_file, transaction_date, price FROM offline_sales)
+SELECT CAST(date_trunc('month', sold) AS DATE) AS sale_month, CAST(date_trunc('month', received_at) AS DATE) AS received_month,
+       count(*) AS sales, CAST(sum(price) AS DECIMAL(18, 2)) AS revenue,
+       CAST(sum(sum(price)) OVER (PARTITION BY CAST(date_trunc('month', sold) AS DATE)
+                                  ORDER BY CAST(date_trunc('month', received_at) AS DATE)) AS DECIMAL(18, 2)) AS revenue_to_date
+FROM received r JOIN arrivals a ON r.channel = a.channel AND r.source_file = a.file_name GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
     "load_online_sales": LOAD_ONLINE_SALES_SQL,
     "load_offline_sales": LOAD_OFFLINE_SALES_SQL,
@@ -506,6 +520,7 @@ REFERENCE_SQL = {
     "customer_purchase_gaps": CUSTOMER_PURCHASE_GAPS_SQL,
     "dormant_customers": DORMANT_CUSTOMERS_SQL,
     "rolling_28day_revenue": ROLLING_28DAY_REVENUE_SQL,
+    "revenue_restatements": REVENUE_RESTATEMENTS_SQL,
 }
 
 

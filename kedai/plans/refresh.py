@@ -12,7 +12,7 @@ a rerun with no new input writes nothing.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,10 +52,18 @@ class RefreshReport:
             wh.publish(f"{table}_refused_rows", rows)
 
 
+def present(wh: Warehouse, table: str, files: DataFrame) -> DataFrame:
+    """``files`` without those that were withdrawn from ``table``."""
+    withdrawn = wh.read("withdrawn_files")
+    if withdrawn is None:
+        return files
+    return files.join(withdrawn.where(F.col("table_name") == table), "file_name", "left_anti")
+
+
 def unsettled(wh: Warehouse, table: str, deliveries: DataFrame, start: _dt.datetime | None = None,
               end: _dt.datetime | None = None) -> DataFrame:
-    """The deliveries that a load of ``table`` with this window has not checked yet."""
-    ledger = wh.files(table)
+    """The deliveries that a load of ``table`` with this window has not checked yet, without withdrawn files."""
+    ledger, deliveries = wh.files(table), present(wh, table, deliveries)
     return deliveries if ledger is None else deliveries.join(settled_files(ledger, start, end), "file_name", "left_anti")
 
 
@@ -136,8 +144,9 @@ def correct_orders(wh: Warehouse, load: online_plan.OnlineLoad, report: RefreshR
     """Replace staged online orders that a later accepted file corrects, all in one new version.
 
     A corrected order keeps the time it was first stored at.  Returns the corrections;
-    without any, nothing is written.
+    without any, nothing is written.  Withdrawn files correct nothing.
     """
+    load = replace(load, verdicts=present(wh, "online_sales", load.verdicts))
     staged = wh.read("online_sales")
     if staged is None:
         staged = load.loaded.limit(0)
@@ -163,13 +172,28 @@ def publish_clean_fact(wh: Warehouse, fact: DataFrame, customers: DataFrame, rep
 
 def load_history(spark: SparkSession, feeds_root: str, wh: Warehouse, table: str, report: RefreshReport) -> bool:
     """Replay the deliveries not applied yet on top of the stored history; whether there were any."""
-    feed, replayer = HISTORIES[table]
-    sheets = unsettled(wh, table, read_feed(spark, feeds_root, feed))
-    if sheets.isEmpty():
+    return replay_sheets(wh, table, read_feed(spark, feeds_root, HISTORIES[table][0]), report)
+
+
+def replay_sheets(wh: Warehouse, table: str, sheets: DataFrame, report: RefreshReport,
+                  unusable: DataFrame | None = None) -> bool:
+    """Replay delivered sheet rows as ``load_history`` does.
+
+    ``unusable`` names files (``file_name, received_at, error``) that gave no rows; they are
+    reported and recorded as rejected, with the error.
+    """
+    sheets = unsettled(wh, table, sheets)
+    if unusable is not None:
+        unusable = unsettled(wh, table, unusable)
+    if sheets.isEmpty() and (unusable is None or unusable.isEmpty()):
         return False
-    replay = replayer(sheets, history=wh.read(table))
-    report.rejected_files[table] = replay.rejected
-    wh.publish(table, replay.history, files=ledger_rows(replay.verdicts))
+    replay = HISTORIES[table][1](sheets, history=wh.read(table))
+    rejected, files = replay.rejected, ledger_rows(replay.verdicts)
+    if unusable is not None:
+        rejected = rejected.unionByName(unusable.drop("received_at"), allowMissingColumns=True)
+        files = files.unionByName(unusable.withColumn("accepted", F.lit(False)), allowMissingColumns=True)
+    report.rejected_files[table] = rejected
+    wh.publish(table, replay.history, files=files)
     report.written.append(table)
     return True
 
@@ -218,11 +242,11 @@ def refresh_dimension(wh: Warehouse, table: str, report: RefreshReport) -> None:
     """Rebuild ``customers`` or ``products`` if the history changed since."""
     source, current, history_contract, contract = DIMENSIONS[table]
     if not wh.built_from(table, source):
-        replace_table(wh, table, current(_stored(wh, source, history_contract)), contract, report,
+        replace_table(wh, table, current(stored_rows(wh, source, history_contract)), contract, report,
                       inputs=wh.versions(source))
 
 
-def _stored(wh: Warehouse, table: str, contract: TableContract) -> DataFrame:
+def stored_rows(wh: Warehouse, table: str, contract: TableContract) -> DataFrame:
     """The stored rows of ``table``; none if it was never written."""
     rows = wh.read(table)
     return wh.spark.createDataFrame([], contract.schema) if rows is None else rows.select(*contract.columns)
@@ -245,7 +269,7 @@ def refresh(spark: SparkSession, feeds_root: str, warehouse_root: str,
         load_history(spark, feeds_root, wh, history, report)
         refresh_dimension(wh, table, report)
 
-    fact = build_fact(*[_stored(wh, table, contract) for table, contract in FACT_INPUTS.items()])
+    fact = build_fact(*[stored_rows(wh, table, contract) for table, contract in FACT_INPUTS.items()])
     refused = sorted(set(DIMENSIONS) & set(report.refused))
     if refused:
         report.skipped["fact_sales"] = f"the write of {' and '.join(refused)} was refused"

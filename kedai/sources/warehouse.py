@@ -11,6 +11,9 @@ folder can live on any file system Spark reads.
 The same log row names what the version was made from: the delivered files that
 a load checked, one row each in a ledger beside the table, and for a derived table
 the versions of its inputs.  A run that stopped anywhere can so tell what is left.
+
+Tables that must change together share a commit: their log rows count only once a row
+in the folder's own commit log names it.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
@@ -28,7 +33,7 @@ from pyspark.sql import functions as F
 from kedai.contracts import TableContract
 from kedai.operators.dedup import known_keys
 
-LOG_SCHEMA = "version long, written_at timestamp, kind string, paths string, files string, inputs string"
+LOG_SCHEMA = "version long, written_at timestamp, kind string, paths string, files string, inputs string, commit string"
 
 
 class RefusedWrite(Exception):
@@ -88,25 +93,45 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._commit: str | None = None
 
     def _log_path(self, table: str) -> str:
         return f"{self.root}/{table}/_log"
 
+    def _read_log(self, path: str, schema: str) -> DataFrame | None:
+        """The rows of a log, or None if nothing was ever written to it."""
+        try:
+            return self.spark.read.schema(schema).json(path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Tables published inside, each once, change for readers all at the end, or not at all if that is not reached."""
+        self._commit = uuid.uuid4().hex
+        try:
+            yield
+            self.spark.createDataFrame([(self._commit,)], "commit string").coalesce(1) \
+                .write.mode("append").json(f"{self.root}/_commits")
+        finally:
+            self._commit = None
+
     def latest(self, table: str) -> Version | None:
         """The current version of ``table``, or None if nothing is published."""
         return self.version(table)
 
     def version(self, table: str, number: int | None = None) -> Version | None:
         """Version ``number`` of ``table``, by default the latest; None if there is none."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).json(self._log_path(table))
-            if number is not None:
-                log = log.where(F.col("version") == number)
-            row = log.orderBy(F.col("version").desc()).limit(1).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        log = self._read_log(self._log_path(table), LOG_SCHEMA)
+        if log is None:
+            return None
+        if number is not None:
+            log = log.where(F.col("version") == number)
+        alone, commits = log.where("commit is null"), self._read_log(f"{self.root}/_commits", "commit string")
+        log = alone if commits is None else alone.unionByName(log.join(commits, "commit", "left_semi"))
+        row = log.orderBy(F.col("version").desc()).limit(1).collect()
         if not row:
             return None
         r = row[0]
@@ -153,7 +178,7 @@ class Warehouse:
             files.coalesce(1).write.parquet(ledger[-1])
         version = Version((current.version if current else 0) + 1, paths, kind, ledger, inputs or {})
         row = [(version.version, _dt.datetime.now(_dt.timezone.utc), kind, json.dumps(paths), json.dumps(ledger),
-                json.dumps(version.inputs))]
+                json.dumps(version.inputs), self._commit)]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path(table))
         return version
 

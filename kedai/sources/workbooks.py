@@ -7,7 +7,8 @@ one row per data row with its cells keyed by header.  A workbook is
 unsplittable; scale comes from the number of workbooks.  Only stored cell
 values are read: shared and inline strings, numbers, booleans and dates.  A date
 is stored as a number that only its cell's style tells apart, and is read as
-'yyyy-MM-dd HH:mm:ss' text.
+'yyyy-MM-dd HH:mm:ss' text.  A damaged workbook gives one row with an error and
+stops no other.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import datetime as _dt
 import io
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
@@ -27,7 +29,11 @@ MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
-ROW_SCHEMA = "file_name string, loaded_at timestamp, row_no int, cells map<string,string>"
+ROW_SCHEMA = "file_name string, loaded_at timestamp, row_no int, cells map<string,string>, error string"
+
+UNREADABLE = "not a readable workbook"
+# What a file raises that is no archive, lacks a part of a workbook or holds a broken one.
+DAMAGE = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, RuntimeError, KeyError, IndexError, ValueError, AttributeError)
 
 
 def _column_index(ref: str) -> int:
@@ -39,7 +45,11 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
+    """The text of a cell; signs that XML can't hold are stored by number, as in ``_x000D_``."""
+    text = "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
+    plain = re.sub("_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), text)
+    # A sign beyond 16 bits is stored as two numbers.
+    return plain if plain == text else plain.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 def _first_sheet_path(book: zipfile.ZipFile) -> str:
@@ -121,24 +131,38 @@ def decode_workbook(content: bytes) -> list[list[str | None]]:
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
-        for path, modified, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
-            rows = decode_workbook(bytes(content))
-            if not rows:
+        for name, loaded_at, content in zip(batch["file_name"], batch["loaded_at"], batch["content"]):
+            try:
+                rows = decode_workbook(bytes(content))
+            except DAMAGE:
+                out.append((name, loaded_at, None, None, UNREADABLE))
                 continue
-            header = [h if h is not None else "" for h in rows[0]]
+            header = [h if h is not None else "" for h in rows[0]] if rows else []
             for number, values in enumerate(rows[1:], start=1):
                 cells = {h: (values[i] if i < len(values) else None) for i, h in enumerate(header) if h}
-                out.append((path, modified, number, cells))
-        yield pd.DataFrame(out, columns=["file_name", "loaded_at", "row_no", "cells"])
+                out.append((name, loaded_at, number, cells, None))
+        yield pd.DataFrame(out, columns=["file_name", "loaded_at", "row_no", "cells", "error"])
 
 
 def workbook_rows(spark: SparkSession, path: str) -> DataFrame:
-    """One row per data row of the first sheet of every workbook under ``path``."""
+    """One row per data row of the first sheet of every workbook under ``path``, and one per damaged workbook.
+
+    A workbook's name and loading time are its path and modification time, unless the
+    folder itself tells them in directories named ``file_name=...`` and ``loaded_at=...``.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
-    return files.select("path", "modificationTime", "content").mapInPandas(_decode_batches, ROW_SCHEMA)
+    name, loaded = ("file_name" if "file_name" in files.columns else "path",
+                    "loaded_at" if "loaded_at" in files.columns else "modificationTime")
+    return files.select(F.col(name).cast("string").alias("file_name"), F.col(loaded).cast("timestamp").alias("loaded_at"),
+                        "content").mapInPandas(_decode_batches, ROW_SCHEMA)
 
 
 def customer_sheet_rows(rows: DataFrame) -> DataFrame:
     """Workbook rows in the shape of the customer deliveries."""
-    return rows.select("file_name", "loaded_at", "row_no",
-                       *[F.col("cells")[c].alias(c) for c in ("customer_id", "name", "email", "registration_date")])
+    cells = [F.col("cells")[c].alias(c) for c in ("customer_id", "name", "email", "registration_date")]
+    return rows.where("error is null").select("file_name", "loaded_at", "row_no", *cells)
+
+
+def damaged_workbooks(rows: DataFrame) -> DataFrame:
+    """``file_name, received_at, error`` of the workbooks that could not be read."""
+    return rows.where("error is not null").select("file_name", F.col("loaded_at").alias("received_at"), "error")

@@ -26,9 +26,9 @@ def order(order_id, price, quantity=1, date="2024-12-31 12:00:00 +0700", **other
 
 def write_feeds(spark, root, files, lines=()):
     """``files`` are (name, day of January 2025 it arrived, orders); ``lines`` likewise with text lines."""
-    web = [(name, i, dt.datetime(2025, 1, day, tzinfo=UTC), json.dumps(record))
+    web = [(name, i, dt.datetime(2024, 12, 31, tzinfo=UTC) + dt.timedelta(days=day), json.dumps(record))
            for name, day, records in files for i, record in enumerate(records)]
-    store = [(name, i + 1, dt.datetime(2025, 1, day, tzinfo=UTC), line)
+    store = [(name, i + 1, dt.datetime(2024, 12, 31, tzinfo=UTC) + dt.timedelta(days=day), line)
              for name, day, rows in lines for i, line in enumerate(rows)]
     spark.createDataFrame(web, "file_name string, pos int, received_at timestamp, payload string") \
         .write.parquet(f"{root}/web_orders.parquet")
@@ -61,6 +61,62 @@ def test_later_files_correct_staged_orders(spark, tmp_path):
     assert wh.latest("online_sales").version == version
 
 
+def test_withdrawn_files_leave_staging_as_if_never_sent(spark, tmp_path):
+    header = "transaction_id,store_id,customer_id,product_id,quantity,price,transaction_date"
+    root = write_feeds(spark, tmp_path / "feeds", [
+        ("wrong", 1, [order("twice again", 5), order("once again", 5), order("gone", 5)]),
+        ("rejected", 2, [order("gone", 9), order("bad", "text")]),
+        ("b", 3, [order("twice again", 6), order("kept", 1)]),
+        ("c", 4, [order("twice again", 7), order("once again", 8)])],
+        [("wrong", 1, [header, "right,s,c,p,1,1,2024-12-31"]), ("s", 2, [header, "sold,s,c,p,1,2,2024-12-31"])])
+    folder = str(tmp_path / "warehouse")
+    jobs.load_online_sales(spark, root, folder)
+    jobs.load_offline_sales(spark, root, folder)
+    files = spark.createDataFrame([("online_sales", "wrong"), ("online_sales", "never sent"), ("offline_sales", "s")],
+                                  "table_name string, file_name string")
+    changes = jobs.withdraw_sales_files(spark, root, files, folder)
+    assert sorted(map(tuple, changes.collect())) == [
+        ("OFFLINE", "sold", "s", None, 2, None), ("ONLINE", "gone", "wrong", None, 5, None),
+        ("ONLINE", "once again", "wrong", "c", 5, 8), ("ONLINE", "twice again", "wrong", "b", 5, 6)]
+    left = [("kept", 1, "b"), ("once again", 8, "c"), ("twice again", 6, "b")]
+    span = ("2020-01-01 00:00:00 +0000", "2030-01-01 00:00:00 +0000")
+    for bounds in (jobs.ONLINE_SPAN, span):  # a wider load checks files again, but not the withdrawn ones
+        refresh.load_channel(spark, root, Warehouse(spark, folder), "online_sales", dt.datetime.now(UTC),
+                             refresh.RefreshReport(), bounds)
+        assert sorted((r.order_id, r.price, r.source_file) for r in Warehouse(spark, folder).read("online_sales").collect()) == left
+    assert [r.transaction_id for r in jobs.load_offline_sales(spark, root, folder).collect()] == ["right"]
+    assert jobs.withdraw_sales_files(spark, root, files, folder).count() == 0
+    corrected = jobs.apply_order_corrections(spark, root, folder).collect()
+    assert [(r.order_id, r.price, r.old_price) for r in corrected] == [("twice again", 7, 6)]
+
+
+def test_tables_published_together_change_all_or_none(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.publish("a", spark.range(1))
+    with pytest.raises(RuntimeError), wh.together():
+        wh.publish("a", spark.range(2))
+        wh.publish("b", spark.range(2))
+        raise RuntimeError("stopped")
+    assert wh.read("a").count() == 1 and wh.read("b") is None
+    with wh.together():
+        wh.publish("a", spark.range(3))
+        wh.publish("b", spark.range(3))
+        assert wh.read("a").count() == 1 and wh.read("b") is None
+    assert wh.read("a").count() == wh.read("b").count() == 3
+    wh.publish("a", spark.range(4))
+    assert (wh.read("a").count(), wh.latest("a").version) == (4, 3)
+
+
+def test_revenue_by_month_of_arrival(spark, tmp_path):
+    header = "transaction_id,store_id,customer_id,product_id,quantity,price,transaction_date"
+    root = write_feeds(spark, tmp_path / "feeds", [
+        ("a", 1, [order("x", 5), order("y", 7, date="2024-11-30 12:00:00 +0700")]), ("b", 2, [order("x", 6), order("z", 2)])],
+        [("a", 32, [header, "x,s,c,p,1,1,2024-12-31"])])
+    got = sorted(map(tuple, jobs.revenue_restatements(spark, root).collect()))
+    nov, dec, jan, feb = (dt.date(2024, 11, 1), dt.date(2024, 12, 1), dt.date(2025, 1, 1), dt.date(2025, 2, 1))
+    assert got == [(nov, jan, 1, 7, 7), (dec, jan, 2, 7, 7), (dec, feb, 1, 1, 8)]
+
+
 def test_corrections_of_an_empty_feed(spark, tmp_path):
     assert jobs.apply_order_corrections(spark, write_feeds(spark, tmp_path / "feeds", []), None).count() == 0
 

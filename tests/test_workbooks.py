@@ -9,7 +9,9 @@ import zipfile
 from xml.sax.saxutils import escape
 
 from kedai.plans.customers import replay_customer_history
-from kedai.sources.workbooks import customer_sheet_rows, date_text, decode_workbook, workbook_rows
+from kedai.plans.jobs import load_customer_workbooks
+from kedai.sources.warehouse import Warehouse
+from kedai.sources.workbooks import UNREADABLE, customer_sheet_rows, date_text, decode_workbook, workbook_rows
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -95,6 +97,24 @@ def test_date_cells_read_as_times(tmp_path):
     assert decode_workbook((tmp_path / "new.xlsx").read_bytes()) == [["45292.5", noon, noon, "45292.5"]]
 
 
+def test_damaged_workbooks_stop_no_other(spark, tmp_path):
+    books = tmp_path / "books"
+    books.mkdir()
+    write_xlsx(books / "good.xlsx", [HEADER, ["c1", "Ayu_x000D_", "ayu@x.test", None]])
+    write_xlsx(books / "bad.xlsx", [HEADER, ["c2", None, "budi@x.test", None]])
+    (books / "cut.xlsx").write_bytes((books / "good.xlsx").read_bytes()[:200])
+    with zipfile.ZipFile(books / "other.xlsx", "w") as z:
+        z.writestr("notes.txt", "no workbook")
+    warehouse = str(tmp_path / "warehouse")
+    for _ in range(2):  # a second run finds nothing new
+        assert [(r.customer_id, r.name) for r in load_customer_workbooks(spark, str(books), warehouse).collect()] == [("c1", "Ayu\r")]
+    wh = Warehouse(spark, warehouse)
+    rejected = {os.path.basename(r.file_name): (r.row, r.field, r.error) for r in wh.read("customer_history_rejected_files").collect()}
+    assert rejected == {"bad.xlsx": (1, "name", "required value is missing"), "cut.xlsx": (None, None, UNREADABLE),
+                        "other.xlsx": (None, None, UNREADABLE)}
+    assert wh.latest("customer_history").version == 1
+
+
 def test_day_numbers():
     assert [date_text(n) for n in ("1", "59", "61", "45292.999988426", "-1")] == [
         "1900-01-01 00:00:00", "1900-02-28 00:00:00", "1900-03-01 00:00:00", "2024-01-01 23:59:59", "-1"]
