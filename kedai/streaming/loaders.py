@@ -13,6 +13,8 @@ nothing twice.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,21 +40,27 @@ def landing_stream(spark: SparkSession, landing: str, schema: str, files_per_bat
             .option("latestFirst", "false").parquet(landing))
 
 
-def _apply(wh: Warehouse, table: str, loader, batch: DataFrame) -> None:
+def _apply(wh: Warehouse, table: str, loader, batch: DataFrame, follow: Callable[..., None] | None) -> None:
     batch = unsettled(wh, table, batch)
     if batch.isEmpty():
         return
     load = loader(batch, None, None, stored=wh.read(table))
     rows = load.loaded.withColumn("created_at", F.lit(_dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)))
-    wh.append(table, rows, CONTRACTS[table], files=ledger_rows(load.verdicts))
+    with wh.together() if follow else nullcontext():
+        added = wh.append(table, rows, CONTRACTS[table], files=ledger_rows(load.verdicts))
+        if follow and added is not None:
+            follow(wh, added, load.verdicts)
 
 
 def run_file_stream(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str,
-                    channel: str = "online", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                    channel: str = "online", files_per_batch: int = FILES_PER_BATCH,
+                    follow: Callable[..., None] | None = None) -> DataFrame:
     """Process every file now in the landing folder, then return the staging table.
 
     ``channel`` is 'online' (web order JSON records) or 'offline' (store CSV lines).
-    Started again with the same checkpoint, it continues where it stopped.
+    Started again with the same checkpoint, it continues where it stopped.  ``follow`` takes the
+    warehouse, the newly stored rows and their files after each micro-batch; the tables it
+    publishes change together with the staging table.
     """
     wh = Warehouse(spark, warehouse_root)
     if channel == "online":
@@ -60,7 +68,7 @@ def run_file_stream(spark: SparkSession, landing: str, warehouse_root: str, chec
     else:
         table, schema, loader = "offline_sales", STORE_LINE_SCHEMA, offline_plan.load_offline
     query = (landing_stream(spark, landing, schema, files_per_batch).writeStream
-             .foreachBatch(lambda batch, _batch_id: _apply(wh, table, loader, batch))
+             .foreachBatch(lambda batch, _batch_id: _apply(wh, table, loader, batch, follow))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
