@@ -1,7 +1,8 @@
 """Continuous staging loads: delivered files arrive in a landing folder and apply in arrival order.
 
-A Structured Streaming file source reads the landing folder in arrival order,
-a bounded number of files per micro-batch.  Each micro-batch runs the same whole-file
+A Structured Streaming file source reads the landing folder in arrival order.  A file that
+arrives alone is a micro-batch of its own; of a backlog, each takes files up to a bounded
+size, so its cost follows the data and not the number of files.  Each micro-batch runs the same whole-file
 validation as the batch loaders with an unbounded window, skips ids already
 stored, and commits through the warehouse log together with the ledger rows of its
 files, rejected ones with their first violation.  The streaming checkpoint records which landing files were
@@ -29,15 +30,18 @@ WEB_ORDER_SCHEMA = "file_name string, pos int, received_at timestamp, payload st
 STORE_LINE_SCHEMA = "file_name string, line_no int, received_at timestamp, line string"
 
 
-# Landing files per micro-batch.  Inside a batch, files still apply in arrival order.
-FILES_PER_BATCH = 16
+# Bytes of waiting landing files per micro-batch.  Inside a batch, files still apply in arrival order.
+BYTES_PER_BATCH = 1 << 30
 CONTRACTS = {"online_sales": online_plan.ONLINE_SALES, "offline_sales": offline_plan.OFFLINE_SALES}
 
 
-def landing_stream(spark: SparkSession, landing: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The landing folder as a stream of delivered-record rows, oldest files first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(landing))
+def landing_stream(spark: SparkSession, landing: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The landing folder as a stream of delivered-record rows, oldest files first.
+
+    A micro-batch takes ``files_per_batch`` files, by default as many as ``BYTES_PER_BATCH`` holds.
+    """
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.schema(schema).options(latestFirst="false", **bound).parquet(landing)
 
 
 def _apply(wh: Warehouse, table: str, loader, batch: DataFrame, follow: Callable[..., None] | None) -> None:
@@ -53,7 +57,7 @@ def _apply(wh: Warehouse, table: str, loader, batch: DataFrame, follow: Callable
 
 
 def run_file_stream(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str,
-                    channel: str = "online", files_per_batch: int = FILES_PER_BATCH,
+                    channel: str = "online", files_per_batch: int | None = None,
                     follow: Callable[..., None] | None = None) -> DataFrame:
     """Process every file now in the landing folder, then return the staging table.
 
