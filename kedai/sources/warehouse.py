@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from kedai.contracts import TableContract
 from kedai.operators.dedup import known_keys
+from kedai.session import materialize
 
 LOG_SCHEMA = "version long, written_at timestamp, kind string, paths string, files string, inputs string, commit string"
 
@@ -83,7 +84,8 @@ def check_rows(table: str, rows: DataFrame, contract: TableContract, key: tuple[
         lacking = reduce(or_, [F.col(c).isNull() for c in required], F.lit(False))
         offending = rows.where(lacking)
         if repeated:
-            keys = reduce(DataFrame.unionByName, repeated).distinct()
+            # Stored, so that Spark knows how few they are and need not shuffle all rows to find theirs.
+            keys = materialize(reduce(DataFrame.unionByName, repeated).distinct(), "repeated-keys")
             offending = offending.unionByName(rows.where(~lacking).join(keys, list(key), "left_semi"))
         raise RefusedWrite(table, problems, rows, offending)
     return found["rows"]
