@@ -4,7 +4,7 @@ import datetime as dt
 
 from kedai.operators.dedup import repeated_in_file
 from kedai.plans.customer_links import near_duplicate_names
-from kedai.plans.online import parse_records
+from kedai.plans.online import parse_records, read_plain
 
 ORDER = '{"order_id": "a", "customer_id": "c", "product_id": "p", "quantity": %s, "price": 2.5, "order_date": "2024-01-05 10:00:00 +0700"}'
 
@@ -17,6 +17,17 @@ def test_only_faulty_records_store_what_explains_a_fault(spark):
     assert (len(faulty._keys), faulty._t_quantity, faulty._raw_quantity, faulty.quantity) == (6, "STRING", "1", None)
 
 
+def test_plain_orders_are_not_examined_and_lookalikes_are(spark):
+    plain = ORDER % 1
+    texts = [plain, plain.replace(": ", ":"), plain.replace('"c"', "5"), plain.replace('"c"', '["c"]'),
+             plain.replace('"c"', "5") + ' "x"', plain.replace('"c"', "5")[:-1] + ', "x": 1}', plain.replace("2.5", '"2.5"'),
+             plain.replace('"c"', "5").replace("2.5", '"2.5"'), plain.replace('"p"', '"\\u0070"')]
+    rows = [("f", pos, dt.datetime(2024, 1, 6), text) for pos, text in enumerate(texts)]
+    orders = spark.createDataFrame(rows, "file_name string, pos int, received_at timestamp, payload string")
+    assert sorted(r.pos for r in read_plain(orders).where("payload IS NULL").collect()) == [0, 1]
+    assert sorted(r.pos for r in parse_records(orders).where("_sound").collect()) == [0, 1, 8]
+
+
 def test_repeats_are_found_within_a_file_only(spark):
     rows = [("f", "a", 3), ("f", "a", 1), ("f", "b", 2), ("g", "a", 5), ("g", "c", 6), ("g", "c", 6)]
     found = repeated_in_file(spark.createDataFrame(rows, "file_name string, id string, pos int"), "id", "pos", "first")
