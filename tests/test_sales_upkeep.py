@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from kedai.contracts import CUSTOMERS, FACT_SALES
-from kedai.plans import jobs, refresh
+from kedai.plans import jobs, online, refresh
 from kedai.plans.analytics import price_change_impact
 from kedai.plans.reports import customer_spend_tiers_by_month
 from kedai.sources.warehouse import Warehouse
@@ -117,6 +117,14 @@ def test_revenue_by_month_of_arrival(spark, tmp_path):
     assert got == [(nov, jan, 1, 7, 7), (dec, jan, 2, 7, 7), (dec, feb, 1, 1, 8)]
 
 
+def test_corrections_read_the_delivered_orders_once(spark, tmp_path, monkeypatch):
+    root = write_feeds(spark, tmp_path / "feeds", [("a", 1, [order("x", 5)]), ("b", 2, [order("x", 6)])])
+    reads, read = [], online.read_plain
+    monkeypatch.setattr(online, "read_plain", lambda web_orders: reads.append(1) or read(web_orders))
+    assert [(r.old_price, r.price) for r in jobs.apply_order_corrections(spark, root).collect()] == [(5, 6)]
+    assert len(reads) == 1
+
+
 def test_corrections_of_an_empty_feed(spark, tmp_path):
     assert jobs.apply_order_corrections(spark, write_feeds(spark, tmp_path / "feeds", []), None).count() == 0
 
