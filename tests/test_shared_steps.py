@@ -2,9 +2,14 @@
 
 import datetime as dt
 
-from kedai.operators.dedup import repeated_in_file
+import pytest
+
+from kedai.contracts import MART_SALES_DAILY
+from kedai.operators import dedup
+from kedai.operators.dedup import first_accepted, repeated_in_file, repeated_keys
 from kedai.plans.customer_links import near_duplicate_names
 from kedai.plans.online import parse_records, read_plain
+from kedai.sources.warehouse import RefusedWrite, check_rows
 
 ORDER = '{"order_id": "a", "customer_id": "c", "product_id": "p", "quantity": %s, "price": 2.5, "order_date": "2024-01-05 10:00:00 +0700"}'
 
@@ -34,6 +39,33 @@ def test_repeats_are_found_within_a_file_only(spark):
     assert [tuple(r) for r in found.select("file_name", "id", "first").collect()] == [("f", "a", 1)]
 
 
+def test_only_records_with_a_shared_key_are_compared(spark, monkeypatch):
+    rows = [("f", "a", 3, 1), ("f", "a", 1, 2), ("f", "b", 2, 3), ("g", "a", 5, 4), ("g", "c", 6, 5), ("g", "c", 6, 5), ("h", "b", 0, 6)]
+    records = spark.createDataFrame(rows, "file_name string, id string, pos int, value int").selectExpr("*", "true in_window")
+    files = spark.createDataFrame([("g", 1, True), ("f", 2, True), ("h", 0, False)], "file_name string, received_at int, accepted boolean")
+    shared = repeated_keys(records, "id")
+    assert shared.count() == 3
+    found = repeated_in_file(records, "id", "pos", "first", shared)
+    assert [tuple(r) for r in found.select("file_name", "id", "first").collect()] == [("f", "a", 1)]
+    more = records.unionByName(records.where("pos = 2").selectExpr("file_name", "'d' id", "9 pos", "7 value", "in_window"))
+    columns = ["id", "value", "source_file"]
+    expected = [("a", 4, "g"), ("b", 3, "f"), ("c", 5, "g"), ("d", 7, "f")]
+    for repeated in (None, shared):
+        first = first_accepted(more, files, "id", "pos", columns, repeated)
+        assert sorted(tuple(r) for r in first.collect()) == expected
+    monkeypatch.setattr(dedup, "SENT_KEYS", 2)
+    assert repeated_keys(records, "id") is None
+
+
+def test_keys_of_several_columns_are_compared_where_their_hashes_repeat(spark):
+    # The hash passes over nulls, so the first two keys share one.
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("b", "c")], "x string, y string")
+    assert check_rows("t", rows, MART_SALES_DAILY, key=("x", "y"), required=()) == 3
+    with pytest.raises(RefusedWrite, match=r"key \(x, y\) repeats for 1 values") as refused:
+        check_rows("t", rows.unionByName(rows.where("x = 'b'")), MART_SALES_DAILY, key=("x", "y"), required=())
+    assert [tuple(r) for r in refused.value.offending.collect()] == [("b", "c")] * 2
+
+
 def test_name_pairs_are_not_shuffled_again(spark):
     names = spark.createDataFrame([("1", "Ann Lee"), ("2", "ann  lee"), ("2", "ann  lee"), ("3", "Bo Yu")], "customer_id string, name string")
     pairs = near_duplicate_names(names)
