@@ -69,16 +69,20 @@ def check_rows(table: str, rows: DataFrame, contract: TableContract, key: tuple[
     """Refuses ``rows`` with nulls in required columns or repeated keys, both found in one pass; their number.
 
     Keys must also differ from those of ``kept``, the stored rows that stay beside the new ones.
+    Keys of several columns are long, so their hashes are counted; only where these repeat are the keys compared.
     """
     required = contract.required if required is None else required
     key = contract.key if key is None else key
     nulls = [F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(required)]
-    found = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*key)).alias("keys"), *nulls).first()
+    counted = F.struct(*key) if len(key) == 1 else F.xxhash64(*key)
+    found = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(counted).alias("keys"), *nulls).first()
     problems = [f"{c} is null in {found[f'null_{i}']} rows" for i, c in enumerate(required) if found[f"null_{i}"]]
     repeated = []
     if found["keys"] < found["rows"]:
-        repeated.append(rows.groupBy(*key).count().where(F.col("count") > 1).select(*key))
-        problems.append(f"key ({', '.join(key)}) repeats for {repeated[-1].count()} values")
+        repeats = rows.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+        if number := repeats.count():
+            repeated.append(repeats)
+            problems.append(f"key ({', '.join(key)}) repeats for {number} values")
     if kept is not None and found["rows"] and (known := known_keys(kept, rows, key)).count():
         repeated.append(known)
         problems.append(f"key ({', '.join(key)}) is stored already for {known.count()} values")
